@@ -1,20 +1,307 @@
-"""DuckDB SQL that states the expected result of some named jobs, one ``<job>.sql`` file each.
+"""DuckDB SQL stating the expected result of named jobs, for tests against an independent engine.
 
-The SQL reads the order tables as views named after the tables and fixes the
-standard run time, so a test can compare a job's rows with an independent
-engine's.
+Each constant is a complete query over the order tables registered as views
+under their table names, at the standard run time (2025-03-22 12:00:00 UTC).
+Shared steps (validating a payload, enriching a row, the latest version per
+order) are written once as fragments and spliced into the queries, so every
+job's SQL is the plain statement of what it returns.  Latest versions break
+ties by the rest of the row, largest first, as the Spark jobs do.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Standard run: the local wall clock is UTC+05:30.
+_LOCAL_SHIFT = "INTERVAL 330 MINUTE"
+_FOOD_WINDOW_WEEK = "created_on >= TIMESTAMP '2025-03-15 17:30:00' AND created_on < TIMESTAMP '2025-03-22 17:30:00'"
+_FOOD_WINDOW_HOUR = "created_on >= TIMESTAMP '2025-03-22 16:30:00' AND created_on < TIMESTAMP '2025-03-22 17:30:00'"
+_GROCERY_WINDOW_WEEK = "created_at >= TIMESTAMP '2025-03-15 12:00:00' AND created_at < TIMESTAMP '2025-03-22 12:00:00'"
+_GROCERY_WINDOW_HOUR = "created_at >= TIMESTAMP '2025-03-22 11:00:00' AND created_at < TIMESTAMP '2025-03-22 12:00:00'"
+_CUTOFF = "DATE '2025-03-19'"
+_FOOD_PROCESSING_TIME = "1742644800000"
+_GROCERY_PROCESSING_TIME = "1742644800"
+
+_DECIMAL_TEXT = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+
+
+def _valid(col: str) -> str:
+    return f"(json_valid({col}) AND regexp_matches({col}, '^[ \\t\\r\\n]*\\{{'))"
+
+
+def _field(col: str, path: str) -> str:
+    return f"CASE WHEN {_valid(col)} THEN json_extract_string({col}, '{path}') END"
+
+
+def _epoch_floor_ms(ts: str) -> str:
+    return f"CAST(floor(epoch_us({ts}) / 1000000) AS BIGINT) * 1000"
+
+
+_FOOD_COLUMNS = "id, created_on, updated_on, order_details, customer_id, restaurant_id, order_status, tip_amount"
+_GROCERY_COLUMNS = "id, created_at, updated_at, metadata, customer_id, order_status, payment_mode"
+
+
+def _latest(relation: str, version: str, rest: str) -> str:
+    order = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in [version, *rest.split(",")])
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn "
+        f"FROM {relation}) WHERE rn = 1"
+    )
+
+
+_FOOD_LATEST_ORDER_REST = "created_on, order_details, customer_id, restaurant_id, order_status, tip_amount"
+_GROCERY_LATEST_ORDER_REST = "created_at, metadata, customer_id, order_status, payment_mode"
+
+_BILL = _field("order_details", "$.financeDetails.orderRestaurantBill")
+
+
+def _food_enriched(relation: str) -> str:
+    """Food rows of ``relation`` with the target's derived columns (payload kept)."""
+    return f"""SELECT {_FOOD_COLUMNS},
+  CAST(created_on - {_LOCAL_SHIFT} AS DATE) AS dt,
+  updated_on AS updated_on_ist,
+  created_on AS created_on_ist,
+  {_epoch_floor_ms("updated_on")} AS updated_on_ist_epoch,
+  CASE WHEN hour(created_on) BETWEEN 6 AND 10 THEN 'Breakfast'
+       WHEN hour(created_on) BETWEEN 11 AND 15 THEN 'Lunch'
+       WHEN hour(created_on) BETWEEN 16 AND 18 THEN 'Snack'
+       WHEN hour(created_on) BETWEEN 19 AND 22 THEN 'Dinner'
+       ELSE 'Late Night Dinner' END AS time_slot,
+  {_field("order_details", "$.areaDetails.name")} AS area,
+  {_field("order_details", "$.cityDetails.name")} AS city,
+  CASE WHEN regexp_matches({_BILL}, '{_DECIMAL_TEXT}') THEN TRY_CAST({_BILL} AS FLOAT) END AS gmv_total,
+  {_field("order_details", "$.additionalInfo.cancellationMeta.cancelOrderRequest.responsible_id")} AS canceled_reason,
+  {_field("order_details", "$.orderType")} AS order_type
+FROM {relation}"""
+
+
+def _slot_hour(text: str) -> str:
+    secs = f"TRY_CAST({text} AS DECIMAL(38,6))"
+    return (
+        f"CASE WHEN {secs} BETWEEN -62135596800 AND 253402300799 THEN "
+        f"hour(make_timestamp(CAST(trunc({secs}) AS BIGINT) * 1000000) + {_LOCAL_SHIFT}) END"
+    )
+
+
+def _gmv(col: str) -> str:
+    """Order total from ``$.bill.billedItems``: bills at any depth, any non-numeric member zeroes the order."""
+    doc = f"CASE WHEN {_valid(col)} THEN {col} ELSE '{{}}' END"
+    return f"""COALESCE((
+    SELECT CASE WHEN bool_or(bad) THEN 0.0 ELSE COALESCE(sum(prod), 0.0) END
+    FROM (
+      SELECT b.id AS node,
+        bool_or(c.key IN ('itemBasePrice', 'quantity') AND c.type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS bad,
+        CASE WHEN b.type = 'OBJECT'
+              AND count(*) FILTER (WHERE c.key = 'itemBasePrice' AND c.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = 1
+              AND count(*) FILTER (WHERE c.key = 'quantity' AND c.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = 1
+          THEN max(CASE WHEN c.key = 'itemBasePrice' THEN CAST(TRY_CAST(CAST(c.value AS VARCHAR) AS FLOAT) AS DOUBLE) END)
+             * max(CASE WHEN c.key = 'quantity' THEN CAST(TRY_CAST(CAST(c.value AS VARCHAR) AS FLOAT) AS DOUBLE) END)
+          ELSE 0.0 END AS prod
+      FROM json_tree({doc}, '$.bill.billedItems') b
+      LEFT JOIN json_tree({doc}, '$.bill.billedItems') c ON c.parent = b.id
+      WHERE b.key = 'bill'
+      GROUP BY b.id, b.type
+    )
+  ), 0.0)"""
+
+
+def _grocery_enriched(relation: str) -> str:
+    """Grocery rows of ``relation`` with the target's derived columns (payload kept)."""
+    delivery = _field("metadata", "$.deliveryType")
+    start = _slot_hour(_field("metadata", "$.deliveryDetails.startTime"))
+    end = _slot_hour(_field("metadata", "$.deliveryDetails.endTime"))
+    return f"""SELECT {_GROCERY_COLUMNS},
+  CAST(created_at AS DATE) AS dt,
+  updated_at + {_LOCAL_SHIFT} AS updated_at_ist,
+  created_at + {_LOCAL_SHIFT} AS created_at_ist,
+  {_epoch_floor_ms("updated_at + " + _LOCAL_SHIFT)} AS updated_at_ist_epoch,
+  {_field("metadata", "$.type")} AS dp_order_type,
+  {_field("metadata", "$.storeId")} AS store_id,
+  {delivery} AS delivery_type,
+  CASE WHEN {delivery} = 'SLOTTED' THEN CAST({start} AS VARCHAR) || '-' || CAST({end} AS VARCHAR) END AS delivery_slot,
+  {_field("metadata", "$.storeInfo.cityId")} AS city,
+  {_field("metadata", "$.storeInfo.areaId")} AS zone,
+  {_gmv("metadata")} AS gmv
+FROM {relation}"""
+
+
+def _food_current(relation: str = "food_orders") -> str:
+    """Enriched latest row per food order of ``relation``, payload blanked, standard processing time."""
+    latest = _latest(relation, "updated_on", _FOOD_LATEST_ORDER_REST)
+    return (
+        f"SELECT * REPLACE (CAST(NULL AS VARCHAR) AS order_details), "
+        f"CAST({_FOOD_PROCESSING_TIME} AS BIGINT) AS processing_time FROM ({_food_enriched(f'({latest})')})"
+    )
+
+
+def _grocery_current(relation: str = "grocery_orders") -> str:
+    latest = _latest(relation, "updated_at", _GROCERY_LATEST_ORDER_REST)
+    return (
+        f"SELECT * REPLACE (CAST(NULL AS VARCHAR) AS metadata), "
+        f"CAST({_GROCERY_PROCESSING_TIME} AS BIGINT) AS processing_time FROM ({_grocery_enriched(f'({latest})')})"
+    )
+
+
+_FOOD_TARGET_COLUMNS = (
+    "id, created_on, updated_on, order_details, customer_id, restaurant_id, order_status, legacy_zone, dt, "
+    "updated_on_ist, created_on_ist, updated_on_ist_epoch, time_slot, area, city, gmv_total, canceled_reason, "
+    "order_type, processing_time"
+)
+_GROCERY_TARGET_COLUMNS = (
+    "id, created_at, updated_at, metadata, customer_id, order_status, dt, updated_at_ist, created_at_ist, "
+    "updated_at_ist_epoch, dp_order_type, store_id, delivery_type, delivery_slot, city, zone, gmv, processing_time"
+)
+
+
+def _merge(source: str, target: str, target_cols: str, target_only: list[str], source_only: list[str], cutoff: str | None) -> str:
+    """The target after the horizon upsert of ``source`` (one row per id) into ``target``."""
+    live = "TRUE" if cutoff is None else f"COALESCE(t.dt >= {cutoff}, FALSE)"
+    t_cols = ", ".join(f"t.{c.strip()}" for c in target_cols.split(","))
+    s_cols = ", ".join(
+        (f"t.{c}" if c in target_only else f"s.{c}") for c in (x.strip() for x in target_cols.split(","))
+    )
+    s_cols_insert = ", ".join(
+        (f"NULL AS {c}" if c in target_only else f"s.{c}") for c in (x.strip() for x in target_cols.split(","))
+    )
+    extra_null = "".join(f", NULL AS {c}" for c in source_only)
+    extra_src = "".join(f", s.{c}" for c in source_only)
+    return f"""WITH s AS ({source}), t AS (SELECT * FROM {target})
+SELECT {t_cols}{extra_null} FROM t WHERE NOT ({live}) OR t.id IS NULL
+UNION ALL
+SELECT {t_cols}{extra_null} FROM t WHERE ({live}) AND t.id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.id = t.id)
+UNION ALL
+SELECT {s_cols}{extra_src} FROM t JOIN s ON s.id = t.id WHERE ({live})
+UNION ALL
+SELECT {s_cols_insert}{extra_src} FROM s
+  WHERE s.id IS NULL OR NOT EXISTS (SELECT 1 FROM t WHERE t.id = s.id AND ({live}))"""
+
+
+def _food_sync(window: str, cutoff: str | None = _CUTOFF) -> str:
+    source = _food_current(f"(SELECT * FROM food_orders WHERE {window})")
+    return _merge(source, "food_sync_target", _FOOD_TARGET_COLUMNS, ["legacy_zone"], ["tip_amount"], cutoff)
+
+
+def _grocery_sync(window: str) -> str:
+    source = _grocery_current(f"(SELECT * FROM grocery_orders WHERE {window})")
+    return _merge(source, "grocery_sync_target", _GROCERY_TARGET_COLUMNS, [], ["payment_mode"], _CUTOFF)
+
+
+LOOKBACK_WINDOW_FILTER_FOOD = f"SELECT * FROM food_orders WHERE {_FOOD_WINDOW_HOUR}"
+LOOKBACK_WINDOW_FILTER_GROCERY = f"SELECT * FROM grocery_orders WHERE {_GROCERY_WINDOW_WEEK}"
+
+FOOD_TIME_COLUMNS = (
+    "SELECT id, created_on, updated_on, dt, created_on_ist, updated_on_ist, updated_on_ist_epoch, time_slot "
+    f"FROM ({_food_enriched('food_orders')})"
+)
+FOOD_PAYLOAD_FIELDS = (
+    f"SELECT id, updated_on, area, city, gmv_total, canceled_reason, order_type FROM ({_food_enriched('food_orders')})"
+)
+GROCERY_TIME_COLUMNS = (
+    "SELECT id, created_at, updated_at, dt, created_at_ist, updated_at_ist, updated_at_ist_epoch "
+    f"FROM ({_grocery_enriched('grocery_orders')})"
+)
+GROCERY_DELIVERY_SLOTS = f"SELECT id, updated_at, delivery_type, delivery_slot FROM ({_grocery_enriched('grocery_orders')})"
+GROCERY_ORDER_TOTALS = f"SELECT id, updated_at, gmv FROM ({_grocery_enriched('grocery_orders')})"
+
+FOOD_FULL_REBUILD = _food_current()
+GROCERY_FULL_REBUILD = _grocery_current()
+FOOD_LATEST_VERSIONS = _latest("food_orders", "updated_on", _FOOD_LATEST_ORDER_REST)
+GROCERY_LATEST_VERSIONS = _latest("grocery_orders", "updated_at", _GROCERY_LATEST_ORDER_REST)
+GROCERY_DISTINCT_IDS = "SELECT DISTINCT id FROM grocery_orders"
+
+FOOD_DAILY_GMV_BY_CITY = f"""SELECT dt, city, count(*) AS orders, sum(CAST(gmv_total AS DOUBLE)) AS gmv,
+  count(canceled_reason) AS cancelled FROM ({_food_current()}) GROUP BY dt, city"""
+FOOD_DAYPART_COUNTS = f"""SELECT dt, time_slot, count(*) AS orders, sum(CAST(gmv_total AS DOUBLE)) AS gmv
+FROM ({_food_current()}) GROUP BY dt, time_slot"""
+FOOD_CANCELLATIONS_BY_PARTY = f"""SELECT dt, canceled_reason, count(*) AS orders, sum(CAST(gmv_total AS DOUBLE)) AS gmv
+FROM ({_food_current()}) WHERE canceled_reason IS NOT NULL GROUP BY dt, canceled_reason"""
+FOOD_ORDER_TYPE_MIX = f"SELECT dt, order_type, count(*) AS orders FROM ({_food_current()}) GROUP BY dt, order_type"
+RESTAURANT_DAILY_ORDERS = f"""SELECT dt, restaurant_id, count(*) AS orders, sum(CAST(gmv_total AS DOUBLE)) AS gmv
+FROM ({_food_current()}) GROUP BY dt, restaurant_id"""
+GROCERY_DAILY_GMV_BY_CITY = f"""SELECT dt, city, count(*) AS orders, sum(gmv) AS gmv,
+  count(*) FILTER (WHERE delivery_type = 'SLOTTED') AS slotted FROM ({_grocery_current()}) GROUP BY dt, city"""
+GROCERY_SLOT_DEMAND = f"""SELECT dt, delivery_slot, count(*) AS orders, sum(gmv) AS gmv
+FROM ({_grocery_current()}) WHERE delivery_slot IS NOT NULL GROUP BY dt, delivery_slot"""
+GROCERY_STORE_DAILY_ORDERS = f"""SELECT dt, store_id, orders, gmv, orders / sum(orders) OVER (PARTITION BY dt) AS share
+FROM (SELECT dt, store_id, count(*) AS orders, sum(gmv) AS gmv FROM ({_grocery_current()}) GROUP BY dt, store_id)"""
+
+LATE_UPDATE_AUDIT = f"""SELECT CAST(created_on - {_LOCAL_SHIFT} AS DATE) AS dt, count(*) AS versions,
+  count(*) FILTER (WHERE updated_on >= created_on + INTERVAL 60 MINUTE) AS late_versions,
+  count(DISTINCT id) FILTER (WHERE updated_on >= created_on + INTERVAL 60 MINUTE) AS late_orders
+FROM food_orders WHERE created_on IS NOT NULL AND updated_on IS NOT NULL GROUP BY 1"""
+GROCERY_LATE_UPDATE_AUDIT = """SELECT CAST(created_at AS DATE) AS dt, count(*) AS versions,
+  count(*) FILTER (WHERE updated_at >= created_at + INTERVAL 60 MINUTE) AS late_versions,
+  count(DISTINCT id) FILTER (WHERE updated_at >= created_at + INTERVAL 60 MINUTE) AS late_orders
+FROM grocery_orders WHERE created_at IS NOT NULL AND updated_at IS NOT NULL GROUP BY 1"""
+DT_LOCAL_DATE_MISMATCH = f"""SELECT CAST(created_on - {_LOCAL_SHIFT} AS DATE) AS dt, count(*) AS orders,
+  count(*) FILTER (WHERE CAST(created_on AS DATE) <> CAST(created_on - {_LOCAL_SHIFT} AS DATE)) AS shifted_orders
+FROM ({FOOD_LATEST_VERSIONS}) WHERE created_on IS NOT NULL GROUP BY 1"""
+
+SOURCE_NULL_AUDIT = """SELECT 'food_orders' AS source, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_id,
+  count(*) FILTER (WHERE created_on IS NULL) AS null_created, count(*) FILTER (WHERE updated_on IS NULL) AS null_updated,
+  count(*) FILTER (WHERE order_details IS NULL) AS null_payload,
+  count(*) FILTER (WHERE trim(order_details, E' \\t\\r\\n') = '') AS empty_payload,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM food_orders)) AS exact_repeats
+FROM food_orders
+UNION ALL
+SELECT 'grocery_orders', count(*), count(*) FILTER (WHERE id IS NULL), count(*) FILTER (WHERE created_at IS NULL),
+  count(*) FILTER (WHERE updated_at IS NULL), count(*) FILTER (WHERE metadata IS NULL),
+  count(*) FILTER (WHERE trim(metadata, E' \\t\\r\\n') = ''),
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM grocery_orders))
+FROM grocery_orders"""
+
+CUSTOMER_CROSS_VERTICAL = """SELECT f.customer_id, f.n AS food_orders, g.n AS grocery_orders
+FROM (SELECT customer_id, count(DISTINCT id) AS n FROM food_orders WHERE id IS NOT NULL GROUP BY 1) f
+JOIN (SELECT customer_id, count(DISTINCT id) AS n FROM grocery_orders WHERE id IS NOT NULL GROUP BY 1) g
+  USING (customer_id)"""
+
+
+def _duplicates(table: str) -> str:
+    return f"""SELECT id, count(*) AS row_count, count(DISTINCT dt) AS distinct_dt,
+  count(*) FILTER (WHERE dt IS NULL) AS null_dt_rows, min(dt) AS min_dt, max(dt) AS max_dt
+FROM {table} WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+
+
+TARGET_DUPLICATE_IDS_FOOD = _duplicates("food_sync_target")
+TARGET_DUPLICATE_IDS_GROCERY = _duplicates("grocery_sync_target")
+
+
+def _reconciliation(source: str, target: str, version: str) -> str:
+    return f"""SELECT COALESCE(s.id, t.id) AS id, s.v AS source_updated, t.v AS target_updated,
+  COALESCE(t.n, 0) AS target_rows,
+  CASE WHEN t.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'orphan'
+       WHEN s.v IS NOT DISTINCT FROM t.v THEN 'current'
+       WHEN t.v IS NULL OR t.v < s.v THEN 'stale' ELSE 'ahead' END AS state
+FROM (SELECT id, max({version}) AS v FROM {source} WHERE id IS NOT NULL GROUP BY id) s
+FULL OUTER JOIN (SELECT id, max({version}) AS v, count(*) AS n FROM {target} WHERE id IS NOT NULL GROUP BY id) t
+  ON s.id = t.id"""
+
+
+FOOD_SYNC_RECONCILIATION = _reconciliation("food_orders", "food_sync_target", "updated_on")
+GROCERY_SYNC_RECONCILIATION = _reconciliation("grocery_orders", "grocery_sync_target", "updated_at")
+
+HORIZON_DUPLICATE_FORECAST = f"""SELECT id, count(*) AS old_rows, min(dt) AS oldest_dt FROM food_sync_target
+WHERE id IN (SELECT id FROM food_orders WHERE {_FOOD_WINDOW_WEEK} AND id IS NOT NULL)
+GROUP BY id HAVING count(*) FILTER (WHERE dt >= {_CUTOFF}) = 0"""
+
+SYNC_RUN_GAPS = """SELECT pipeline, run_id, prev_run_id, gap_seconds FROM (
+  SELECT pipeline, run_id, lag(run_id) OVER w AS prev_run_id,
+    CAST(floor(epoch(as_of)) AS BIGINT) - minutes * 60 - CAST(floor(epoch(lag(as_of) OVER w)) AS BIGINT) AS gap_seconds
+  FROM (SELECT *, CASE WHEN lower(source_table) = 'food_orders' THEN 'food' ELSE 'grocery' END AS pipeline FROM sync_runs)
+  WINDOW w AS (PARTITION BY pipeline ORDER BY run_id)
+) WHERE prev_run_id IS NOT NULL"""
+
+FOOD_ORDER_SYNC = _food_sync(_FOOD_WINDOW_HOUR)
+FOOD_ORDER_BACKFILL = _food_sync(_FOOD_WINDOW_WEEK)
+FOOD_SYNC_WITHOUT_HORIZON = _food_sync(_FOOD_WINDOW_WEEK, cutoff=None)
+GROCERY_ORDER_SYNC = _grocery_sync(_GROCERY_WINDOW_HOUR)
+GROCERY_ORDER_BACKFILL = _grocery_sync(_GROCERY_WINDOW_WEEK)
+INCREMENTAL_TABLE_SYNC = FOOD_ORDER_BACKFILL
 
 
 def reference_sql() -> dict[str, str]:
-    """``{job name: SQL text}`` for every ``.sql`` file in this package."""
-    folder = resources.files(__name__)
+    """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {
-        f.name.removesuffix(".sql"): f.read_text(encoding="utf-8")
-        for f in sorted(folder.iterdir(), key=lambda p: p.name)
-        if f.name.endswith(".sql")
+        name.lower(): value
+        for name, value in globals().items()
+        if name.isupper() and not name.startswith("_") and isinstance(value, str)
     }
