@@ -298,6 +298,141 @@ GROCERY_ORDER_BACKFILL = _grocery_sync(_GROCERY_WINDOW_WEEK)
 INCREMENTAL_TABLE_SYNC = FOOD_ORDER_BACKFILL
 
 
+
+def _food_replay() -> str:
+    """The food backfill merged a second time into its own output."""
+    source = _food_current(f"(SELECT * FROM food_orders WHERE {_FOOD_WINDOW_WEEK})")
+    first = f"({FOOD_ORDER_BACKFILL})"
+    return _merge(source, first, _FOOD_TARGET_COLUMNS + ", tip_amount", ["legacy_zone"], [], _CUTOFF)
+
+
+def _grocery_replay() -> str:
+    source = _grocery_current(f"(SELECT * FROM grocery_orders WHERE {_GROCERY_WINDOW_WEEK})")
+    first = f"({GROCERY_ORDER_BACKFILL})"
+    return _merge(source, first, _GROCERY_TARGET_COLUMNS + ", payment_mode", [], [], _CUTOFF)
+
+
+FOOD_ORDER_SYNC_REPLAY = _food_replay()
+GROCERY_ORDER_SYNC_REPLAY = _grocery_replay()
+
+
+def _change_feed(source_table: str, target_table: str, window: str, version: str, rest: str) -> str:
+    latest = _latest(f"(SELECT * FROM {source_table} WHERE {window})", version, rest)
+    return f"""SELECT s.id,
+  CASE WHEN COALESCE(k.live_rows, 0) > 0 THEN 'update' WHEN COALESCE(k.any_rows, 0) > 0 THEN 'insert_beside'
+       ELSE 'insert' END AS action,
+  COALESCE(k.live_rows, 0) AS replaced_rows,
+  s.{version},
+  CASE WHEN COALESCE(k.live_rows, 0) > 0 THEN k.live_version END AS previous_{version}
+FROM ({latest}) s
+LEFT JOIN (SELECT id, count(*) FILTER (WHERE dt >= {_CUTOFF}) AS live_rows,
+                  max({version}) FILTER (WHERE dt >= {_CUTOFF}) AS live_version, count(*) AS any_rows
+           FROM {target_table} WHERE id IS NOT NULL GROUP BY id) k ON k.id = s.id"""
+
+
+FOOD_SYNC_CHANGE_FEED = _change_feed("food_orders", "food_sync_target", _FOOD_WINDOW_WEEK, "updated_on",
+                                     _FOOD_LATEST_ORDER_REST)
+GROCERY_SYNC_CHANGE_FEED = _change_feed("grocery_orders", "grocery_sync_target", _GROCERY_WINDOW_WEEK, "updated_at",
+                                        _GROCERY_LATEST_ORDER_REST)
+
+
+def _change_counts(feed: str, target_table: str) -> str:
+    return f"""SELECT b.n AS target_before, f.updated, f.inserted_new, f.inserted_beside,
+  b.n + f.inserted_new + f.inserted_beside AS target_after
+FROM (SELECT count(*) AS n FROM {target_table}) b,
+     (SELECT COALESCE(sum(replaced_rows), 0) AS updated,
+             count(*) FILTER (WHERE action = 'insert') AS inserted_new,
+             count(*) FILTER (WHERE action = 'insert_beside') AS inserted_beside FROM ({feed})) f"""
+
+
+FOOD_SYNC_CHANGE_COUNTS = _change_counts(FOOD_SYNC_CHANGE_FEED, "food_sync_target")
+GROCERY_SYNC_CHANGE_COUNTS = _change_counts(GROCERY_SYNC_CHANGE_FEED, "grocery_sync_target")
+
+
+def _quarantine(table: str, payload: str, columns: str) -> str:
+    return f"""SELECT {columns}, CASE WHEN {payload} IS NULL THEN 'null'
+  WHEN trim({payload}, E' \\t\\r\\n') = '' THEN 'empty' ELSE 'invalid' END AS reason
+FROM {table} WHERE NOT COALESCE({_valid(payload)}, FALSE)"""
+
+
+PAYLOAD_QUARANTINE_FOOD = _quarantine("food_orders", "order_details", _FOOD_COLUMNS)
+PAYLOAD_QUARANTINE_GROCERY = _quarantine("grocery_orders", "metadata", _GROCERY_COLUMNS)
+
+GMV_ZEROED_ORDERS = f"""SELECT g.id, g.updated_at, z.bad_bills, z.lost_gmv FROM grocery_orders g,
+LATERAL (
+  SELECT count(*) FILTER (WHERE bad) AS bad_bills, COALESCE(sum(prod), 0.0) AS lost_gmv FROM (
+    SELECT b.id,
+      bool_or(c.key IN ('itemBasePrice', 'quantity') AND c.type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS bad,
+      CASE WHEN b.type = 'OBJECT'
+            AND count(*) FILTER (WHERE c.key = 'itemBasePrice' AND c.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = 1
+            AND count(*) FILTER (WHERE c.key = 'quantity' AND c.type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = 1
+        THEN max(CASE WHEN c.key = 'itemBasePrice' THEN CAST(TRY_CAST(CAST(c.value AS VARCHAR) AS FLOAT) AS DOUBLE) END)
+           * max(CASE WHEN c.key = 'quantity' THEN CAST(TRY_CAST(CAST(c.value AS VARCHAR) AS FLOAT) AS DOUBLE) END)
+        ELSE 0.0 END AS prod
+    FROM json_tree(CASE WHEN {_valid("g.metadata")} THEN g.metadata ELSE '{{}}' END, '$.bill.billedItems') b
+    LEFT JOIN json_tree(CASE WHEN {_valid("g.metadata")} THEN g.metadata ELSE '{{}}' END, '$.bill.billedItems') c
+      ON c.parent = b.id
+    WHERE b.key = 'bill'
+    GROUP BY b.id, b.type
+  )
+) z
+WHERE {_valid("g.metadata")} AND z.bad_bills > 0"""
+
+
+def _key_profile(table: str, payload: str, label: str) -> str:
+    return f"""SELECT '{label}' AS source, path, count(*) AS rows, count(*) FILTER (WHERE is_null) AS null_rows FROM (
+  SELECT k1.key AS path, k1.type = 'NULL' AS is_null
+  FROM {table} r, json_tree(r.{payload}) k1
+  WHERE {_valid("r." + payload)} AND k1.parent = 0
+  UNION ALL
+  SELECT k1.key || '.' || k2.key, k2.type = 'NULL'
+  FROM {table} r, json_tree(r.{payload}) k1, json_tree(r.{payload}) k2
+  WHERE {_valid("r." + payload)} AND k1.parent = 0 AND k1.type = 'OBJECT' AND k2.parent = k1.id
+) GROUP BY path"""
+
+
+PAYLOAD_KEY_PROFILE = (
+    _key_profile("(SELECT * FROM food_orders WHERE " + _valid("order_details") + ")", "order_details", "food")
+    + "\nUNION ALL\n"
+    + _key_profile("(SELECT * FROM grocery_orders WHERE " + _valid("metadata") + ")", "metadata", "grocery")
+)
+
+
+def _ties(table: str, version: str, label: str, columns: str) -> str:
+    return f"""SELECT '{label}' AS source, id, count(*) AS tied_rows, count(DISTINCT r) AS distinct_rows FROM (
+  SELECT id, {version}, max({version}) OVER (PARTITION BY id) AS top, row({columns}) AS r FROM {table} t
+  WHERE id IS NOT NULL AND {version} IS NOT NULL
+) WHERE {version} = top GROUP BY id HAVING count(DISTINCT r) >= 2"""
+
+
+VERSION_TIE_AUDIT = (
+    _ties("food_orders", "updated_on", "food", _FOOD_COLUMNS)
+    + "\nUNION ALL\n"
+    + _ties("grocery_orders", "updated_at", "grocery", _GROCERY_COLUMNS)
+)
+
+FOOD_STREAM_HOURLY_COUNTS = """SELECT date_trunc('hour', created_on) AS hour_start, count(*) AS versions,
+  count(DISTINCT id) AS orders FROM food_orders WHERE created_on IS NOT NULL GROUP BY 1"""
+FOOD_STREAM_CURRENT_STATE = FOOD_FULL_REBUILD
+GROCERY_STREAM_CURRENT_STATE = GROCERY_FULL_REBUILD
+
+ROWS_MISSED_BETWEEN_RUNS = f"""WITH runs AS (
+  SELECT CASE WHEN lower(source_table) = 'food_orders' THEN 'food' ELSE 'grocery' END AS pipeline,
+         as_of - to_minutes(minutes) AS start, as_of AS stop
+  FROM sync_runs WHERE minutes < 1440),
+span AS (SELECT pipeline, min(start) AS lo, max(stop) AS hi FROM runs GROUP BY pipeline),
+versions AS (
+  SELECT 'food' AS pipeline, id, created_on - {_LOCAL_SHIFT} AS t FROM food_orders WHERE created_on IS NOT NULL
+  UNION ALL
+  SELECT 'grocery', id, created_at FROM grocery_orders WHERE created_at IS NOT NULL),
+missed AS (
+  SELECT v.* FROM versions v JOIN span s ON s.pipeline = v.pipeline AND v.t >= s.lo AND v.t < s.hi
+  WHERE NOT EXISTS (SELECT 1 FROM runs r WHERE r.pipeline = v.pipeline AND v.t >= r.start AND v.t < r.stop))
+SELECT s.pipeline, COALESCE(m.n, 0) AS missed_versions, COALESCE(m.k, 0) AS missed_orders
+FROM span s LEFT JOIN (SELECT pipeline, count(*) AS n, count(DISTINCT id) AS k FROM missed GROUP BY pipeline) m
+  USING (pipeline)"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {
