@@ -106,6 +106,16 @@ def _container_count(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, "{[", ""))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Higher-order functions are not shared as common subexpressions, so a
+    value used twice would be computed twice; binding it as the lambda
+    variable of a one-element ``transform`` computes it once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def find_members(doc: Column, start_path: str, name: str, depth_bound: Column) -> Column:
     """All values of members called ``name`` at any depth below ``start_path``.
 
@@ -113,51 +123,47 @@ def find_members(doc: Column, start_path: str, name: str, depth_bound: Column) -
     frontier of nodes with their children (object member values and array
     elements) and collects the values of members called ``name``.  A found
     value is itself searched, so a ``bill`` inside a ``bill`` is found too.
-    ``depth_bound`` rounds are enough when it bounds the nesting depth.
+    ``depth_bound`` rounds are enough when it bounds the nesting depth;
+    rounds after the frontier empties pass the result through.
     """
     start = F.try_variant_get(doc, start_path, "variant")
+    no_nodes = F.array().cast("array<variant>")
 
-    def as_object(node: Column) -> Column:
-        return F.try_variant_get(node, "$", "map<string,variant>")
-
-    def children(node: Column) -> Column:
-        return F.coalesce(
-            F.map_values(as_object(node)),
-            F.try_variant_get(node, "$", "array<variant>"),
-            F.array().cast("array<variant>"),
-        )
-
-    def named(node: Column) -> Column:
-        return F.coalesce(
-            F.map_values(F.map_filter(as_object(node), lambda k, v: k == F.lit(name))),
-            F.array().cast("array<variant>"),
+    def classify(node: Column) -> Column:
+        return F.struct(
+            F.try_variant_get(node, "$", "map<string,variant>").alias("obj"),
+            F.try_variant_get(node, "$", "array<variant>").alias("arr"),
         )
 
-    init = F.struct(
-        F.when(start.isNotNull(), F.array(start)).otherwise(F.array().cast("array<variant>")).alias("frontier"),
-        F.array().cast("array<variant>").alias("found"),
-    )
-
     def step(acc: Column, _round: Column) -> Column:
+        def expand(nodes: Column) -> Column:
+            children = F.flatten(
+                F.transform(nodes, lambda n: F.coalesce(F.map_values(n["obj"]), n["arr"], no_nodes))
+            )
+            named = F.flatten(
+                F.transform(
+                    nodes,
+                    lambda n: F.coalesce(F.map_values(F.map_filter(n["obj"], lambda k, v: k == F.lit(name))), no_nodes),
+                )
+            )
+            return F.struct(children.alias("frontier"), F.concat(acc["found"], named).alias("found"))
+
         frontier = acc["frontier"]
-        return F.struct(
-            F.flatten(F.transform(frontier, children)).alias("frontier"),
-            F.concat(acc["found"], F.flatten(F.transform(frontier, named))).alias("found"),
-        )
+        expanded = _let(F.transform(frontier, classify), expand)
+        return F.when(F.size(frontier) == 0, acc).otherwise(expanded)
 
+    init = F.struct(
+        F.when(start.isNotNull(), F.array(start)).otherwise(no_nodes).alias("frontier"),
+        no_nodes.alias("found"),
+    )
     rounds = F.sequence(F.lit(1), F.greatest(depth_bound, F.lit(1)))
     return F.aggregate(rounds, init, step)["found"]
 
 
-def bill_summary(
-    doc: Column,
-    depth_bound: Column,
-    start_path: str = "$.bill.billedItems",
-    node_key: str = "bill",
-    price_key: str = "itemBasePrice",
-    quantity_key: str = "quantity",
+def summarize_bills(
+    found: Column, price_key: str = "itemBasePrice", quantity_key: str = "quantity"
 ) -> Column:
-    """Struct ``(bad_bills, good_total)`` over the bills found below ``start_path``.
+    """Struct ``(bad_bills, good_total)`` over an array of found bill values.
 
     A found bill counts as *bad* when its price or quantity is present (as a
     direct member) but is not a JSON number: ``null``, a quoted number, text or
@@ -165,32 +171,50 @@ def bill_summary(
     are numbers, each operand rounded to a 32-bit float and widened to double.
     A bill that is not an object, or lacks either member, adds nothing.
     """
-    found = find_members(doc, start_path, node_key, depth_bound)
 
     def member(bill: Column, key: str) -> Column:
         return F.try_variant_get(bill, f"$.{key}", "variant")
 
-    def is_bad(bill: Column) -> Column:
-        price, qty = member(bill, price_key), member(bill, quantity_key)
-        return (price.isNotNull() & ~_is_json_number(price)) | (qty.isNotNull() & ~_is_json_number(qty))
-
     def as_double(value: Column) -> Column:
         return F.try_variant_get(value, "$", "float").cast("double")
 
-    def product(bill: Column) -> Column:
-        price, qty = member(bill, price_key), member(bill, quantity_key)
-        both = price.isNotNull() & qty.isNotNull() & _is_json_number(price) & _is_json_number(qty)
-        return F.when(both, as_double(price) * as_double(qty)).otherwise(F.lit(0.0))
+    def judge(bill: Column) -> Column:
+        def verdict(pq: Column) -> Column:
+            price, qty = pq["p"], pq["q"]
+            bad = (price.isNotNull() & ~_is_json_number(price)) | (qty.isNotNull() & ~_is_json_number(qty))
+            both = price.isNotNull() & qty.isNotNull() & ~bad
+            product = F.when(both, as_double(price) * as_double(qty)).otherwise(F.lit(0.0))
+            return F.struct(bad.alias("bad"), product.alias("product"))
 
-    bad = F.size(F.filter(found, is_bad)).cast("bigint")
-    total = F.aggregate(found, F.lit(0.0).cast("double"), lambda acc, b: acc + product(b))
-    return F.struct(bad.alias("bad_bills"), total.alias("good_total"))
+        return _let(F.struct(member(bill, price_key).alias("p"), member(bill, quantity_key).alias("q")), verdict)
+
+    def totals(verdicts: Column) -> Column:
+        bad = F.size(F.filter(verdicts, lambda v: v["bad"])).cast("bigint")
+        total = F.aggregate(verdicts, F.lit(0.0).cast("double"), lambda acc, v: acc + v["product"])
+        return F.struct(bad.alias("bad_bills"), total.alias("good_total"))
+
+    return _let(F.transform(found, judge), totals)
+
+
+def bill_summary(
+    doc: Column,
+    depth_bound: Column,
+    start_path: str = "$.bill.billedItems",
+    node_key: str = "bill",
+    price_key: str = "itemBasePrice",
+    quantity_key: str = "quantity",
+) -> Column:
+    """``summarize_bills`` over the ``node_key`` members found below ``start_path`` of ``doc``."""
+    return summarize_bills(find_members(doc, start_path, node_key, depth_bound), price_key, quantity_key)
 
 
 def order_total(doc: Column, text: Column | str, **keys: str) -> Column:
     """``nested_line_item_total`` for a payload already parsed into ``doc``."""
-    summary = bill_summary(doc, _container_count(_col(text)), **keys)
-    gmv = F.when(summary["bad_bills"] > 0, F.lit(0.0)).otherwise(summary["good_total"])
+
+    def total(summary: Column) -> Column:
+        return F.when(summary["bad_bills"] > 0, F.lit(0.0)).otherwise(summary["good_total"])
+
+    gmv = _let(bill_summary(doc, _container_count(_col(text)), **keys), total)
     return F.coalesce(gmv, F.lit(0.0))
 
 
