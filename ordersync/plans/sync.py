@@ -56,7 +56,7 @@ def sync_batch(
     merged in place.  Fails with ``TargetMissingError`` when the target does
     not exist, before any work is done.
     """
-    read_partitioned_table(spark, target_path)
+    target = read_partitioned_table(spark, target_path)
     work = work_dir or new_work_dir(spark, f"{preset.name}-sync")
     source = materialize(preset.prepare(batch, as_of), f"{work}/source")
     return upsert_into_table(
@@ -68,6 +68,7 @@ def sync_batch(
         date_col=preset.date_col,
         cutoff=horizon_cutoff(as_of, horizon_days),
         evolve_schema=evolve_schema,
+        target=target,
     )
 
 

@@ -92,6 +92,18 @@ class UpsertResult:
     source_rows: int
 
 
+def _partition_values(files: Sequence[str], date_col: str) -> set[date | None]:
+    """Partition dates named by the ``<date_col>=<value>`` folders of ``files`` (no data is read)."""
+    marker = f"/{date_col}="
+    values: set[date | None] = set()
+    for f in files:
+        if marker not in f:
+            continue
+        raw = f.split(marker, 1)[1].split("/", 1)[0]
+        values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(raw))
+    return values
+
+
 def _partition_filter(date_col: str, dates: Sequence[date | None]) -> F.Column:
     values = [d for d in dates if d is not None]
     cond = F.col(date_col).isin(values) if values else F.lit(False)
@@ -132,6 +144,7 @@ def upsert_into_table(
     cutoff: date | None = None,
     evolve_schema: bool = True,
     broadcast_max_rows: int = 200_000,
+    target: DataFrame | None = None,
 ) -> UpsertResult:
     """Upsert ``source`` into the table at ``path`` in place (see ``merge_upsert``).
 
@@ -139,8 +152,11 @@ def upsert_into_table(
     at most ``broadcast_max_rows`` rows are broadcast to the join, so the
     target is never shuffled; larger ones use a shuffled full outer join.
     ``work_dir`` must be a fresh folder on storage every executor can reach.
+    ``target`` may pass the table as already opened with ``read_partitioned_table``.
     """
-    target = read_partitioned_table(spark, path)
+    stored = read_table_schema(spark, path)
+    if target is None:
+        target = read_partitioned_table(spark, path)
     keys = tuple(keys)
     source_rows = source.count()
     if source_rows == 0:
@@ -168,9 +184,8 @@ def upsert_into_table(
     staging = f"{work_dir.rstrip('/')}/staged-{uuid.uuid4().hex}"
     merged.where(_partition_filter(date_col, touched)).write.partitionBy(date_col).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
-    written = {r[0] for r in staged.select(date_col).distinct().collect()}
+    written = _partition_values(staged.inputFiles(), date_col)
 
-    stored = read_table_schema(spark, path)
     if stored is None or stored.fieldNames() != merged.columns:
         write_table_schema(spark, path, merged.schema)
     if written:
