@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from support import data_dir
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed plan as text, without expression ids."""
+    return re.sub(r"#\d+", "", df._jdf.queryExecution().executedPlan().toString())
 
 
 def test_enrichment_runs_without_python(spark):
