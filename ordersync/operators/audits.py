@@ -297,3 +297,33 @@ def quarantine_to_table(source: DataFrame, payload_col: str, work_dir: str) -> t
     valid = quarantine_payloads(source, payload_col, path)
     return valid, source.sparkSession.read.parquet(path)
 
+
+
+def target_partition_freshness(targets: Sequence[tuple[str, DataFrame, SyncPreset]]) -> DataFrame:
+    """Per (target, date partition): rows, newest order version, and when syncs first and last wrote it.
+
+    ``processing_time`` is read in the preset's unit and shown as a UTC wall
+    clock, so partitions a schedule has stopped refreshing stand out.
+    """
+    parts = []
+    for label, df, preset in targets:
+        seconds = F.col("processing_time")
+        if preset.processing_unit == "ms":
+            seconds = F.floor(seconds / F.lit(1000))
+        parts.append(
+            df.select(
+                F.lit(label).alias("target"),
+                F.col(preset.date_col).alias("dt"),
+                F.col(preset.updated_col).alias("version"),
+                times.epoch_seconds_to_wall_clock(seconds).alias("synced_at"),
+            )
+        )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("target", "dt").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("version").alias("newest_version"),
+        F.min("synced_at").alias("first_synced_at"),
+        F.max("synced_at").alias("last_synced_at"),
+    )

@@ -101,3 +101,10 @@ def grocery_store_daily_orders(current: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("dt")
     return per_store.withColumn("share", F.col("orders") / F.sum("orders").over(day))
+
+
+def grocery_order_type_mix(current: DataFrame) -> DataFrame:
+    """Orders and value per (dt, order type, delivery type), both kept exactly as the payload writes them."""
+    return current.groupBy("dt", "dp_order_type", "delivery_type").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("gmv").alias("gmv")
+    )

@@ -198,6 +198,11 @@ def grocery_store_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.grocery_store_daily_orders(_current(spark, base_dir, GROCERY))
 
 
+def grocery_order_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily grocery orders and value per order type and delivery type, as the payload writes them."""
+    return reports.grocery_order_type_mix(_current(spark, base_dir, GROCERY))
+
+
 # --- audits ----------------------------------------------------------------------------------
 
 
@@ -254,6 +259,14 @@ def target_distinct_ids_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def target_partition_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per target and date partition: rows, newest version and first and last sync times."""
+    return audits.target_partition_freshness(
+        [("food", read_table(spark, base_dir, FOOD.target_table), FOOD),
+         ("grocery", read_table(spark, base_dir, GROCERY.target_table), GROCERY)]
+    )
+
+
 def _reconcile(spark: SparkSession, base_dir: str, preset: SyncPreset) -> DataFrame:
     return audits.sync_reconciliation(
         _source(spark, base_dir, preset), read_table(spark, base_dir, preset.target_table), "id", preset.updated_col

@@ -433,6 +433,19 @@ FROM span s LEFT JOIN (SELECT pipeline, count(*) AS n, count(DISTINCT id) AS k F
   USING (pipeline)"""
 
 
+GROCERY_ORDER_TYPE_MIX = f"""SELECT dt, dp_order_type, delivery_type, count(*) AS orders, sum(gmv) AS gmv
+FROM ({_grocery_current()}) GROUP BY dt, dp_order_type, delivery_type"""
+
+TARGET_PARTITION_FRESHNESS = """SELECT 'food' AS target, dt, count(*) AS rows, max(updated_on) AS newest_version,
+  min(make_timestamp(CAST(floor(processing_time / 1000) AS BIGINT) * 1000000)) AS first_synced_at,
+  max(make_timestamp(CAST(floor(processing_time / 1000) AS BIGINT) * 1000000)) AS last_synced_at
+FROM food_sync_target GROUP BY dt
+UNION ALL
+SELECT 'grocery', dt, count(*), max(updated_at), min(make_timestamp(processing_time * 1000000)),
+  max(make_timestamp(processing_time * 1000000))
+FROM grocery_sync_target GROUP BY dt"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {
