@@ -10,7 +10,7 @@ depends on the previous target.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import Protocol
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordersync.functions.times import as_utc, window_bounds
 from ordersync.operators.merge import horizon_cutoff
-from ordersync.operators.rows import lookback_window_filter
+from ordersync.operators.rows import lookback_window_filter, time_window_filter
 from ordersync.plans.presets import FOOD, SyncPreset, preset_for_table
 from ordersync.sinks.partitioned_table import (
     UpsertResult,
@@ -136,8 +136,41 @@ def run_schedule(
     brought to the driver to drive the loop; the data work of every run stays
     distributed.
     """
-    plan = scheduled_runs(runs, preset, food_table).select("as_of", "minutes").collect()
-    return [run_sync(spark, source, target_path, preset, r.as_of, r.minutes, **kwargs) for r in plan]
+    plan = [(r.as_of, r.minutes) for r in scheduled_runs(runs, preset, food_table).select("as_of", "minutes").collect()]
+    return run_in_order(spark, source, target_path, preset, plan, **kwargs)
+
+
+def prefetch_windows(
+    spark: SparkSession, source: DataFrame, preset: SyncPreset, plan: Sequence[tuple[datetime, int]], work_dir: str
+) -> DataFrame:
+    """Read the span covering every run's window once and materialise it.
+
+    Later runs filter this slice instead of scanning the whole source again,
+    so a catch-up of many runs costs one pass over the source.
+    """
+    bounds = [window_bounds(as_of, minutes, preset.zone) for as_of, minutes in plan]
+    lo, hi = min(b[0] for b in bounds), max(b[1] for b in bounds)
+    return materialize(time_window_filter(source, preset.created_col, lo, hi), f"{work_dir}/prefetched")
+
+
+def run_in_order(
+    spark: SparkSession,
+    source: DataFrame,
+    target_path: str,
+    preset: SyncPreset,
+    plan: Sequence[tuple[datetime, int]],
+    prefetch: bool = True,
+    **kwargs,
+) -> list[UpsertResult]:
+    """Apply runs ``(as_of, minutes)`` in the given order, each on the table the previous one left.
+
+    With ``prefetch`` the source is read once for all runs (see ``prefetch_windows``).
+    """
+    if not plan:
+        return []
+    if prefetch:
+        source = prefetch_windows(spark, source, preset, plan, new_work_dir(spark, f"{preset.name}-runs"))
+    return [run_sync(spark, source, target_path, preset, as_of, minutes, **kwargs) for as_of, minutes in plan]
 
 
 def hourly_run_times(first: datetime | str, last: datetime | str) -> list[datetime]:
@@ -159,9 +192,7 @@ def hourly_catchup(
     **kwargs,
 ) -> list[UpsertResult]:
     """Re-run the hourly sync for each missed run time, in time order, each on the previous result."""
-    return [
-        run_sync(spark, source, target_path, preset, t, minutes, **kwargs) for t in sorted(run_times)
-    ]
+    return run_in_order(spark, source, target_path, preset, [(t, minutes) for t in sorted(run_times)], **kwargs)
 
 
 def full_rebuild(
