@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersync.functions import payloads, times
-from ordersync.operators.rows import full_row_tiebreak, latest_per_key, payload_null_out
+from ordersync.operators.rows import full_row_tiebreak, latest_per_key, passthrough_with_aliases, payload_null_out
 
 
 @dataclass(frozen=True)
@@ -58,12 +58,14 @@ class SyncPreset:
 
 
 def food_time_columns(df: DataFrame, zone: str = times.LOCAL_ZONE) -> DataFrame:
-    """``dt``, ``*_ist`` copies, the wall-clock epoch and the daypart of food rows."""
-    return df.withColumns(
+    """``dt``, ``*_ist`` copies, the wall-clock epoch and the daypart of food rows.
+
+    Food times are already local wall clocks, so the ``*_ist`` columns are copies.
+    """
+    dated = df.withColumn("dt", times.utc_date_from_local("created_on", zone))
+    copied = passthrough_with_aliases(dated, {"updated_on_ist": "updated_on", "created_on_ist": "created_on"})
+    return copied.withColumns(
         {
-            "dt": times.utc_date_from_local("created_on", zone),
-            "updated_on_ist": F.col("updated_on"),
-            "created_on_ist": F.col("created_on"),
             "updated_on_ist_epoch": times.wall_clock_epoch_ms("updated_on"),
             "time_slot": times.daypart_bucket("created_on"),
         }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from datetime import datetime
 
 from hypothesis import given, settings
@@ -99,5 +98,4 @@ def test_payload_null_out_keeps_type_and_position(spark):
     out = payload_null_out(df, "note")
     assert out.columns == df.columns and out.schema["note"].dataType == df.schema["note"].dataType
     assert out.first().note is None
-    random.seed(0)
     assert out.select(F.count("note")).first()[0] == 0
