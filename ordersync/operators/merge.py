@@ -120,9 +120,10 @@ def merge_upsert(
     rows); without it they are dropped.
 
     ``broadcast_source`` picks the plan for a source known to be small: the
-    matchable target is streamed once against the broadcast source and is
-    never shuffled.  Otherwise both sides are hash-partitioned on the key and
-    joined once with a full outer join.  Callers decide from a measured size.
+    matchable target is streamed against the broadcast source and is never
+    shuffled.  Otherwise both sides are hash-partitioned on the key; the joins
+    keep the target on their left, where adaptive execution splits a skewed
+    partition.  Callers decide from a measured size.
     """
     keys = tuple(keys)
     layout = MergeLayout.of(target, source, keys, evolve_schema)
@@ -154,18 +155,22 @@ def merge_upsert(
                 cols.append(F.col(n))
         return joined.select(cols)
 
-    if broadcast_source:
-        updated_or_kept = project(t_live.join(F.broadcast(s_renamed), on, "left"))
-        matched_keys = (
-            t_live.select(*keys)
-            .join(F.broadcast(s_renamed.select([_S + k for k in keys])), on, "left_semi")
-            .distinct()
-        )
-        inserted = s_live.join(matched_keys, list(keys), "left_anti")
-        parts = [untouched, updated_or_kept, layout.source_as_output(inserted), inserted_null_keys]
-    else:
-        joined = t_live.join(s_renamed, on, "full_outer")
-        parts = [untouched, project(joined), inserted_null_keys]
+    # Each target row meets its source row in a left outer join (kept when none
+    # matches); source rows whose key matched no target row are the inserts.
+    # With a small source both joins broadcast it and the target streams past
+    # once, unshuffled.  Otherwise both are shuffled joins whose target side
+    # AQE can split when one key holds a large share of the target's rows.
+    def maybe_broadcast(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if broadcast_source else df
+
+    updated_or_kept = project(t_live.join(maybe_broadcast(s_renamed), on, "left"))
+    matched_keys = (
+        t_live.select(*keys)
+        .join(maybe_broadcast(s_renamed.select([_S + k for k in keys])), on, "left_semi")
+        .distinct()
+    )
+    inserted = s_live.join(matched_keys, list(keys), "left_anti")
+    parts = [untouched, updated_or_kept, layout.source_as_output(inserted), inserted_null_keys]
 
     out = parts[0]
     for p in parts[1:]:
