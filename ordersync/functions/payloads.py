@@ -130,10 +130,11 @@ def find_members(doc: Column, start_path: str, name: str, depth_bound: Column) -
     no_nodes = F.array().cast("array<variant>")
 
     def classify(node: Column) -> Column:
-        return F.struct(
-            F.try_variant_get(node, "$", "map<string,variant>").alias("obj"),
-            F.try_variant_get(node, "$", "array<variant>").alias("arr"),
-        )
+        def by_kind(obj: Column) -> Column:
+            arr = F.when(obj.isNull(), F.try_variant_get(node, "$", "array<variant>"))
+            return F.struct(obj.alias("obj"), arr.alias("arr"))
+
+        return _let(F.try_variant_get(node, "$", "map<string,variant>"), by_kind)
 
     def step(acc: Column, _round: Column) -> Column:
         def expand(nodes: Column) -> Column:
