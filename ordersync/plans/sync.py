@@ -48,13 +48,15 @@ def sync_batch(
     horizon_days: int | None = DEFAULT_HORIZON_DAYS,
     evolve_schema: bool = True,
     work_dir: str | None = None,
+    broadcast_max_rows: int = 200_000,
 ) -> UpsertResult:
     """Upsert one batch of source rows into the target table at ``target_path``.
 
     The batch is reduced to the latest version per key, enriched with the
     run time ``as_of`` and materialised once under the work folder, then
     merged in place.  Fails with ``TargetMissingError`` when the target does
-    not exist, before any work is done.
+    not exist, before any work is done.  Batches of at most
+    ``broadcast_max_rows`` rows are broadcast to the merge.
     """
     target = read_partitioned_table(spark, target_path)
     work = work_dir or new_work_dir(spark, f"{preset.name}-sync")
@@ -69,6 +71,7 @@ def sync_batch(
         cutoff=horizon_cutoff(as_of, horizon_days),
         evolve_schema=evolve_schema,
         target=target,
+        broadcast_max_rows=broadcast_max_rows,
     )
 
 

@@ -25,3 +25,22 @@ def test_job_matches_reference_sql(spark, name, scale):
     idx = [names.index(c) for c in df.columns]
     expected = [tuple(r[i] for i in idx) for r in rows]
     assert row_set_difference(got, expected, rel=1e-9) == []
+
+
+@pytest.mark.parametrize("preset_name", ["food", "grocery"])
+def test_backfill_through_shuffled_merge_matches_reference_sql(spark, scratch, preset_name):
+    from ordersync.plans import sync
+    from ordersync.plans.presets import PRESETS
+    from ordersync.sinks.partitioned_table import read_partitioned_table
+
+    preset = PRESETS[preset_name]
+    tables = data_dir("odd")
+    path = f"{scratch}/target"
+    sync.seed_target(spark, spark.read.parquet(f"{tables}/{preset.target_table}.parquet"), path)
+    source = spark.read.parquet(f"{tables}/{preset.source_table}.parquet")
+    sync.run_sync(spark, source, path, preset, queries.STANDARD_AS_OF, queries.BACKFILL_MINUTES,
+                  broadcast_max_rows=0)
+    df = read_partitioned_table(spark, path)
+    names, rows = duckdb_rows(tables, SQL[f"{preset_name}_order_backfill"])
+    idx = [names.index(c) for c in df.columns]
+    assert row_set_difference([tuple(r) for r in df.collect()], [tuple(r[i] for i in idx) for r in rows]) == []
