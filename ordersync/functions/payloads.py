@@ -179,7 +179,7 @@ def summarize_bills(
     def as_double(value: Column) -> Column:
         return F.try_variant_get(value, "$", "float").cast("double")
 
-    def judge(bill: Column) -> Column:
+    def assess(bill: Column) -> Column:
         def verdict(pq: Column) -> Column:
             price, qty = pq["p"], pq["q"]
             bad = (price.isNotNull() & ~_is_json_number(price)) | (qty.isNotNull() & ~_is_json_number(qty))
@@ -194,7 +194,7 @@ def summarize_bills(
         total = F.aggregate(verdicts, F.lit(0.0).cast("double"), lambda acc, v: acc + v["product"])
         return F.struct(bad.alias("bad_bills"), total.alias("good_total"))
 
-    return _let(F.transform(found, judge), totals)
+    return _let(F.transform(found, assess), totals)
 
 
 def bill_summary(

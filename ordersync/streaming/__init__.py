@@ -1 +1 @@
-"""Structured Streaming drivers: current state, hourly counts and the streaming sync."""
+"""Structured Streaming jobs: current state, hourly counts and the streaming sync."""
