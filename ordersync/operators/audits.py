@@ -79,31 +79,51 @@ def update_lag_quantiles(source: DataFrame, preset: SyncPreset, accuracy: int =
     )
 
 
+def exact_repeats(source: DataFrame) -> DataFrame:
+    """One row: ``exact_repeats``, the row count minus the number of distinct rows (NULLs equal).
+
+    Rows are first counted by a 64-bit hash of all columns, which shuffles
+    only the hashes.  A row whose hash occurs once is unique for certain; only
+    rows sharing a hash (true copies and the rare collision) are then grouped
+    by all their columns, so the result stays exact while the full-width
+    shuffle is limited to candidate rows.  A row copied millions of times is
+    pre-aggregated map-side in both passes.
+    """
+    hashed = source.withColumn("__row_hash", F.xxhash64(*[F.col(c) for c in source.columns]))
+    shared = hashed.groupBy("__row_hash").count().where(F.col("count") >= 2).select("__row_hash")
+    candidates = hashed.join(shared, "__row_hash", "left_semi")
+    groups = candidates.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("__n"))
+    zero = F.lit(0).cast("bigint")
+    return groups.agg(F.coalesce(F.sum(F.col("__n") - F.lit(1)), zero).cast("bigint").alias("exact_repeats"))
+
+
 def source_null_audit(source: DataFrame, preset: SyncPreset, label: str) -> DataFrame:
     """One row: rows, NULL key / times / payload, blank payloads and exact repeated rows.
 
-    Rows are first grouped by all their columns (NULLs equal); map-side
-    partial aggregation collapses copies before the shuffle, so a row
-    repeated millions of times costs one group, and every count is a sum
-    over the groups.
+    The counts are one map-side aggregate over the source; exact repeats come
+    from ``exact_repeats``.  The two single-row results are combined by a
+    union and a global sum, not a cross join.
     """
-    groups = source.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("__n"))
-    n = F.col("__n")
-
-    def rows_where(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
     payload = F.col(preset.payload_col)
-    return groups.agg(
-        F.lit(label).alias("source"),
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
-        rows_where(F.col(preset.key[0]).isNull()).alias("null_id"),
-        rows_where(F.col(preset.created_col).isNull()).alias("null_created"),
-        rows_where(F.col(preset.updated_col).isNull()).alias("null_updated"),
-        rows_where(payload.isNull()).alias("null_payload"),
-        rows_where(F.trim(payload, F.lit(" \t\r\n")) == F.lit("")).alias("empty_payload"),
-        (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("exact_repeats"),
+    zero = F.lit(0).cast("bigint")
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+
+    counts = source.select(
+        F.lit(1).cast("bigint").alias("rows"),
+        flag(F.col(preset.key[0]).isNull()).alias("null_id"),
+        flag(F.col(preset.created_col).isNull()).alias("null_created"),
+        flag(F.col(preset.updated_col).isNull()).alias("null_updated"),
+        flag(payload.isNull()).alias("null_payload"),
+        flag(F.coalesce(F.trim(payload, F.lit(" \t\r\n")) == F.lit(""), F.lit(False))).alias("empty_payload"),
+        zero.alias("exact_repeats"),
+    )
+    repeats = exact_repeats(source).select(
+        *[zero.alias(c) for c in counts.columns if c != "exact_repeats"], "exact_repeats"
     )
+    totals = counts.unionByName(repeats).agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in counts.columns])
+    return totals.select(F.lit(label).alias("source"), *counts.columns)
 
 
 def version_tie_audit(source: DataFrame, preset: SyncPreset, label: str) -> DataFrame:
