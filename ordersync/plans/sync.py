@@ -202,7 +202,7 @@ def full_rebuild(
     spark: SparkSession, source: DataFrame, target_path: str, preset: SyncPreset, as_of: datetime | str
 ) -> DataFrame:
     """Write a new table from the whole source: one enriched latest row per key, partitioned by date."""
-    create_partitioned_table(preset.prepare(source, as_of), target_path, preset.date_col)
+    create_partitioned_table(preset.prepare(source, as_of), target_path, preset.date_col, cluster_by=preset.key)
     return read_partitioned_table(spark, target_path)
 
 

@@ -61,8 +61,19 @@ def read_table_schema(spark: SparkSession, path: str) -> StructType | None:
     return None if row is None else StructType.fromJson(json.loads(row[0]))
 
 
-def create_partitioned_table(df: DataFrame, path: str, date_col: str = "dt") -> None:
-    """Write ``df`` as a new table partitioned by ``date_col``; fails if ``path`` exists."""
+def create_partitioned_table(
+    df: DataFrame, path: str, date_col: str = "dt", cluster_by: Sequence[str] = ()
+) -> None:
+    """Write ``df`` as a new table partitioned by ``date_col``; fails if ``path`` exists.
+
+    With ``cluster_by`` the rows are first range-partitioned on
+    ``(date_col, *cluster_by)``: each task then holds a contiguous slice of one
+    or two dates and writes few, well-filled files, and a date with many rows
+    is still spread over several tasks.  Without it every task writes a file
+    into every date it holds.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(F.col(date_col), *[F.col(c) for c in cluster_by])
     df.write.mode("errorifexists").partitionBy(date_col).parquet(path)
     write_table_schema(df.sparkSession, path, df.schema)
 
