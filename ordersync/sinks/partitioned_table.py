@@ -160,8 +160,8 @@ def upsert_into_table(
     """Upsert ``source`` into the table at ``path`` in place (see ``merge_upsert``).
 
     ``source`` should be materialised (it is read several times).  Sources of
-    at most ``broadcast_max_rows`` rows are broadcast to the join, so the
-    target is never shuffled; larger ones use a shuffled full outer join.
+    at most ``broadcast_max_rows`` rows are broadcast to the joins, so the
+    target is never shuffled; larger ones use shuffled joins.
     ``work_dir`` must be a fresh folder on storage every executor can reach.
     ``target`` may pass the table as already opened with ``read_partitioned_table``.
     """
