@@ -83,3 +83,16 @@ def test_hourly_counts_over_several_batches(spark, scratch):
         .agg(F.count(F.lit(1)).alias("versions"), F.count_distinct("id").alias("orders"))
     )
     assert row_set_difference(got.collect(), expected.collect()) == []
+
+
+def test_replayed_batch_leaves_the_same_table(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir(SCALE), "food_orders.parquet"))
+    best = FOOD.latest(src)
+    first, second = best.where(F.col("id") % 2 == 0), best.where(F.col("id") % 2 != 0)
+    table, work = f"{scratch}/state", f"{scratch}/work"
+    current_state.upsert_current_state(first, 0, table, work, FOOD, STANDARD_AS_OF)
+    current_state.upsert_current_state(second, 1, table, work, FOOD, STANDARD_AS_OF)
+    once = sorted(map(tuple, read_partitioned_table(spark, table).collect()), key=str)
+    current_state.upsert_current_state(second, 1, table, work, FOOD, STANDARD_AS_OF)
+    again = sorted(map(tuple, read_partitioned_table(spark, table).collect()), key=str)
+    assert once == again
