@@ -163,38 +163,47 @@ def grocery_full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def food_daily_gmv_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily food orders, bill total and cancellations per city, from the current state of every order."""
     return reports.food_daily_gmv_by_city(_current(spark, base_dir, FOOD))
 
 
 def food_daypart_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily food orders and bill total per daypart label."""
     return reports.food_daypart_counts(_current(spark, base_dir, FOOD))
 
 
 def food_cancellations_by_party(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily cancelled food orders and their bill total per responsible party."""
     return reports.food_cancellations_by_party(_current(spark, base_dir, FOOD))
 
 
 def food_order_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily food orders per order type, exactly as the payload writes it."""
     return reports.food_order_type_mix(_current(spark, base_dir, FOOD))
 
 
 def restaurant_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily food orders and bill total per restaurant."""
     return reports.restaurant_daily_orders(_current(spark, base_dir, FOOD))
 
 
 def food_gmv_quantiles_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact order count and approximate median and 90th percentile of the food bill per city."""
     return reports.food_gmv_quantiles_by_city(_current(spark, base_dir, FOOD))
 
 
 def grocery_daily_gmv_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily grocery orders, order value and slotted orders per city id."""
     return reports.grocery_daily_gmv_by_city(_current(spark, base_dir, GROCERY))
 
 
 def grocery_slot_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily grocery orders and value per delivery-slot label."""
     return reports.grocery_slot_demand(_current(spark, base_dir, GROCERY))
 
 
 def grocery_store_daily_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily grocery orders, value and share of the day per store."""
     return reports.grocery_store_daily_orders(_current(spark, base_dir, GROCERY))
 
 
@@ -207,52 +216,63 @@ def grocery_order_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date, food versions written an hour or more after creation, which an hourly run never reads."""
     return audits.late_update_audit(_food(spark, base_dir), FOOD)
 
 
 def grocery_late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date, grocery versions written an hour or more after creation."""
     return audits.late_update_audit(_grocery(spark, base_dir), GROCERY)
 
 
 def dt_local_date_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date partition, food orders dated to the previous day by the UTC date rule."""
     return audits.dt_local_date_mismatch(FOOD.latest(_food(spark, base_dir)), FOOD)
 
 
 def update_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles of the delay from creation to each food version, per status."""
     return audits.update_lag_quantiles(_food(spark, base_dir), FOOD)
 
 
 def source_null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing keys, times and payloads, blank payloads and exact repeats in both sources."""
     return audits.source_null_audit(_food(spark, base_dir), FOOD, "food_orders").unionByName(
         audits.source_null_audit(_grocery(spark, base_dir), GROCERY, "grocery_orders")
     )
 
 
 def version_tie_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose greatest version time is shared by differing rows, in both sources."""
     return audits.version_tie_audit(_food(spark, base_dir), FOOD, "food").unionByName(
         audits.version_tie_audit(_grocery(spark, base_dir), GROCERY, "grocery")
     )
 
 
 def payload_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and JSON-null rows per payload member path at depth 1 and 2, in both sources."""
     return audits.payload_key_profile(_food(spark, base_dir), FOOD.payload_col, "food").unionByName(
         audits.payload_key_profile(_grocery(spark, base_dir), GROCERY.payload_col, "grocery")
     )
 
 
 def customer_cross_vertical(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers ordering both food and groceries, with their distinct orders in each."""
     return audits.customer_cross_vertical(_food(spark, base_dir), _grocery(spark, base_dir))
 
 
 def target_duplicate_ids_food(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders present in two or more rows of the food target, with their date spread."""
     return audits.target_duplicate_ids(read_table(spark, base_dir, FOOD.target_table))
 
 
 def target_duplicate_ids_grocery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders present in two or more rows of the grocery target, with their date spread."""
     return audits.target_duplicate_ids(read_table(spark, base_dir, GROCERY.target_table))
 
 
 def target_distinct_ids_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct orders per date partition of both targets (HLL sketches)."""
     return audits.target_distinct_ids_approx(
         [("food", read_table(spark, base_dir, FOOD.target_table)),
          ("grocery", read_table(spark, base_dir, GROCERY.target_table))]
@@ -274,14 +294,17 @@ def _reconcile(spark: SparkSession, base_dir: str, preset: SyncPreset) -> DataFr
 
 
 def food_sync_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per food order, whether the target is missing, stale, current, ahead or orphaned."""
     return _reconcile(spark, base_dir, FOOD)
 
 
 def grocery_sync_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per grocery order, whether the target is missing, stale, current, ahead or orphaned."""
     return _reconcile(spark, base_dir, GROCERY)
 
 
 def horizon_duplicate_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders a week-long food backfill would insert beside target rows outside the horizon."""
     window = sync.window_rows(_food(spark, base_dir), FOOD, STANDARD_AS_OF, BACKFILL_MINUTES)
     return audits.horizon_duplicate_forecast(
         window, read_table(spark, base_dir, FOOD.target_table), "id", horizon_cutoff(STANDARD_AS_OF, HORIZON_DAYS)
@@ -292,10 +315,12 @@ def horizon_duplicate_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sync_run_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds of gap or overlap between consecutive scheduled runs of each feed."""
     return schedule.sync_run_gaps(read_table(spark, base_dir, "sync_runs"))
 
 
 def rows_missed_between_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions created in the gaps between short scheduled runs, per feed."""
     return schedule.rows_missed_between_runs(
         read_table(spark, base_dir, "sync_runs"), {"food": _food(spark, base_dir), "grocery": _grocery(spark, base_dir)}
     )
@@ -368,18 +393,22 @@ def _backfill_feed(spark: SparkSession, base_dir: str, preset: SyncPreset) -> tu
 
 
 def food_sync_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the food backfill does to each source order: update, insert or insert beside."""
     return _backfill_feed(spark, base_dir, FOOD)[1]
 
 
 def grocery_sync_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the grocery backfill does to each source order: update, insert or insert beside."""
     return _backfill_feed(spark, base_dir, GROCERY)[1]
 
 
 def food_sync_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows before, updated, inserted, inserted beside and after for the food backfill."""
     return merge_change_counts(*_backfill_feed(spark, base_dir, FOOD))
 
 
 def grocery_sync_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows before, updated, inserted, inserted beside and after for the grocery backfill."""
     return merge_change_counts(*_backfill_feed(spark, base_dir, GROCERY))
 
 
