@@ -185,11 +185,16 @@ def delivery_slot_label(
     return F.when(kind == F.lit(slotted), label)
 
 
-def processing_time_stamp(as_of: datetime | str, unit: str = "ms") -> Column:
-    """The run instant as a BIGINT literal in whole seconds (``"s"``) or milliseconds (``"ms"``)."""
+def processing_time_value(as_of: datetime | str, unit: str = "ms") -> int:
+    """The run instant in whole seconds (``"s"``) or milliseconds (``"ms"``)."""
     seconds = epoch_seconds(as_of)
     if unit == "ms":
-        return F.lit(seconds * 1000).cast("bigint")
+        return seconds * 1000
     if unit == "s":
-        return F.lit(seconds).cast("bigint")
+        return seconds
     raise ValueError(f"unit must be 'ms' or 's', got {unit!r}")
+
+
+def processing_time_stamp(as_of: datetime | str, unit: str = "ms") -> Column:
+    """The run instant as a BIGINT literal in whole seconds (``"s"``) or milliseconds (``"ms"``)."""
+    return F.lit(processing_time_value(as_of, unit)).cast("bigint")

@@ -89,3 +89,66 @@ def test_change_feed_and_counts(spark):
     merged = merge_upsert(t, s, ["id"], cutoff=CUTOFF).count()
     assert (counts.target_before, counts.updated, counts.inserted_new, counts.inserted_beside) == (8, 4, 2, 2)
     assert counts.target_after == merged == 12
+
+
+def _merge_model(target, source, cutoff):
+    """The merge rules on plain tuples ``(id, dt, v, legacy, extra)``; source rows carry no ``legacy``."""
+    by_key = {s[0]: s for s in source if s[0] is not None}
+    out, matched = [], set()
+    for t in target:
+        live = t[0] is not None and (cutoff is None or (t[1] is not None and t[1] >= cutoff))
+        if live and t[0] in by_key:
+            s = by_key[t[0]]
+            out.append((s[0], s[1], s[2], t[3], s[4]))
+            matched.add(t[0])
+        else:
+            out.append(t)
+    out += [s for s in source if s[0] is None or s[0] not in matched]
+    return out
+
+
+def _random_runs(rng, runs, keys, no_horizon):
+    """Random target and per-run sources (one row per run and key), with NULL keys, NULL dates and duplicates."""
+    def day():
+        return None if rng.random() < 0.08 else d(rng.randint(10, 25))
+
+    target = []
+    for k in range(keys):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
+            target.append((k, day(), f"t{k}", f"L{k}", None))
+    target += [(None, day(), "tnull", "Lnull", None) for _ in range(2)]
+    cutoffs = [None] * runs if no_horizon else sorted(d(rng.randint(12, 22)) for _ in range(runs))
+    sources = []
+    for r in range(runs):
+        picked = rng.sample(range(keys + 5), rng.randint(0, keys // 2))
+        rows = [(k, day(), f"r{r}k{k}", None, f"e{r}") for k in picked]
+        if rng.random() < 0.5:
+            rows.append((None, day(), f"r{r}null", None, f"e{r}"))
+        sources.append(rows)
+    return target, cutoffs, sources
+
+
+@pytest.mark.parametrize("seed,no_horizon,broadcast_source", [(1, False, False), (2, False, True), (3, True, False)])
+def test_run_sequence_equals_merging_run_by_run(spark, seed, no_horizon, broadcast_source):
+    import random
+
+    from ordersync.operators.merge import merge_run_sequence
+
+    rng = random.Random(seed)
+    target, cutoffs, sources = _random_runs(rng, runs=6, keys=40, no_horizon=no_horizon)
+    expected = [row[:4] for row in target]
+    expected = [(i, dt, v, legacy, None) for i, dt, v, legacy in expected]
+    for cutoff, rows in zip(cutoffs, sources):
+        expected = _merge_model(expected, rows, cutoff)
+
+    t = spark.createDataFrame([row[:4] for row in target], "id bigint, dt date, v string, legacy string")
+    runs = spark.createDataFrame(
+        [(i, dt, v, extra, r, cutoffs[r]) for r, rows in enumerate(sources) for i, dt, v, _, extra in rows],
+        "id bigint, dt date, v string, extra string, run int, cut date",
+    )
+    out = merge_run_sequence(
+        t, runs, ["id"], run_col="run", cutoff_col="cut", lowest_cutoff=cutoffs[0],
+        broadcast_source=broadcast_source,
+    )
+    assert out.columns == ["id", "dt", "v", "legacy", "extra"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
