@@ -1,12 +1,15 @@
-"""Run schedules and catch-ups: persisted run by run, equal to folding the merge in memory."""
+"""Run schedules and catch-ups: equal to folding the merge run by run, in memory and on tables."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from ordersync import queries
 from ordersync.operators.merge import horizon_cutoff, merge_upsert
 from ordersync.operators.schedule import pipeline_of
 from ordersync.plans import sync
 from ordersync.plans.presets import FOOD, GROCERY
+from ordersync.sinks.partitioned_table import read_partitioned_table
 from support import data_dir, row_set_difference
 
 SCALE = "sf0.001"
@@ -39,3 +42,34 @@ def test_grocery_schedule_equals_folded_merges(spark):
             schedule.where(pipeline_of(schedule.source_table) == "grocery").orderBy("run_id").collect()]
     expected = fold_runs(spark, GROCERY, runs).select(*got.columns)
     assert row_set_difference(got.collect(), expected.collect()) == []
+
+
+def _final_table(spark, scratch, preset, scale, plan, fold):
+    base = data_dir(scale)
+    path = f"{scratch}/{preset.name}-{'fold' if fold else 'sequential'}"
+    sync.seed_target(spark, spark.read.parquet(f"{base}/{preset.target_table}.parquet"), path)
+    source = spark.read.parquet(f"{base}/{preset.source_table}.parquet")
+    results = sync.run_in_order(spark, source, path, preset, plan, fold=fold)
+    return results, read_partitioned_table(spark, path)
+
+
+def test_folded_runs_equal_runs_one_by_one_on_odd_rows(spark, scratch):
+    """NULL keys and times, repeated rows and keys: one merge of all runs leaves the same table."""
+    schedule = spark.read.parquet(f"{data_dir('odd')}/sync_runs.parquet")
+    for preset in (FOOD, GROCERY):
+        runs = [(r.as_of, r.minutes) for r in sync.scheduled_runs(schedule, preset).select("as_of", "minutes").collect()]
+        # Every long window (they overlap the hourly ones) and every fourth hourly run, in time order.
+        hourly = sorted(run for run in runs if run[1] == 60)
+        plan = sorted([run for run in runs if run[1] != 60] + hourly[::4])
+        folded_results, folded = _final_table(spark, scratch, preset, "odd", plan, fold=True)
+        _, sequential = _final_table(spark, scratch, preset, "odd", plan, fold=False)
+        assert len(folded_results) == 1
+        assert folded.columns == sequential.columns
+        assert row_set_difference(folded.collect(), sequential.collect()) == []
+
+
+def test_cutoffs_that_move_back_are_not_folded():
+    assert sync.foldable([None, None])
+    assert sync.foldable([date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 3)])
+    assert not sync.foldable([date(2024, 1, 3), date(2024, 1, 1)])
+    assert not sync.foldable([None, date(2024, 1, 1)])
