@@ -12,7 +12,6 @@ grow with the benchmark; every block meets every document.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
@@ -22,16 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.llm.batches import map_batches, type_of, utf8_values
-
-#: Words are runs of ASCII digits and letters and of all characters beyond ASCII, with A-Z lower-cased.
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-
-
-def benchmark_words(text: bytes | None) -> list[bytes]:
-    """The words that count for matching."""
-    return (text or b"").translate(WORD_BYTES).split()
-
+from ordersync.llm.words import WORD, plain_words
 
 class SuffixAutomaton:
     """Every passage of the given items, with the items in which each window occurs.
@@ -162,7 +152,7 @@ def benchmark_blocks(
     def parts(batch: pa.RecordBatch) -> dict[str, object]:
         made: dict[str, list] = {"item": [], "words": [], "n": [], "whole": []}
         for item, value in zip(batch.column(0).to_pylist(), utf8_values(batch, "text"), strict=True):
-            words = benchmark_words(value)
+            words = plain_words(value)
             for at in range(0, max(1, len(words) - window + 1), step):
                 part = words[at : at + step + window - 1]
                 for k, v in zip(made, (item, b" ".join(part), len(part), len(part) == len(words)), strict=True):
@@ -212,7 +202,7 @@ def scan_blocks(docs: DataFrame, automata: list[SuffixAutomaton], doc_id: str, t
         def find(batch: pa.RecordBatch) -> dict[str, object]:
             made: dict[str, object] = {k: [] for k in outputs} | {"doc_id": batch.column(0)}
             for value in utf8_values(batch, "text"):
-                words = benchmark_words(value)
+                words = plain_words(value)
                 ranges, items = shared.value.hits(words)
                 made["text_key"].append(None if value is None else hashlib.md5(value).hexdigest())
                 made["n_words"].append(len(words))
@@ -276,7 +266,7 @@ def remove_benchmark_passages(
 
         def found(batch: pa.RecordBatch) -> Iterator[tuple[int, list[tuple[int, int]]]]:
             for value in utf8_values(batch, text):
-                words = benchmark_words(value)
+                words = plain_words(value)
                 yield len(words), shared.value.hits(words)[0]
 
         return cut_passages(docs, docs, found, text, most_coverage)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersync.llm.batches import map_batches, type_of
-from ordersync.llm.decontamination import WORD_BYTES
+from ordersync.llm.words import plain_words
 
 #: Notice phrases, as lower-case words, and the licence each stands for.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -126,7 +126,7 @@ def tag_automaton() -> ahocorasick.Automaton:
 
 def scan_text(text: str) -> dict[str, object]:
     """Word count, base phrases, labels and score of one text; see ``scan_licenses``."""
-    words = text.encode().translate(WORD_BYTES).split()
+    words = plain_words(text.encode())
     line = f" {b' '.join(words).decode()} "
     found = [(end, phrase) for end, phrase in phrase_automaton().iter(line)]
     base = [(line.count(" ", 0, end - len(phrase)) - 1, phrase) for end, phrase in found if phrase in BASE_PHRASES]
