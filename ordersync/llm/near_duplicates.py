@@ -2,21 +2,22 @@
 
 1. Each document becomes its set of hashed shingles, and of that a MinHash signature.
    Documents with equal sets form a class; from here on only classes are compared.
-2. Signatures are cut into bands. Classes that share a band are candidates.
-3. In each band the best connected class is the hub, and every other member is
-   compared with it. So a group of n copies costs n comparisons, not n squared.
-4. What the hubs leave apart is compared within its bands, block by block, unless the
-   shingles that no other document has already rule a link out.
-5. Each comparison is sequential: signatures are read in batches, and a pair is dropped
-   once its posterior chance of being similar enough falls below a miss probability. Survivors are
+2. Signatures are cut into bands. Classes that share a band are candidates. In each band the
+   best connected class is the hub, and candidates meet in the group of their hub.
+3. In a group every member is compared with the hub. What this leaves apart is compared
+   with the rest; what is connected already isn't. So n copies cost about n comparisons.
+4. Comparisons are sequential: signatures are read in batches, and a pair is dropped once its
+   posterior chance of being similar enough falls below a miss probability. Survivors are
    checked on their full sets, and only those checks make links.
-6. Connected components of the links are the groups.
+5. Connected components of the links are the result. Large groups are cut into blocks: first
+   each block is linked to the hub, then what is still apart meets the other blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -28,13 +29,14 @@ from pyspark.sql import functions as F
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 from ordersync.workspace import materialize, new_work_dir
 
-#: 32 bands of 4 values: a pair of similarity 0.8 shares no band once in 20 million times.
-BANDS, BAND_SIZE = 32, 4
-SIGNATURE = BANDS * BAND_SIZE
+#: 24 bands of 4 values: a pair of similarity 0.8 shares no band three times in a million.
+BANDS, BAND_SIZE = 24, 4
+SIGNATURE = 128
 SIGNATURE_BATCH = 32
 CACHED_WORDS = 1_000_000
 SHINGLES_AT_ONCE = 4096
-BLOCK_MEMBERS = 500
+#: Shingles that a block of a group holds, about.
+BLOCK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 FACTORS = _RANDOM.integers(0, 2**32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
@@ -86,12 +88,13 @@ def sketches(docs: DataFrame, shingle_words: int, doc_id: str, text: str) -> Dat
     def sketch(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(t, shingle_words) for t in utf8_values(batch, "text")]
         full = [s for s in sets if len(s)]
-        values = np.array([signature(s) for s in full], np.uint32).reshape(-1, BANDS, BAND_SIZE)
+        signatures = np.array([signature(s) for s in full], np.uint32).reshape(-1, SIGNATURE)
+        values = signatures[:, : BANDS * BAND_SIZE].reshape(-1, BANDS, BAND_SIZE)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
         for k in range(BAND_SIZE):
             keys = (keys ^ (keys >> np.uint64(29))) * MIX + values[:, :, k]
         ends = np.cumsum([0, *(BANDS * bool(len(s)) for s in sets)]).astype(np.int32)
-        low = iter(values.astype(np.uint8).reshape(-1, SIGNATURE))
+        low = iter(signatures.astype(np.uint8))
         return {
             "doc_id": batch.column(0),
             "n_shingles": [len(s) for s in sets],
@@ -138,27 +141,54 @@ def sketch_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
 
 
-def links(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.
+def block_links(table: pa.Table, similarity: float, miss: float) -> list[tuple[int, int]]:
+    """Row pairs of one block that are similar enough and join what is apart, the first row being the hub.
 
-    Similarities are compared in whole hundredths, so that a bound such as 0.8 is exact.
+    ``component`` says what is connected before. Similarities are compared in whole hundredths,
+    so that a bound such as 0.8 is exact.
     """
-    hundredths = round(100 * similarity)
+    sketch = sketch_rows(table["sketch"].combine_chunks())
+    sets = table["shingles"].combine_chunks()
+    ends = sets.offsets.to_numpy()
+    sizes = np.diff(ends)
+    _, shingle = np.unique(sets.values.to_numpy()[ends[0] : ends[-1]], return_inverse=True)
+    starts = ends - ends[0]
+    marked = np.zeros(len(shingle) + 1, bool)
+    component = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+    made = []
+    main = None  # once the hub is compared, what is connected to most others needs no comparisons of its own
+    for i in range(len(sizes)):
+        if component[i] == main:
+            continue
+        apart = np.flatnonzero(component != component[i])
+        apart = apart[likely_similar(np.broadcast_to(sketch[i], (len(apart), SIGNATURE)), sketch[apart], similarity, miss)]
+        own = shingle[starts[i] : starts[i + 1]]
+        marked[own] = True
+        for j in apart.tolist():
+            if component[j] != component[i]:
+                common = int(np.count_nonzero(marked[shingle[starts[j] : starts[j + 1]]]))
+                if 100 * common >= round(100 * similarity) * int(sizes[i] + sizes[j] - common):
+                    made.append((i, j))
+                    component[component == component[i]] = component[j]
+        marked[own] = False
+        if main is None:
+            main = np.bincount(component).argmax()
+    return made
+
+
+def links(blocks: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Links (a, b) that join the classes of each block; see ``block_links``."""
 
-    def check(batch: pa.RecordBatch) -> dict[str, object]:
-        a, b, a_set, b_set, a_sketch, b_sketch = batch.columns
-        kept = []
-        for i in likely_similar(sketch_rows(a_sketch), sketch_rows(b_sketch), similarity, miss).tolist():
-            x, y = (s[i].values.to_numpy() for s in (a_set, b_set))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            if 100 * common >= hundredths * (len(x) + len(y) - common):
-                kept.append(i)
-        return {"a": a.take(pa.array(kept, pa.int64())), "b": b.take(pa.array(kept, pa.int64()))}
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "block"):
+            made = block_links(table, similarity, miss)
+            rep = table["rep"].combine_chunks()
+            sides = [rep.take(pa.array([pair[k] for pair in made], pa.int64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(sides, names=["a", "b"])
 
-    of = {s: sets.select(*(F.col(c).alias(f"{s}_{c}") for c in ("rep", "shingles", "sketch"))) for s in "ab"}
-    both = pairs.join(of["a"], pairs.a == F.col("a_rep")).join(of["b"], pairs.b == F.col("b_rep"))
-    names = ("a", "b", "a_shingles", "b_shingles", "a_sketch", "b_sketch")
-    return map_batches(both, {n: n for n in names}, check, {n: type_of(pairs, n) for n in "ab"})
+    kind = type_of(blocks, "rep")
+    dealt = blocks.repartition("block").sortWithinPartitions("block", F.col("rep") != F.col("hub"), "rep")
+    return dealt.select("block", "rep", "component", "sketch", "shingles").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -190,74 +220,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return rows.select(F.col("a").alias("rep"), F.col("b").alias("component"))
 
 
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """Every member of a band paired with the member that shares bands with most others."""
+def hub_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each hub with itself and the classes that share a band it is the hub of, their sets and their block.
+
+    A band's hub is the member that shares bands with most others.
+    """
     degree = members.groupBy("rep").agg(F.sum("n").alias("degree"))
     hubs = members.join(degree, "rep").groupBy("band").agg(F.max(F.struct("degree", "rep")).rep.alias("hub"))
-    pairs = members.join(hubs, "band").where("rep != hub")
-    return pairs.select(F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b")).distinct()
-
-
-def remaining_pairs(members: DataFrame, found: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """Pairs of classes that share a band, lie in different components so far and may be similar enough."""
-    hundredths = round(100 * similarity)
-    placed = members.join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(mixed.where("low != high"), "band").select("band", "rep", "component", "n")
-    apart = materialize(apart, new_work_dir(members.sparkSession, "apart"))
-
-    # A shingle of one class only is in no intersection: at most the others are.
-    those = sets.join(apart.select("rep").distinct(), "rep", "left_semi")
-    own = those.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = own.agg(F.count("rep").alias("n"), F.min("rep").alias("rep")).where("n = 1").groupBy("rep").agg(F.count("n").alias("own"))
-    size = F.size("shingles").cast("bigint")
-    shared = those.select("rep", "sketch", size.alias("size")).join(own, "rep", "left")
-    shared = shared.withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
-    shared = shared.where(F.col("shared") * 100 >= F.col("size") * hundredths).drop("own")
-
-    # Large bands are cut into blocks, so that a task holds two blocks' members at most.
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS)
-    own_block = F.pmod(F.xxhash64("rep"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    dealt = apart.withColumns({"own_block": own_block, "other": other}).withColumn(
-        "block", F.xxhash64("band", F.least("own_block", "other"), F.greatest("own_block", "other"))
-    )
-    rows = dealt.join(shared, "rep").select("block", "rep", "component", "size", "shared", "sketch")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "block"):
-            block, component, size, shared = (table[c].to_numpy() for c in ("block", "component", "size", "shared"))
-            sketch = sketch_rows(table["sketch"].combine_chunks())
-            for apart_by in range(1, len(block)):
-                i = np.flatnonzero(block[apart_by:] == block[:-apart_by])
-                if not len(i):
-                    break
-                j = i + apart_by
-                most = np.minimum(shared[i], shared[j])
-                may = (component[i] != component[j]) & (100 * most >= hundredths * (size[i] + size[j] - most))
-                i, j = i[may], j[may]
-                k = likely_similar(sketch[i], sketch[j], similarity, miss)
-                if len(k):
-                    a, b = (table["rep"].take(pa.array(x[k])).combine_chunks() for x in (i, j))
-                    yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"])
-
-    kind = type_of(members, "rep")
-    pairs = rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, f"a {kind}, b {kind}")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    groups = members.join(hubs, "band").select("hub", "rep").distinct()
+    groups = groups.join(sets.select("rep", "n_shingles"), "rep")
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")
+    sized = groups.join(groups.groupBy("hub").agg(blocks), "hub")
+    return sized.withColumn("own_block", F.pmod(F.xxhash64("rep"), "blocks")).drop("n_shingles")
+
+
+def first_blocks(groups: DataFrame) -> DataFrame:
+    """Each class in its own block of the group, and the hub in all."""
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    at = F.explode(F.when(F.col("rep") == F.col("hub"), every).otherwise(F.array("own_block")))
+    dealt = groups.withColumn("at", at)
+    return dealt.select("hub", "rep", F.col("rep").alias("component"), F.xxhash64("hub", "at").alias("block"))
+
+
+def cross_blocks(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """For groups of several blocks: each block with each block of the classes that are not connected to the hub yet."""
+    large = groups.where("blocks > 1").join(found, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    of_hub = large.where("rep = hub").select("hub", F.col("component").alias("hub_component"))
+    large = large.join(of_hub, "hub").withColumn("apart", F.col("component") != F.col("hub_component"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    block = F.xxhash64("hub", "at", "apart_at").alias("block")
+    apart = large.where("apart").withColumns({"apart_at": F.col("own_block"), "at": every})
+    filled = apart.select("hub", "apart_at").distinct()
+    rest = large.withColumn("at", F.col("own_block")).join(filled, "hub")
+    rows = [r.select("hub", "rep", "component", block) for r in (apart, rest)]
+    return rows[0].unionByName(rows[1]).distinct()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Sorted batches cut anew, so that no group of equal keys is divided."""
+    """The groups of equal keys in sorted batches, each whole."""
     rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest else table
+        table = pa.concat_tables([rest, table]) if rest is not None else table
         keys = table[key].to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        if cut:
-            yield table.slice(0, cut)
-        rest = table.slice(cut)
-    if rest:
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for start, end in pairwise(cuts):
+            yield table.slice(start, end - start)
+        rest = table.slice(cuts[-1])
+    if rest is not None and len(rest):
         yield rest
 
 
@@ -282,22 +292,27 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     made = materialize(sketches(docs, shingle_words, doc_id, text), new_work_dir(spark, "sketches"))
     known = made.where("doc_id is not null and set_key is not null")
-    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"))
-    banded = classes.select("set_key", "rep", F.explode("bands").alias("band"))
+    same = [F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")]
+    classes = known.groupBy("set_key").agg(F.min("doc_id").alias("rep"), *same)
+    classes = materialize(classes, new_work_dir(spark, "classes"))
+    banded = classes.select("rep", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("rep").alias("n")).where("n > 1")
     members = materialize(banded.join(shared, "band"), new_work_dir(spark, "members"))
 
-    wanted = members.select("set_key", "rep").distinct()
-    sets = candidate_sets(docs, wanted, shingle_words, doc_id, text).join(
-        made.select("set_key", "sketch").join(wanted, "set_key", "left_semi").dropDuplicates(["set_key"]), "set_key"
-    )
-    sets = materialize(sets.select("rep", "shingles", "sketch"), new_work_dir(spark, "sets"))
-    members = members.select("band", "rep", "n")
-    first = materialize(links(hub_pairs(members), sets, similarity, miss), new_work_dir(spark, "links"))
-    rest = remaining_pairs(members, connected_components(first), sets, similarity, miss)
-    groups = connected_components(first.unionByName(links(rest, sets, similarity, miss)))
+    sets = candidate_sets(docs, members.select("rep").distinct(), shingle_words, doc_id, text)
+    sets = sets.join(classes.select("rep", "set_key", "n_shingles", "sketch"), ["rep", "set_key"]).drop("set_key")
+    sets = materialize(sets, new_work_dir(spark, "sets"))
+
+    groups = materialize(hub_groups(members, sets), new_work_dir(spark, "groups"))
+    with_sets = sets.drop("n_shingles")
+    near = links(first_blocks(groups).join(with_sets, "rep"), similarity, miss)
+    near = materialize(near, new_work_dir(spark, "links"))
+    components = connected_components(near)
+    if groups.where("blocks > 1").limit(1).count():
+        far = links(cross_blocks(groups, components).join(with_sets, "rep"), similarity, miss)
+        components = connected_components(near.unionByName(far))
 
-    of_class = classes.select("set_key", "rep").join(groups, "rep", "left")
+    of_class = classes.select("set_key", "rep").join(components, "rep", "left")
     of_class = of_class.select("set_key", F.coalesce("component", "rep").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
@@ -309,7 +324,7 @@ def near_duplicate_groups(
 
 
 def candidate_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, doc_id: str, text: str) -> DataFrame:
-    """The full shingle set of each wanted class, from the text of its first document."""
+    """rep, set_key and shingles of the documents with a wanted id."""
 
     def read(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(t, shingle_words) for t in utf8_values(batch, "text")]
@@ -318,11 +333,9 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, doc_i
         keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
         return {"rep": batch.column(0), "set_key": keys, "shingles": pa.ListArray.from_arrays(ends, values)}
 
-    texts = docs.select(F.col(doc_id).alias("rep"), F.col(text).alias("text"))
-    texts = texts.join(wanted.select("rep").distinct(), "rep", "left_semi")
+    texts = docs.select(F.col(doc_id).alias("rep"), F.col(text).alias("text")).join(wanted, "rep", "left_semi")
     outputs = {"rep": type_of(texts, "rep"), "set_key": "binary", "shingles": "array<bigint>"}
-    found = map_batches(texts, {"rep": "rep", "text": "text"}, read, outputs)
-    return found.join(wanted, ["rep", "set_key"], "left_semi").dropDuplicates(["rep", "set_key"])
+    return map_batches(texts.dropDuplicates(["rep", "text"]), {"rep": "rep", "text": "text"}, read, outputs)
 
 
 def first_of_each_group(docs: DataFrame, **options: object) -> DataFrame:
