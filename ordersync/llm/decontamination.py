@@ -291,7 +291,8 @@ def cut_passages(
     most_coverage: float,
 ) -> DataFrame:
     """The columns of ``docs`` in ``rows``, without the word ranges that ``found`` gives for each row of a batch."""
-    at, width = docs.columns.index(text), len(docs.columns)
+    names = docs.columns
+    at, width = names.index(text), len(names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,10 +303,10 @@ def cut_passages(
                 if sum(b - a for a, b in ranges) <= most_coverage * n_words:
                     kept.append(row)
             columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:width])]
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns).take(pa.array(kept, pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, names=names).take(pa.array(kept, pa.int64()))
 
     cut = rows.mapInArrow(run, docs.schema)
-    return cut.withColumn("n_chars", F.length(text).cast(type_of(docs, "n_chars"))) if "n_chars" in docs.columns else cut
+    return cut.withColumn("n_chars", F.length(text).cast(type_of(docs, "n_chars"))) if "n_chars" in names else cut
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

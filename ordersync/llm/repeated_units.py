@@ -80,7 +80,8 @@ def without_repeated_units(docs: DataFrame, *, separator: str = "\n", fewest_wor
     found = repeated_units(docs, separator=separator, fewest_words=fewest_words, text=text)
     spans = found.groupBy("doc_id").agg(F.collect_set("start").alias("cut_starts"))
     rows = docs.join(spans.withColumnRenamed("doc_id", "cut_doc_id"), F.col("doc_id").eqNullSafe(F.col("cut_doc_id")), "left")
-    at, width = docs.columns.index(text), len(docs.columns)
+    names = docs.columns
+    at, width = names.index(text), len(names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +96,7 @@ def without_repeated_units(docs: DataFrame, *, separator: str = "\n", fewest_wor
                 kept.append([{"start": a, "end": b} for a, b in units])
             columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(batch.columns[:width])]
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, span)], names=[*docs.columns, "kept_spans"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, span)], names=[*names, "kept_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return rows.mapInArrow(cut, f"{schema}, kept_spans array<struct<start: bigint, end: bigint>>")
