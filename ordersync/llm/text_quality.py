@@ -28,6 +28,7 @@ CHARACTER_CLASSES = {
     "stop": "[.,;:!?'\"()-]+",
     "symbol": "[#*$%&|<>=+/\\\\@^_~{}\\[\\]`]+",
 }
+SYMBOLS = "#*$%&|<>"
 #: Frequent words of English, German, French and Spanish. Words of all four are counted in every text.
 COMMON_WORDS = (
     *("the", "of", "and", "to", "in", "is", "that"),
@@ -42,79 +43,92 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def words_of(text: Column) -> Column:
+    """The parts between ASCII white space."""
+    return F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
+
+
 def repeated_window_words(words: Column, window: int) -> Column:
     """How many words lie in windows of ``window`` words that occur twice or more, all occurrences counted.
 
     Windows are sorted with their places, so equal ones become neighbours.
     """
-    places = F.sequence(F.lit(0), F.size(words) - window)
-    hashed = F.transform(places, lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(window))).alias("h"), i.alias("i")))
-
-    def repeats(ordered: Column) -> Column:
-        def equal(x: Column, k: Column) -> Column:
-            near = (F.get(ordered, k + d)["h"] == x["h"] for d in (-1, 1))
-            return F.coalesce(next(near), F.lit(False)) | F.coalesce(next(near), F.lit(False))
 
-        return F.array_sort(F.transform(F.filter(ordered, equal), lambda x: x["i"]))
+    def equal_neighbour(ordered: Column) -> Callable[[Column, Column], Column]:
+        near = lambda x, k: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
+        return lambda x, k: near(x, k - 1) | near(x, k + 1)
 
     def covered(starts: Column) -> Column:
         # Each start covers ``window`` words, less those that the next start covers.
         steps = F.transform(starts, lambda i, k: F.least(F.coalesce(F.get(starts, k + 1) - i, F.lit(window)), F.lit(window)))
         return F.aggregate(steps, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
-    found = once(once(F.sort_array(hashed), repeats), covered)
-    return F.when(F.size(words) >= window, found).otherwise(F.lit(0).cast("bigint"))
+    def count(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        starts = once(ordered, lambda o: F.sort_array(F.transform(F.filter(o, equal_neighbour(o)), lambda x: x["i"])))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), once(starts, covered)).otherwise(0)
 
-
-def words_of(text: Column) -> Column:
-    """The parts between ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
-
-
-def base_counts(text: Column) -> dict[str, Column]:
-    """Counts of a non-null text: words, their characters, symbols, repeated lines, and words in repeated windows."""
-    words = words_of(text)
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
-    return {
-        "n_words": F.size(words).cast("bigint"),
-        "word_chars": F.length(F.translate(text, SPACE, "")).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("bigint"),
-        "n_dup_lines": once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
-        "n_repeat_words": once(words, lambda w: repeated_window_words(w, 3)),
-    }
+    places = F.sequence(F.lit(0), F.size(words) - window)
+    hashes = F.transform(places, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(window))))
+    return F.when(F.size(words) >= window, once(hashes, count)).otherwise(0)
 
 
 def shares(counts: Column) -> Column:
     """An array of counts as shares of their sum; all zero without any."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
-    return once(total, lambda t: F.transform(counts, lambda x: F.when(t > 0, x / t).otherwise(0.0)))
 
+    def of_total(c: Column) -> Column:
+        total = F.aggregate(c, F.lit(0.0), lambda a, b: a + b)
+        return once(total, lambda t: F.transform(c, lambda x: F.when(t > 0, x / t).otherwise(0.0)))
 
-def character_shares(text: Column) -> Column:
-    """The share of each character class among the characters that aren't white space."""
-    def count(rest: Column, patterns: list[str], sizes: list[Column]) -> Column:
-        # Each class is taken out of what the classes before it left, which soon is little.
-        sizes = [*sizes, F.length(rest).cast("double")]
-        if not patterns:
-            return F.array(*(a - b for a, b in pairwise(sizes)), sizes[-1])
-        return once(F.regexp_replace(rest, patterns[0], ""), lambda t: count(t, patterns[1:], sizes))
+    return once(counts, of_total)
 
-    return shares(once(F.translate(text, SPACE, ""), lambda t: count(t, list(CHARACTER_CLASSES.values()), [])))
 
+def word_measures(text: Column) -> Column:
+    """n_words, n_repeat_words, and the shares of each common word and of the rest, as a struct."""
 
-def common_word_shares(text: Column) -> Column:
-    """The share of each common word among all words, and of the rest."""
-    def count(words: Column) -> Column:
-        found = F.filter(words, lambda w: w.isin(*COMMON_WORDS))
+    def common(words: Column) -> Column:
+        found = F.filter(words, lambda w: w.isin(*COMMON_WORDS, *(w.capitalize() for w in COMMON_WORDS)))
 
         def each(joined: Column) -> Column:
             size = F.octet_length(joined)
             sizes = [(size - F.octet_length(F.replace(joined, F.lit(f"|{w}|"), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS]
-            return F.array(*sizes, (F.size(words) - F.size(found)).cast("double"))
+            return F.array(*sizes, F.size(words).cast("double") - sum(sizes[1:], sizes[0]))
+
+        return once(F.lower(F.concat(F.lit("|"), F.array_join(found, "||"), F.lit("|"))), each)
+
+    def measure(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            repeated_window_words(words, 3).cast("bigint").alias("n_repeat_words"),
+            shares(common(words)).alias("common"),
+        )
+
+    return once(words_of(text), measure)
+
 
-        return once(F.concat(F.lit("|"), F.array_join(found, "||"), F.lit("|")), each)
+def character_measures(text: Column) -> Column:
+    """word_chars, n_symbols, and the share of each class among the characters that aren't white space, as a struct."""
 
-    return shares(once(words_of(F.lower(text)), count))
+    def measure(rest: Column, patterns: list[str], sizes: list[Column], symbols: Column | None) -> Column:
+        # Each class is taken out of what the classes before it left, which soon is little.
+        sizes = [*sizes, F.length(rest).cast("double")]
+        if len(patterns) == len(CHARACTER_CLASSES) - 2:  # letters are gone, symbols are still there
+            symbols = F.length(rest) - F.length(F.translate(rest, SYMBOLS, ""))
+        if patterns:
+            return once(F.regexp_replace(rest, patterns[0], ""), lambda t: measure(t, patterns[1:], sizes, symbols))
+        return F.struct(
+            sizes[0].cast("bigint").alias("word_chars"),
+            symbols.cast("bigint").alias("n_symbols"),
+            shares(F.array(*(a - b for a, b in pairwise(sizes)), sizes[-1])).alias("characters"),
+        )
+
+    return once(F.translate(text, SPACE, ""), lambda t: measure(t, list(CHARACTER_CLASSES.values()), [], None))
+
+
+def repeated_lines(text: Column) -> Column:
+    """How many lines with a word equal an earlier one."""
+    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACE, "")) > 0)
+    return once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint")
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -149,17 +163,21 @@ def judge_quality(
     document of it passes the base rules); and kept. A null language is a language of its own. Null texts count as
     empty and fail; repeated rows come back repeated.
     """
-    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")).alias("lang"), whole.alias("text"))
-    measured = rows.select(
+    rows = docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"),
+        F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("")).alias("lang"),
+        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
+    )
+    made = rows.select(
         "doc_id",
         "lang",
-        *(c.alias(n) for n, c in base_counts(F.col("text")).items()),
-        character_shares(F.col("text")).alias("characters"),
-        common_word_shares(F.col("text")).alias("common"),
+        word_measures(F.col("text")).alias("words"),
+        character_measures(F.col("text")).alias("chars"),
+        repeated_lines(F.col("text")).alias("n_dup_lines"),
     )
+    made = materialize(made, new_work_dir(docs.sparkSession, "quality")).select("doc_id", "lang", "words.*", "chars.*", "n_dup_lines")
     failed = (F.col("n_words") < fewest_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = materialize(measured.withColumn("base_failed", failed), new_work_dir(docs.sparkSession, "quality"))
+    measured = made.withColumn("base_failed", failed)
 
     references = measured.where("not base_failed").groupBy("lang").agg(
         typical_shares("characters", len(CHARACTER_CLASSES) + 1).alias("usual_characters"),
@@ -174,7 +192,7 @@ def judge_quality(
     near = (F.col("character_distance") <= most_character_distance) & (F.col("word_distance") <= most_word_distance)
     return compared.select(
         "doc_id",
-        *base_counts(F.lit("")),
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "base_failed",
         (~F.col("base_failed") & near).alias("kept"),
         "character_distance",
