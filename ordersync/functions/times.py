@@ -114,12 +114,30 @@ def date_from_timestamp(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one NTZ time to another, whatever the session time zone.
+
+    Subtracting NTZ times keeps their wall clocks; ``timestamp_diff`` would read
+    them in the session's zone and lose or gain an hour around a clock change.
+    """
+    between = _col(end) - _col(start)
+    days, clock = F.extract(F.lit("DAY"), between), F.extract(F.lit("SECOND"), between)
+    hours, minutes = F.extract(F.lit("HOUR"), between), F.extract(F.lit("MINUTE"), between)
+    whole = ((days * 24 + hours) * 60 + minutes).cast("bigint") * F.lit(60_000_000)
+    return whole + (clock * 1_000_000).cast("bigint")
+
+
 def epoch_seconds_of(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to an NTZ time read as UTC, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
+    micros = micros_between(_epoch_ntz(), ts)
     return (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)
 
 
+def hour_start(ts: Column | str) -> Column:
+    """An NTZ time truncated to the hour, still NTZ."""
+    return F.make_timestamp_ntz(F.year(_col(ts)), F.month(_col(ts)), F.dayofmonth(_col(ts)), F.hour(_col(ts)), F.lit(0), F.lit(0))
+
+
 def wall_clock_epoch_ms(ts: Column | str) -> Column:
     """Epoch milliseconds of a wall clock read as if it were UTC, whole seconds.
 

@@ -62,7 +62,7 @@ def dt_local_date_mismatch(latest: DataFrame, preset: SyncPreset) -> DataFrame:
 def update_lag_quantiles(source: DataFrame, preset: SyncPreset, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per order status: versions and approximate 50th, 90th and 99th percentile of update lag (seconds)."""
     created, updated = F.col(preset.created_col), F.col(preset.updated_col)
-    lag = (F.timestamp_diff("MICROSECOND", created, updated) / F.lit(1_000_000.0)).alias("lag")
+    lag = (times.micros_between(created, updated) / F.lit(1_000_000.0)).alias("lag")
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
     return (
         source.where(created.isNotNull() & updated.isNotNull())
@@ -208,7 +208,7 @@ def customer_cross_vertical(food: DataFrame, grocery: DataFrame) -> DataFrame:
     a huge number of orders is spread over many tasks.
     """
     def orders_per_customer(df: DataFrame, name: str) -> DataFrame:
-        return df.where(F.col("id").isNotNull()).groupBy("customer_id").agg(F.count_distinct("id").alias(name))
+        return df.groupBy("customer_id").agg(F.count_distinct("id").alias(name))
 
     return orders_per_customer(food, "food_orders").join(
         orders_per_customer(grocery, "grocery_orders"), "customer_id", "inner"
@@ -242,7 +242,7 @@ def target_distinct_ids_approx(
     are held exactly by the sketch's sparse mode.
     """
     parts = [
-        df.where(F.col(date_col).isNotNull() & F.col(key).isNotNull()).select(
+        df.where(F.col(date_col).isNotNull()).select(
             F.lit(label).alias("target"), F.col(date_col).alias("dt"), F.col(key).alias("k")
         )
         for label, df in targets
@@ -251,7 +251,7 @@ def target_distinct_ids_approx(
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows.groupBy("target", "dt").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_config_k)).alias("approx_orders")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("k", lg_config_k)), F.lit(0)).alias("approx_orders")
     )
 
 

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,14 +70,11 @@ class MergeLayout:
             schema=out,
         )
 
-    def aligned_source(self, source: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-        """Source columns cast to the output types; columns the output drops are left out.
-
-        ``extra`` columns are carried along unchanged after them.
-        """
+    def aligned_source(self, source: DataFrame) -> DataFrame:
+        """Source columns cast to the output types; columns the output drops are left out."""
         types = {f.name: f.dataType for f in self.schema.fields}
-        keep = [n for n in source.columns if (n in self.shared or n in self.source_only) and n not in extra]
-        return source.select([F.col(n).cast(types[n]).alias(n) for n in keep] + [F.col(n) for n in extra])
+        keep = [n for n in source.columns if n in self.shared or n in self.source_only]
+        return source.select([F.col(n).cast(types[n]).alias(n) for n in keep])
 
     def target_as_output(self, target: DataFrame) -> DataFrame:
         types = {f.name: f.dataType for f in self.schema.fields}
@@ -99,11 +96,6 @@ def in_horizon(date_col: str, cutoff: date | None) -> Column:
     return F.coalesce(F.col(date_col) >= F.lit(cutoff), F.lit(False))
 
 
-def in_row_horizon(dt: Column, cutoff: Column) -> Column:
-    """``in_horizon`` against a cutoff column: a NULL cutoff lets every row match."""
-    return cutoff.isNull() | F.coalesce(dt >= cutoff, F.lit(False))
-
-
 def keys_present(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -111,6 +103,15 @@ def keys_present(keys: Sequence[str]) -> Column:
     return cond
 
 
+def same_keys(keys: Sequence[str], prefix: str, nulls_match: bool) -> Column:
+    """The join condition that ``keys`` equal the columns named with ``prefix`` before them."""
+    cond = F.lit(True)
+    for k in keys:
+        other = F.col(prefix + k)
+        cond = cond & (F.col(k).eqNullSafe(other) if nulls_match else F.col(k) == other)
+    return cond
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -120,7 +121,7 @@ def merge_upsert(
     cutoff: date | None = None,
     evolve_schema: bool = True,
     broadcast_source: bool = False,
-    row_cutoff: str | None = None,
+    null_keys_match: bool = False,
 ) -> DataFrame:
     """The target after upserting ``source`` (see the module docstring).
 
@@ -128,9 +129,8 @@ def merge_upsert(
     source-only columns are appended to the target's columns (NULL on target
     rows); without it they are dropped.
 
-    ``row_cutoff`` names a source column holding a cutoff per source row
-    (NULL: no horizon); a target row then also needs ``date_col`` at or after
-    the cutoff of its key's source row.  The column is not written.
+    NULL keys match nothing, so such source rows are always inserted. With
+    ``null_keys_match`` they match each other like any other key.
 
     ``broadcast_source`` picks the plan for a source known to be small: the
     matchable target is streamed against the broadcast source and is never
@@ -139,23 +139,18 @@ def merge_upsert(
     partition.  Callers decide from a measured size.
     """
     keys = tuple(keys)
-    helpers = (row_cutoff,) if row_cutoff else ()
-    layout = MergeLayout.of(target, source.drop(*helpers), keys, evolve_schema)
-    src = layout.aligned_source(source, helpers)
-    matchable = in_horizon(date_col, cutoff) & keys_present(keys)
+    layout = MergeLayout.of(target, source, keys, evolve_schema)
+    src = layout.aligned_source(source)
+    can_match = F.lit(True) if null_keys_match else keys_present(keys)
+    matchable = in_horizon(date_col, cutoff) & can_match
 
     untouched = layout.target_as_output(target.where(~matchable))
-    inserted_null_keys = layout.source_as_output(src.where(~keys_present(keys)))
+    inserted_null_keys = layout.source_as_output(src.where(~can_match))
     t_live = target.where(matchable)
-    s_live = src.where(keys_present(keys))
+    s_live = src.where(can_match)
 
     s_renamed = s_live.select([F.col(n).alias(_S + n) for n in s_live.columns] + [F.lit(True).alias(_HIT)])
-    on = None
-    for k in keys:
-        cond = F.col(k) == F.col(_S + k)
-        on = cond if on is None else on & cond
-    if row_cutoff:
-        on = on & in_row_horizon(F.col(date_col), F.col(_S + row_cutoff))
+    on = same_keys(keys, _S, null_keys_match)
 
     def project(joined: DataFrame) -> DataFrame:
         hit = F.col(_HIT).isNotNull()
@@ -181,12 +176,12 @@ def merge_upsert(
 
     updated_or_kept = project(t_live.join(maybe_broadcast(s_renamed), on, "left"))
     matched_keys = (
-        t_live.select(*keys, *([date_col] if row_cutoff else []))
-        .join(maybe_broadcast(s_renamed.select([_S + k for k in keys] + [_S + h for h in helpers])), on, "left_semi")
-        .select(*keys)
+        t_live.select(*keys)
+        .join(maybe_broadcast(s_renamed.select([_S + k for k in keys])), on, "left_semi")
+        .select([F.col(k).alias(_S + k) for k in keys])
         .distinct()
     )
-    inserted = s_live.join(matched_keys, list(keys), "left_anti")
+    inserted = s_live.join(matched_keys, on, "left_anti")
     parts = [untouched, updated_or_kept, layout.source_as_output(inserted), inserted_null_keys]
 
     out = parts[0]
@@ -195,71 +190,6 @@ def merge_upsert(
     return out
 
 
-def merge_run_sequence(
-    target: DataFrame,
-    runs: DataFrame,
-    keys: Sequence[str] = ("id",),
-    *,
-    run_col: str,
-    cutoff_col: str,
-    lowest_cutoff: date | None,
-    date_col: str = "dt",
-    evolve_schema: bool = True,
-    broadcast_source: bool = False,
-) -> DataFrame:
-    """The target after upserting the source rows of several runs, one run after the other.
-
-    ``runs`` holds the source rows of every run, at most one per run and
-    non-NULL key, tagged with the run's position ``run_col`` and its cutoff
-    ``cutoff_col`` (NULL: no horizon).  The result equals ``merge_upsert``
-    applied run by run in ``run_col`` order, each on the previous result, as
-    long as the cutoffs never decrease along that order; the caller checks
-    that and passes the first cutoff as ``lowest_cutoff`` (None when a run
-    has no horizon).
-
-    Why one merge suffices: a row that misses one run's horizon misses every
-    later one, and all rows a run replaces take that run's date.  So per key
-    the runs that carry it form segments; a new segment starts where the
-    previous run's row lies before this run's cutoff.  Each segment leaves
-    the row of its last run.  The first segment replaces the target rows
-    inside the horizon of the key's first run, or is inserted when there are
-    none; every later segment is inserted beside the rows left before it.
-
-    The per-key window holds at most one row per run, so no key can grow a
-    large window partition, and the target is joined once.
-    """
-    keys = tuple(keys)
-    helpers = (run_col, cutoff_col)
-    first_cut, seg, starts = "__first_cutoff", "__segment", "__segment_starts"
-    w = Window.partitionBy(*keys).orderBy(run_col)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    breaks = ~in_row_horizon(F.lag(date_col).over(w), F.col(cutoff_col))
-    tagged = (
-        runs.where(keys_present(keys))
-        .withColumn(starts, F.when((F.row_number().over(w) > 1) & breaks, F.lit(1)).otherwise(F.lit(0)))
-        .withColumns({seg: F.sum(starts).over(upto), first_cut: F.first(cutoff_col).over(upto)})
-    )
-    last = "__last_of_segment"
-    finals = (
-        tagged.withColumn(last, F.coalesce(F.lead(seg).over(w) != F.col(seg), F.lit(True)))
-        .where(F.col(last))
-        .drop(starts, last, *helpers)
-    )
-
-    null_keys = runs.where(~keys_present(keys)).drop(*helpers).withColumn(first_cut, F.lit(None).cast("date"))
-    merged = merge_upsert(
-        target,
-        finals.where(F.col(seg) == 0).drop(seg).unionByName(null_keys),
-        keys,
-        date_col=date_col,
-        cutoff=lowest_cutoff,
-        evolve_schema=evolve_schema,
-        broadcast_source=broadcast_source,
-        row_cutoff=first_cut,
-    )
-    return merged.unionByName(inserted_as(merged, finals.where(F.col(seg) > 0).drop(seg, first_cut)))
-
-
 def inserted_as(merged: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` shaped as inserts into ``merged``: its columns and types, missing ones NULL."""
     return rows.select(

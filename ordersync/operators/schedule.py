@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ordersync.functions import times
 from ordersync.plans.presets import FOOD, GROCERY, SyncPreset
 
-_HOUR_MICROS = 3_600_000_000
 BROADCAST_MAX_BUCKETS = 1_000_000
 """Largest run-hour table broadcast to the coverage join; beyond it both sides are shuffled."""
 
@@ -54,7 +53,7 @@ def sync_run_gaps(runs: DataFrame, food_table: str = FOOD.source_table) -> DataF
 
 
 def _hour_bucket(ts: Column) -> Column:
-    return F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts) / F.lit(_HOUR_MICROS))
+    return F.floor(times.epoch_seconds_of(ts) / F.lit(3600)).cast("bigint")
 
 
 def rows_missed_between_runs(

@@ -56,22 +56,6 @@ class SyncPreset:
         """Source rows as they are upserted: one latest row per key, enriched."""
         return self.enrich(self.latest(df), as_of)
 
-    def prepare_runs(self, df: DataFrame, run_col: str, processing_col: str, carry: Sequence[str] = ()) -> DataFrame:
-        """``prepare`` for the rows of several runs at once.
-
-        ``df`` is source rows tagged with their run ``run_col``, the run's
-        processing time ``processing_col`` and further ``carry`` columns.
-        One latest row per run and key is kept (ties broken as in ``latest``),
-        ``processing_time`` comes from ``processing_col``, and ``run_col`` and
-        ``carry`` follow the prepared columns.
-        """
-        helpers = (run_col, processing_col, *carry)
-        tiebreak = full_row_tiebreak(df.drop(*helpers), self.key, self.updated_col)
-        latest = latest_per_key(df, (run_col, *self.key), self.updated_col, tiebreak)
-        out = self.derived(latest).withColumn("processing_time", F.col(processing_col).cast("bigint"))
-        out = payload_null_out(out, self.payload_col)
-        return out.select(*[c for c in out.columns if c not in helpers], run_col, *carry)
-
 
 def food_time_columns(df: DataFrame, zone: str = times.LOCAL_ZONE) -> DataFrame:
     """``dt``, ``*_ist`` copies, the wall-clock epoch and the daypart of food rows.

@@ -3,21 +3,21 @@
 ``sync_batch`` is the per-batch step (it also serves as a ``foreachBatch``
 callback); ``run_sync`` adds the creation-time window; ``incremental_table_sync``
 routes a source table name to its preset and reads the window through a
-reader (JDBC or Parquet).  Schedules and catch-ups give the table every run
-leaves in turn, each on the previous one; when the runs' horizons never move
-back, all runs are merged in one pass with that same result.
+reader (JDBC or Parquet).  Schedules and catch-ups apply their runs one after
+the other, each on the table the previous one persisted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersync.functions.times import as_utc, processing_time_value, window_bounds
+from ordersync.functions.times import as_utc, window_bounds
 from ordersync.operators.merge import horizon_cutoff
 from ordersync.operators.rows import lookback_window_filter, time_window_filter
 from ordersync.plans.presets import FOOD, SyncPreset, preset_for_table
@@ -120,7 +120,7 @@ def incremental_table_sync(
 def scheduled_runs(runs: DataFrame, preset: SyncPreset, food_table: str = FOOD.source_table) -> DataFrame:
     """The schedule rows routed to ``preset``, in ``run_id`` order."""
     is_food = F.lower(F.col("source_table")) == F.lit(food_table.lower())
-    mine = is_food if preset.source_table == food_table else ~is_food
+    mine = is_food if preset.name == FOOD.name else ~is_food
     return runs.where(mine).orderBy("run_id")
 
 
@@ -146,59 +146,21 @@ def run_schedule(
 def prefetch_windows(
     spark: SparkSession, source: DataFrame, preset: SyncPreset, plan: Sequence[tuple[datetime, int]], work_dir: str
 ) -> DataFrame:
-    """Read the span covering every run's window once and materialise it.
+    """Read the rows of every run's window once and materialise them.
 
     Later runs filter this slice instead of scanning the whole source again,
     so a catch-up of many runs costs one pass over the source.
     """
     bounds = [window_bounds(as_of, minutes, preset.zone) for as_of, minutes in plan]
-    lo, hi = min(b[0] for b in bounds), max(b[1] for b in bounds)
-    return materialize(time_window_filter(source, preset.created_col, lo, hi), f"{work_dir}/prefetched")
-
-
-def foldable(cutoffs: Sequence[date | None]) -> bool:
-    """Whether runs with these cutoffs, in this order, can be applied as one merge.
-
-    They can when no run has a horizon, or every run has one and the cutoffs
-    never decrease (see ``merge_run_sequence``).
-    """
-    if all(c is None for c in cutoffs):
-        return True
-    if any(c is None for c in cutoffs):
-        return False
-    return all(a <= b for a, b in zip(cutoffs, cutoffs[1:]))
-
-
-_RUN, _CUTOFF, _PROCESSING, _LO, _HI = "__run", "__run_cutoff", "__run_processing", "__run_lo", "__run_hi"
-
-
-def tag_runs(
-    spark: SparkSession,
-    source: DataFrame,
-    preset: SyncPreset,
-    plan: Sequence[tuple[datetime, int]],
-    horizon_days: int | None,
-) -> DataFrame:
-    """Source rows paired with every run whose window holds them: run position, cutoff and run time.
-
-    The plan is a small control list (one row per run, already on the
-    driver), so it is broadcast and each row is compared with every window;
-    a row inside overlapping windows appears once per run.
-    """
-    rows = []
-    for i, (as_of, minutes) in enumerate(plan):
-        lo, hi = window_bounds(as_of, minutes, preset.zone)
-        rows.append((i, lo, hi, horizon_cutoff(as_of, horizon_days),
-                     processing_time_value(as_of, preset.processing_unit)))
-    schedule = spark.createDataFrame(
-        rows, f"{_RUN} int, {_LO} timestamp_ntz, {_HI} timestamp_ntz, {_CUTOFF} date, {_PROCESSING} bigint"
-    )
-    # The span of all windows goes to the scan as pushed filters; the join then
-    # sorts the rows of that span into their runs.
-    span = time_window_filter(source, preset.created_col, min(r[1] for r in rows), max(r[2] for r in rows))
-    created = F.col(preset.created_col)
-    inside = (created >= F.col(_LO)) & (created < F.col(_HI))
-    return span.join(F.broadcast(schedule), inside, "inner").drop(_LO, _HI)
+    spans: list[tuple[datetime, datetime]] = []
+    for lo, hi in sorted(bounds):
+        if spans and lo <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(hi, spans[-1][1]))
+        else:
+            spans.append((lo, hi))
+    # Disjoint spans, so a gap between distant windows is not read.
+    windows = [time_window_filter(source, preset.created_col, lo, hi) for lo, hi in spans]
+    return materialize(reduce(DataFrame.unionByName, windows), f"{work_dir}/prefetched")
 
 
 def run_in_order(
@@ -207,40 +169,17 @@ def run_in_order(
     target_path: str,
     preset: SyncPreset,
     plan: Sequence[tuple[datetime, int]],
-    prefetch: bool = True,
-    fold: bool = True,
-    *,
-    horizon_days: int | None = DEFAULT_HORIZON_DAYS,
-    evolve_schema: bool = True,
-    broadcast_max_rows: int = 200_000,
+    **kwargs,
 ) -> list[UpsertResult]:
     """Apply runs ``(as_of, minutes)`` in the given order, each on the table the previous one left.
 
-    With ``fold`` and cutoffs that never decrease along the plan (always so
-    for runs in time order), every run's rows are prepared in one pass and
-    merged at once, so the touched partitions are rewritten a single time
-    and one result is returned.  Otherwise each run is its own sync, and with
-    ``prefetch`` the source is read once for all of them (see ``prefetch_windows``).
+    The target is persisted after every run, so a stopped schedule resumes with
+    the next run. The source is read once for all of them (see ``prefetch_windows``).
     """
     if not plan:
         return []
-    options = dict(horizon_days=horizon_days, evolve_schema=evolve_schema, broadcast_max_rows=broadcast_max_rows)
-    cutoffs = [horizon_cutoff(as_of, horizon_days) for as_of, _ in plan]
-    if fold and foldable(cutoffs):
-        work = new_work_dir(spark, f"{preset.name}-runs")
-        target = read_partitioned_table(spark, target_path)
-        tagged = tag_runs(spark, source, preset, plan, horizon_days)
-        batch = materialize(preset.prepare_runs(tagged, _RUN, _PROCESSING, carry=(_CUTOFF,)), f"{work}/source")
-        return [
-            upsert_into_table(
-                spark, batch, target_path, work, preset.key, date_col=preset.date_col, cutoff=cutoffs[0],
-                evolve_schema=evolve_schema, broadcast_max_rows=broadcast_max_rows, target=target,
-                runs=(_RUN, _CUTOFF),
-            )
-        ]
-    if prefetch:
-        source = prefetch_windows(spark, source, preset, plan, new_work_dir(spark, f"{preset.name}-runs"))
-    return [run_sync(spark, source, target_path, preset, as_of, minutes, **options) for as_of, minutes in plan]
+    source = prefetch_windows(spark, source, preset, plan, new_work_dir(spark, f"{preset.name}-runs"))
+    return [run_sync(spark, source, target_path, preset, as_of, minutes, **kwargs) for as_of, minutes in plan]
 
 
 def hourly_run_times(first: datetime | str, last: datetime | str) -> list[datetime]:

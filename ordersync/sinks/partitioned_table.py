@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersync.operators.merge import in_horizon, keys_present, merge_run_sequence, merge_upsert
+from ordersync.operators.merge import in_horizon, keys_present, merge_upsert, same_keys
 
 SCHEMA_FOLDER = "_table_schema"
 
@@ -156,7 +156,7 @@ def upsert_into_table(
     evolve_schema: bool = True,
     broadcast_max_rows: int = 200_000,
     target: DataFrame | None = None,
-    runs: tuple[str, str] | None = None,
+    null_keys_match: bool = False,
 ) -> UpsertResult:
     """Upsert ``source`` into the table at ``path`` in place (see ``merge_upsert``).
 
@@ -165,11 +165,6 @@ def upsert_into_table(
     target is never shuffled; larger ones use shuffled joins.
     ``work_dir`` must be a fresh folder on storage every executor can reach.
     ``target`` may pass the table as already opened with ``read_partitioned_table``.
-
-    With ``runs=(run_col, cutoff_col)`` the source holds the rows of several
-    runs and the table ends as if they were upserted one run after the other
-    (see ``merge_run_sequence``); ``cutoff`` is then the first run's cutoff.
-    The touched partitions are rewritten once.
     """
     stored = read_table_schema(spark, path)
     if target is None:
@@ -180,22 +175,17 @@ def upsert_into_table(
         return UpsertResult((), (), 0)
 
     broadcast_source = source_rows <= broadcast_max_rows
-    if runs is None:
-        merged = merge_upsert(
-            target, source, keys, date_col=date_col, cutoff=cutoff,
-            evolve_schema=evolve_schema, broadcast_source=broadcast_source,
-        )
-    else:
-        merged = merge_run_sequence(
-            target, source, keys, run_col=runs[0], cutoff_col=runs[1], lowest_cutoff=cutoff,
-            date_col=date_col, evolve_schema=evolve_schema, broadcast_source=broadcast_source,
-        )
+    merged = merge_upsert(
+        target, source, keys, date_col=date_col, cutoff=cutoff, evolve_schema=evolve_schema,
+        broadcast_source=broadcast_source, null_keys_match=null_keys_match,
+    )
 
     # Partitions that change: where source rows land and where replaced rows lived.
-    src_keys = source.where(keys_present(keys)).select(*keys)
+    src_keys = source.select([F.col(k).alias(f"__source_{k}") for k in keys])
+    can_match = F.lit(True) if null_keys_match else keys_present(keys)
     replaced_from = (
-        target.where(in_horizon(date_col, cutoff) & keys_present(keys))
-        .join(src_keys, list(keys), "left_semi")
+        target.where(in_horizon(date_col, cutoff) & can_match)
+        .join(src_keys, same_keys(keys, "__source_", null_keys_match), "left_semi")
         .select(date_col)
     )
     touched = [r[0] for r in source.select(date_col).union(replaced_from).distinct().collect()]

@@ -250,8 +250,8 @@ SELECT 'grocery_orders', count(*), count(*) FILTER (WHERE id IS NULL), count(*)
 FROM grocery_orders"""
 
 CUSTOMER_CROSS_VERTICAL = """SELECT f.customer_id, f.n AS food_orders, g.n AS grocery_orders
-FROM (SELECT customer_id, count(DISTINCT id) AS n FROM food_orders WHERE id IS NOT NULL GROUP BY 1) f
-JOIN (SELECT customer_id, count(DISTINCT id) AS n FROM grocery_orders WHERE id IS NOT NULL GROUP BY 1) g
+FROM (SELECT customer_id, count(DISTINCT id) AS n FROM food_orders GROUP BY 1) f
+JOIN (SELECT customer_id, count(DISTINCT id) AS n FROM grocery_orders GROUP BY 1) g
   USING (customer_id)"""
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersync.functions.times import hour_start
 from ordersync.plans.presets import SyncPreset
 from ordersync.streaming.current_state import read_table_stream
 from ordersync.workspace import new_work_dir
@@ -26,7 +27,7 @@ def hourly_partials(batch: DataFrame, preset: SyncPreset) -> DataFrame:
     created = F.col(preset.created_col)
     return (
         batch.where(created.isNotNull())
-        .groupBy(F.date_trunc("hour", created).alias("hour_start"), F.col(preset.key[0]).alias("id"))
+        .groupBy(hour_start(created).alias("hour_start"), F.col(preset.key[0]).alias("id"))
         .agg(F.count(F.lit(1)).alias("versions"))
     )
 

@@ -7,7 +7,7 @@ import bisect
 from pyspark.sql import functions as F
 
 from ordersync import queries
-from ordersync.operators.audits import target_distinct_ids_approx
+from ordersync.operators.audits import customer_cross_vertical, target_distinct_ids_approx
 from support import data_dir
 
 
@@ -16,7 +16,7 @@ def test_distinct_ids_within_five_percent_and_exact_when_small(spark):
     exact = {}
     for label, table in (("food", "food_sync_target"), ("grocery", "grocery_sync_target")):
         df = spark.read.parquet(f"{data_dir('odd')}/{table}.parquet")
-        for r in df.where("dt IS NOT NULL AND id IS NOT NULL").groupBy("dt").agg(F.count_distinct("id")).collect():
+        for r in df.where("dt IS NOT NULL").groupBy("dt").agg(F.count_distinct("id")).collect():
             exact[(label, r[0])] = r[1]
     assert got.keys() == exact.keys()
     for k, n in exact.items():
@@ -29,6 +29,18 @@ def test_distinct_ids_large_partition(spark):
     assert abs(est - 20_000) <= 0.05 * 20_000
 
 
+def test_partition_with_only_null_ids_counts_zero(spark):
+    df = spark.createDataFrame([(None, "2025-03-01"), (5, "2025-03-02")], "id bigint, d string").selectExpr("id", "to_date(d) dt")
+    assert sorted(r.approx_orders for r in target_distinct_ids_approx([("t", df)]).collect()) == [0, 1]
+
+
+def test_customers_with_only_null_ids_count_zero_orders(spark):
+    food = spark.createDataFrame([(1, 7), (None, 8)], "id bigint, customer_id bigint")
+    grocery = spark.createDataFrame([(None, 7), (2, 8), (3, 9)], "id bigint, customer_id bigint")
+    rows = customer_cross_vertical(food, grocery).select("customer_id", "food_orders", "grocery_orders").collect()
+    assert sorted(map(tuple, rows)) == [(7, 1, 0), (8, 0, 1)]
+
+
 def _rank_ok(values, value, q, tolerance):
     values = sorted(values)
     n = len(values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -129,26 +130,21 @@ def _random_runs(rng, runs, keys, no_horizon):
 
 
 @pytest.mark.parametrize("seed,no_horizon,broadcast_source", [(1, False, False), (2, False, True), (3, True, False)])
-def test_run_sequence_equals_merging_run_by_run(spark, seed, no_horizon, broadcast_source):
-    import random
-
-    from ordersync.operators.merge import merge_run_sequence
-
-    rng = random.Random(seed)
-    target, cutoffs, sources = _random_runs(rng, runs=6, keys=40, no_horizon=no_horizon)
-    expected = [row[:4] for row in target]
-    expected = [(i, dt, v, legacy, None) for i, dt, v, legacy in expected]
+def test_several_runs_equal_the_model(spark, seed, no_horizon, broadcast_source):
+    target, cutoffs, sources = _random_runs(random.Random(seed), runs=4, keys=40, no_horizon=no_horizon)
+    expected = [(i, dt, v, legacy, None) for i, dt, v, legacy, *_ in target]
+    merged = spark.createDataFrame([row[:4] for row in target], "id bigint, dt date, v string, legacy string")
     for cutoff, rows in zip(cutoffs, sources):
         expected = _merge_model(expected, rows, cutoff)
-
-    t = spark.createDataFrame([row[:4] for row in target], "id bigint, dt date, v string, legacy string")
-    runs = spark.createDataFrame(
-        [(i, dt, v, extra, r, cutoffs[r]) for r, rows in enumerate(sources) for i, dt, v, _, extra in rows],
-        "id bigint, dt date, v string, extra string, run int, cut date",
-    )
-    out = merge_run_sequence(
-        t, runs, ["id"], run_col="run", cutoff_col="cut", lowest_cutoff=cutoffs[0],
-        broadcast_source=broadcast_source,
-    )
-    assert out.columns == ["id", "dt", "v", "legacy", "extra"]
-    assert sorted(map(tuple, out.collect()), key=str) == sorted(expected, key=str)
+        source = spark.createDataFrame([(i, dt, v, extra) for i, dt, v, _, extra in rows], "id bigint, dt date, v string, extra string")
+        merged = merge_upsert(merged, source, ["id"], cutoff=cutoff, broadcast_source=broadcast_source)
+        merged = spark.createDataFrame(merged.collect(), merged.schema)  # a short plan for the next run
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_null_keys_match_on_request(spark):
+    target = spark.createDataFrame([(None, "old"), (1, "one")], "id bigint, v string").selectExpr("id", "date'2025-03-01' dt", "v")
+    source = spark.createDataFrame([(None, "new")], "id bigint, v string").selectExpr("id", "date'2025-03-02' dt", "v")
+    rows = {flag: merge_upsert(target, source, ["id"], null_keys_match=flag).select("id", "v").collect() for flag in (False, True)}
+    assert sorted(map(tuple, rows[False]), key=str) == [(1, "one"), (None, "new"), (None, "old")]
+    assert sorted(map(tuple, rows[True]), key=str) == [(1, "one"), (None, "new")]

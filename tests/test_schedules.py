@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from ordersync import queries
 from ordersync.operators.merge import horizon_cutoff, merge_upsert
 from ordersync.operators.schedule import pipeline_of
@@ -44,32 +42,29 @@ def test_grocery_schedule_equals_folded_merges(spark):
     assert row_set_difference(got.collect(), expected.collect()) == []
 
 
-def _final_table(spark, scratch, preset, scale, plan, fold):
-    base = data_dir(scale)
-    path = f"{scratch}/{preset.name}-{'fold' if fold else 'sequential'}"
-    sync.seed_target(spark, spark.read.parquet(f"{base}/{preset.target_table}.parquet"), path)
-    source = spark.read.parquet(f"{base}/{preset.source_table}.parquet")
-    results = sync.run_in_order(spark, source, path, preset, plan, fold=fold)
-    return results, read_partitioned_table(spark, path)
-
-
-def test_folded_runs_equal_runs_one_by_one_on_odd_rows(spark, scratch):
-    """NULL keys and times, repeated rows and keys: one merge of all runs leaves the same table."""
-    schedule = spark.read.parquet(f"{data_dir('odd')}/sync_runs.parquet")
-    for preset in (FOOD, GROCERY):
-        runs = [(r.as_of, r.minutes) for r in sync.scheduled_runs(schedule, preset).select("as_of", "minutes").collect()]
-        # Every long window (they overlap the hourly ones) and every fourth hourly run, in time order.
-        hourly = sorted(run for run in runs if run[1] == 60)
-        plan = sorted([run for run in runs if run[1] != 60] + hourly[::4])
-        folded_results, folded = _final_table(spark, scratch, preset, "odd", plan, fold=True)
-        _, sequential = _final_table(spark, scratch, preset, "odd", plan, fold=False)
-        assert len(folded_results) == 1
-        assert folded.columns == sequential.columns
-        assert row_set_difference(folded.collect(), sequential.collect()) == []
-
-
-def test_cutoffs_that_move_back_are_not_folded():
-    assert sync.foldable([None, None])
-    assert sync.foldable([date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 3)])
-    assert not sync.foldable([date(2024, 1, 3), date(2024, 1, 1)])
-    assert not sync.foldable([None, date(2024, 1, 1)])
+def test_the_target_is_persisted_after_every_run(spark, scratch, monkeypatch):
+    base = data_dir(SCALE)
+    source = spark.read.parquet(f"{base}/food_orders.parquet")
+    path = f"{scratch}/food"
+    sync.seed_target(spark, spark.read.parquet(f"{base}/food_sync_target.parquet"), path)
+    runs = [(t, 60) for t in sync.hourly_run_times("2025-03-22 09:00:00", "2025-03-22 12:00:00")]
+    left = []
+    one_run = sync.run_sync
+
+    def watched(*args, **kwargs):
+        result = one_run(*args, **kwargs)
+        left.append(read_partitioned_table(spark, path).collect())
+        return result
+
+    monkeypatch.setattr(sync, "run_sync", watched)
+    results = sync.run_in_order(spark, source, path, FOOD, runs)
+    assert len(results) == len(left) == len(runs)
+    columns = read_partitioned_table(spark, path).columns
+    for n in (2, len(runs)):
+        assert row_set_difference(left[n - 1], fold_runs(spark, FOOD, runs[:n]).select(*columns).collect()) == []
+
+
+def test_runs_are_routed_by_the_given_food_table(spark):
+    runs = spark.createDataFrame([(1, "Orders_Food"), (2, "orders_grocery")], "run_id bigint, source_table string")
+    of = {p.name: [r.run_id for r in sync.scheduled_runs(runs, p, "orders_food").collect()] for p in (FOOD, GROCERY)}
+    assert of == {"food": [1], "grocery": [2]}

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from ordersync import queries
+
 from ordersync.plans.presets import FOOD, GROCERY
 from ordersync.sinks.partitioned_table import read_partitioned_table
 from ordersync.streaming import current_state, hourly_counts
@@ -96,3 +99,39 @@ def test_replayed_batch_leaves_the_same_table(spark, scratch):
     current_state.upsert_current_state(second, 1, table, work, FOOD, STANDARD_AS_OF)
     again = sorted(map(tuple, read_partitioned_table(spark, table).collect()), key=str)
     assert once == again
+
+
+def folder_layout(spark, scratch, preset):
+    """The preset's tables with the source as a folder of part files."""
+    base = f"{scratch}/tables"
+    for table, parts in ((preset.source_table, 3), (preset.target_table, 1)):
+        rows = spark.read.parquet(os.path.join(data_dir(SCALE), f"{table}.parquet"))
+        rows.repartition(parts).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+@pytest.mark.parametrize("preset,job", [(FOOD, queries.food_stream_sync), (GROCERY, queries.grocery_stream_sync)])
+def test_stream_sync_reads_either_layout(spark, scratch, preset, job):
+    single = job(spark, data_dir(SCALE))
+    folder = job(spark, folder_layout(spark, scratch, preset))
+    before = spark.read.parquet(os.path.join(data_dir(SCALE), f"{preset.target_table}.parquet")).count()
+    assert single.count() > before
+    assert folder.select(preset.key[0]).distinct().count() == single.select(preset.key[0]).distinct().count()
+
+
+def test_hourly_counts_read_a_folder(spark, scratch):
+    single = queries.food_stream_hourly_counts(spark, data_dir(SCALE))
+    folder = queries.food_stream_hourly_counts(spark, folder_layout(spark, scratch, FOOD))
+    assert row_set_difference(single.collect(), folder.collect()) == []
+
+
+@pytest.mark.parametrize("preset", [FOOD, GROCERY])
+def test_null_ids_keep_one_row_over_batches_and_replays(spark, scratch, preset):
+    src = spark.read.parquet(os.path.join(data_dir("odd"), f"{preset.source_table}.parquet"))
+    parts = [src.where(F.pmod(F.xxhash64(*src.columns), F.lit(2)) == k) for k in (0, 1)]
+    table, work = f"{scratch}/state", f"{scratch}/work"
+    first, both = preset.latest(parts[0]), preset.latest(src)
+    for n, batch in enumerate((first, both, both)):
+        current_state.upsert_current_state(batch, n, table, work, preset, STANDARD_AS_OF)
+    got = read_partitioned_table(spark, table)
+    assert row_set_difference(got.collect(), preset.prepare(src, STANDARD_AS_OF).select(*got.columns).collect()) == []

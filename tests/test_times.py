@@ -93,3 +93,21 @@ def test_window_bounds_follow_source_clock():
 
 def test_processing_time_units():
     assert times.epoch_seconds(datetime(2024, 1, 20, 12, 0)) == 1705752000
+
+
+def test_epochs_lags_and_hours_ignore_the_session_time_zone(spark):
+    rows = spark.createDataFrame([("2025-03-09 02:30:00",), ("1969-12-31 23:59:59.5",), ("2025-07-01 00:00:00",)], "t string")
+    rows = rows.select(F.col("t").cast("timestamp_ntz").alias("t"))
+    day = F.lit("2025-03-08 00:00:00").cast("timestamp_ntz")
+    made = rows.select(times.wall_clock_epoch_ms("t"), times.micros_between(day, "t"), times.hour_start("t").cast("string"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        found = []
+        for session in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            found.append([tuple(r) for r in made.collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1]
+    assert [r[0] for r in found[0]] == [1741487400000, -1000, 1751328000000]
+    assert found[0][0][1:] == (95_400_000_000, "2025-03-09 02:00:00")
