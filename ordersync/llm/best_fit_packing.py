@@ -28,7 +28,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 
 ID_BYTES = 4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 class WordEncoder:

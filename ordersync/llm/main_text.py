@@ -41,6 +41,7 @@ CLOSES_ITSELF = set("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 ARTICLE = {"article", "main"}
 #: Elements, and words in class, id and role, of what isn't main text.
 OTHER_ELEMENTS = set("head nav footer aside form button select dialog menu svg object video audio".split())
+UNCLOSED = {"head", "header", "nav"}
 OTHER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|cookies?|consent|notice|alert|menu|nav\w*|"
     r"breadcrumbs?|footer|masthead|comments?|disqus|replies|related|recommended|share|sharing|social|newsletter|"
@@ -111,9 +112,10 @@ def read_page(page: str) -> tuple[Counter, list[Piece]]:
                 if found["end"] or not ({"table", "ul", "ol", "dl", "article", "div"} & set(open_tags[depth:])):
                     del stack[depth:]
         if not found["end"]:
-            if tag in ARTICLE:  # an article is not part of a menu that was never closed
-                while stack[-1].other and stack[-1].tag in OTHER_ELEMENTS:
-                    stack.pop()
+            if tag in ARTICLE and stack[-1].other:  # no article stands in a menu: the menu was never closed
+                start = next(i for i, e in enumerate(stack) if e.other)
+                if stack[start].tag in UNCLOSED:
+                    del stack[start:]
             above = stack[-1]
             names = " ".join(n.strip("\"'") for n in NAMED.findall(found["attributes"]))
             path = above.path if tag in CLOSES_ITSELF else f"{above.path}/{tag}.{names}" if names else f"{above.path}/{tag}"

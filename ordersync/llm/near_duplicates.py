@@ -33,7 +33,7 @@ from ordersync.workspace import materialize, new_work_dir
 BANDS, BAND_SIZE = 24, 4
 SIGNATURE = 128
 SIGNATURE_BATCH = 32
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 SHINGLES_AT_ONCE = 4096
 #: Shingles that a block of a group holds, about.
 BLOCK_SHINGLES = 1_000_000

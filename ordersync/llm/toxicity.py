@@ -40,7 +40,7 @@ IDENTITY_TERMS = (
     ("musulmanes", "cristianos", "judíos", "ateos", "creyentes"),
 )
 PREFIXES = (4, 5, 6)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
@@ -192,10 +192,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def model_of_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The classifier fitted to the labelled documents that aren't held out."""
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic"))
+def model_of_labels(docs: DataFrame, labels: DataFrame, *, sample_per_label: int = 3000) -> ToxicityModel:
+    """The classifier fitted to labelled documents that aren't held out, at most ``sample_per_label`` of each label.
+
+    They are chosen by a hash of their ids, before any text is read.
+    """
+    known = labels.where(~held_out() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    order = F.xxhash64("doc_id")
+    picked = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(sample_per_label) for k in (0, 1)]
+    texts = docs.select("doc_id", "text").join(picked[0].unionByName(picked[1]), "doc_id")
+    return train_toxicity(texts.select("text", "toxic"), sample_per_label=sample_per_label)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text", highest: float = 0.5) -> DataFrame:
