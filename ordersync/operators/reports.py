@@ -108,3 +108,10 @@ def grocery_order_type_mix(current: DataFrame) -> DataFrame:
     return current.groupBy("dt", "dp_order_type", "delivery_type").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("gmv").alias("gmv")
     )
+
+
+def grocery_cancellations_by_store(cancelled: DataFrame) -> DataFrame:
+    """Cancelled orders and the value lost with them per (dt, store)."""
+    return cancelled.groupBy("dt", "store_id").agg(
+        F.count(F.lit(1)).alias("cancelled_orders"), F.sum("gmv").alias("lost_gmv")
+    )

@@ -17,7 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersync.operators import audits, reports, schedule
+from ordersync.operators import audits, history, reports, schedule
 from ordersync.operators.merge import horizon_cutoff, merge_change_counts, merge_change_feed
 from ordersync.operators.rows import dedup_by_key, lookback_window_filter
 from ordersync.plans import presets, sync
@@ -25,7 +25,7 @@ from ordersync.plans.presets import FOOD, GROCERY, SyncPreset
 from ordersync.sinks.partitioned_table import read_partitioned_table
 from ordersync.sources.tables import ParquetWindowReader, read_table
 from ordersync.streaming import current_state, hourly_counts, stream_sync
-from ordersync.workspace import new_work_dir
+from ordersync.workspace import materialize, new_work_dir
 
 STANDARD_AS_OF = datetime(2025, 3, 22, 12, 0, 0)
 """The standard run time (UTC)."""
@@ -212,6 +212,26 @@ def grocery_order_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.grocery_order_type_mix(_current(spark, base_dir, GROCERY))
 
 
+def grocery_cancellations_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily grocery orders whose latest version, over orders and cancellations, is a cancellation, per store."""
+    versions = _grocery(spark, base_dir).unionByName(read_table(spark, base_dir, "grocery_cancellations"))
+    cancelled = GROCERY.latest(versions).where("order_status = 'CANCELLED'")
+    return reports.grocery_cancellations_by_store(GROCERY.derived(cancelled))
+
+
+def food_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every food order with its validity period, written as a table."""
+    bills = presets.food_payload_fields(_food(spark, base_dir), FOOD.payload_col)
+    columns = ("id", "updated_on", "customer_id", "restaurant_id", "order_status", "gmv_total", "canceled_reason")
+    periods = history.version_periods(bills.select(*columns), "id", "updated_on")
+    return materialize(periods, new_work_dir(spark, "food-history"))
+
+
+def late_version_backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest daily windows on update time that re-read every version the hourly syncs missed."""
+    return history.late_version_backfill_plan([(FOOD, _food(spark, base_dir)), (GROCERY, _grocery(spark, base_dir))])
+
+
 # --- audits ----------------------------------------------------------------------------------
 
 

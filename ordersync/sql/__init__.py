@@ -446,6 +446,16 @@ SELECT 'grocery', dt, count(*), max(updated_at), min(make_timestamp(processing_t
 FROM grocery_sync_target GROUP BY dt"""
 
 
+LATE_VERSION_BACKFILL_PLAN = """WITH v AS (
+  SELECT 'food' AS pipeline, id, created_on - INTERVAL 330 MINUTE AS c, updated_on - INTERVAL 330 MINUTE AS u FROM food_orders
+  UNION ALL SELECT 'grocery', id, created_at, updated_at FROM grocery_orders),
+m AS (SELECT *, c IS NULL OR u >= date_trunc('hour', c) + INTERVAL 1 HOUR AS missed FROM v WHERE u IS NOT NULL)
+SELECT pipeline, date_trunc('day', u)::TIMESTAMP + INTERVAL 1 DAY AS as_of, 1440 AS minutes,
+  count(*) FILTER (WHERE missed) AS missed_versions, count(DISTINCT id) FILTER (WHERE missed) AS missed_orders,
+  count(*) AS versions_read
+FROM m GROUP BY 1, 2 HAVING count(*) FILTER (WHERE missed) > 0"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {
