@@ -192,9 +192,10 @@ def gmv_zeroed_orders(source: DataFrame, payload_col: str = "metadata") -> DataF
     """Grocery versions whose order value is zeroed by a bill with a present but non-numeric price or quantity."""
     doc = payloads.parse_json_object(payload_col)
     summary = payloads.bill_summary(doc, payloads.container_count(payload_col))
+    # As a generated column the summary is computed once; a filter on a plain one would repeat it.
     return (
         source.where(doc.isNotNull())
-        .select("id", "updated_at", summary.alias("s"))
+        .select("id", "updated_at", F.explode(F.array(summary)).alias("s"))
         .where(F.col("s.bad_bills") > 0)
         .select("id", "updated_at", F.col("s.bad_bills").alias("bad_bills"), F.col("s.good_total").alias("lost_gmv"))
     )

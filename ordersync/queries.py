@@ -247,7 +247,8 @@ def grocery_late_update_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dt_local_date_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per date partition, food orders dated to the previous day by the UTC date rule."""
-    return audits.dt_local_date_mismatch(FOOD.latest(_food(spark, base_dir)), FOOD)
+    times_only = _food(spark, base_dir).select("id", "created_on", "updated_on")
+    return audits.dt_local_date_mismatch(FOOD.latest(times_only), FOOD)
 
 
 def update_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
