@@ -183,6 +183,8 @@ def judge_quality(
         typical_shares("characters", len(CHARACTER_CLASSES) + 1).alias("usual_characters"),
         typical_shares("common", len(COMMON_WORDS) + 1).alias("usual_common"),
     )
+    # One small row per language: written out, its size is known, and Spark broadcasts it if that is small enough.
+    references = materialize(references, new_work_dir(docs.sparkSession, "references"))
     compared = measured.join(references, "lang", "left").withColumns(
         {
             "character_distance": divergence(F.col("characters"), F.col("usual_characters")),
