@@ -124,20 +124,21 @@ def fit(sample: pa.Table, swap_penalty: float, sparsity: float, fewest_texts: in
         share = target.mean() if len(target) else 0.0
         return ToxicityModel({}, 30.0 if share else -30.0)
     texts = [np.frombuffer(f, np.uint64) for f in sample["features"].to_pylist()]
-    names, counts = np.unique(np.concatenate(texts), return_counts=True)
-    names = names[counts >= fewest_texts]
+    # A feature as common in clean texts as in toxic ones could only get weight 0. Finding the others
+    # one label at a time halves what the driver holds at once.
+    clean, in_clean = np.unique(np.concatenate([t for t, k in zip(texts, target, strict=True) if not k]), return_counts=True)
+    names, in_toxic = np.unique(np.concatenate([t for t, k in zip(texts, target, strict=True) if k]), return_counts=True)
+    names, in_toxic = names[in_toxic >= fewest_texts], in_toxic[in_toxic >= fewest_texts]
+    at = np.minimum(np.searchsorted(clean, names), max(0, len(clean) - 1))
+    also = np.where(clean[at] == names, in_clean[at], 0) if len(clean) else np.zeros(len(names))
+    names = names[in_toxic / target.sum() > 2 * also / (1 - target).sum()]
+    del clean, in_clean
 
     def matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Row and column of each known feature."""
-        at = [np.searchsorted(names, s) for s in sets]
-        known = [a[(a < len(names)) & (names[np.minimum(a, len(names) - 1)] == s)] for a, s in zip(at, sets, strict=True)]
+        known = [np.flatnonzero(np.isin(names, s, assume_unique=True)) for s in sets]
         return np.repeat(np.arange(len(sets)), [len(k) for k in known]), np.concatenate([np.zeros(0, int), *known])
 
-    row, column = matrix(texts)
-    # A feature as common in clean texts as in toxic ones can only get weight 0.
-    share = [np.bincount(column[target[row] == k], minlength=len(names)) / (target == k).sum() for k in (0, 1)]
-    useful = share[1] > 2 * share[0]
-    names = names[useful]
     row, column = matrix(texts)
     pairs = [(t, np.frombuffer(o, np.uint64)) for t, s in zip(texts, sample["swapped"].to_pylist(), strict=True) for o in s]
     gone, come = (matrix([np.setdiff1d(p[k], p[1 - k], assume_unique=True) for p in pairs]) for k in (0, 1))
