@@ -56,18 +56,19 @@ def repeated_units(
     units = materialize(units, new_work_dir(docs.sparkSession, "units"))
     first = F.min(F.struct("doc_id", "start"))
     groups = units.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("n_occurrences"))
+    groups = materialize(groups.where("n_occurrences > 1"), new_work_dir(docs.sparkSession, "repeated"))
+    # Fewer than 1000 digests can each hold over a thousandth of all units. They are broadcast, so no task gets all of one.
+    frequent = F.col("n_occurrences") > units.count() / 1000
+    hot, others = F.broadcast(groups.where(frequent)), groups.where(~frequent)
+    found = units.join(hot, "digest").unionByName(units.join(hot, "digest", "left_anti").join(others, "digest"))
     later = ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.start") == F.col("start")))
-    return (
-        units.join(groups.where("n_occurrences > 1"), "digest")
-        .where(later)
-        .select(
-            "doc_id",
-            "start",
-            "end",
-            F.col("first.doc_id").alias("first_doc_id"),
-            F.col("first.start").alias("first_start"),
-            "n_occurrences",
-        )
+    return found.where(later).select(
+        "doc_id",
+        "start",
+        "end",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        "n_occurrences",
     )
 
 
@@ -103,5 +104,5 @@ def without_repeated_units(docs: DataFrame, *, separator: str = "\n", fewest_wor
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every line of eight words or more that repeats an earlier one, over all documents."""
-    return repeated_units(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Every line with a word in it that repeats an earlier one, over all documents."""
+    return repeated_units(spark.read.parquet(f"{tables}/documents.parquet"), fewest_words=1)

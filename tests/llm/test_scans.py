@@ -9,7 +9,7 @@ from corpus import ODD_TEXTS, frame
 
 from ordersync.llm.license_scan import parse_expression, scan_licenses
 from ordersync.llm.pseudonyms import luhn_digit, permute, pseudonymize, pseudonymize_documents
-from ordersync.llm.repeated_units import repeated_units, without_repeated_units
+from ordersync.llm.repeated_units import repeated_lines, repeated_units, without_repeated_units
 from ordersync.llm.secret_scan import find_secrets, without_secrets
 
 
@@ -77,3 +77,11 @@ def test_repeated_lines_keep_the_first(spark):
     assert kept[4].text == "é start\nend" and kept[2].text == f"x\n{line}" and kept[9].text == "short\nshort" and kept[None].text is None
     assert [tuple(s) for s in kept[4].kept_spans] == [(0, 7), (len(line) + 10, len(line) + 13)]
     assert repeated_units(docs.limit(0)).count() == 0
+
+
+def test_short_lines_repeat_too(spark, scratch):
+    lines = [f"line {k}" for k in range(3000)]
+    docs = frame(spark, ["Menu\n\n" + "\n".join(lines), "menu!\n\nother", "own\nMENU\nline 7", *ODD_TEXTS[:3]])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted((r.doc_id, r.start, r.end, r.first_doc_id, r.n_occurrences) for r in repeated_lines(spark, scratch).collect())
+    assert rows == [(2, 0, 5, 1, 3), (3, 4, 8, 1, 3), (3, 9, 15, 1, 2)]
