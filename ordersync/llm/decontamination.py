@@ -5,8 +5,9 @@ automaton. Document words stream through it while it tracks the length of the
 longest passage that ends at each word and occurs in some item. Wherever that
 length reaches a window, the words of the window are hit.
 
-The automaton is built for blocks of bounded size, so what a task holds does not
-grow with the benchmark; every block meets every document.
+The benchmark is kept as a table of blocks of bounded size. One block at a time is sent to the
+tasks, which build its automaton, so neither they nor the driver hold more as the benchmark
+grows; every block meets every document.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 from ordersync.llm.words import WORD, plain_words
+from ordersync.workspace import materialize, new_work_dir
 
 class SuffixAutomaton:
     """Every passage of the given items, with the items in which each window occurs.
@@ -29,7 +31,7 @@ class SuffixAutomaton:
     A window is ``window`` consecutive words of an item, or the whole of a shorter item.
     """
 
-    def __init__(self, items: Iterable[tuple[str | None, list[bytes], bool]], window: int):
+    def __init__(self, items: Iterable[tuple[str, list[bytes], bool]], window: int):
         """``items``: id, words and whether these are the whole item, not a part of a longer one."""
         items = list(items)
         self.next: list[dict[bytes, int]] = [{}]
@@ -141,10 +143,10 @@ def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def benchmark_blocks(
     benchmark: DataFrame, window: int, block_words: int, *, item_id: str = "item_id", text: str = "text"
-) -> list[SuffixAutomaton]:
-    """Automata over all items, each of about ``block_words`` words.
+) -> tuple[DataFrame, int]:
+    """All items in blocks of about ``block_words`` words: a table of their parts, and how many blocks it has.
 
-    Items longer than a tenth of that are cut into parts that overlap by a window less one
+    The table has block, item (the id as a string, '' for none), words and whole. Items longer than a tenth of that are cut into parts that overlap by a window less one
     word, which keeps every window.
     """
     step = max(window, block_words // 10)
@@ -159,16 +161,34 @@ def benchmark_blocks(
                     made[k].append(v)
         return made
 
-    source = benchmark.withColumn("item", F.col(item_id).cast("string")).select("item", F.col(text).alias("text"))
+    source = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.col(text).alias("text"))
     outputs = {"item": "string", "words": "binary", "n": "bigint", "whole": "boolean"}
     rows = map_batches(source, {"item": "item", "text": "text"}, parts, outputs).where("n > 0").distinct()
-    total = rows.agg(F.sum("n")).first()[0] or 0
-    blocks = max(1, -(-total // block_words))
-    block = F.pmod(F.xxhash64("item", "words"), F.lit(blocks))
-    return [
-        SuffixAutomaton([(r.item, bytes(r.words).split(), r.whole) for r in sorted(rows.where(block == b).collect())], window)
-        for b in range(blocks)
-    ]
+    rows = materialize(rows, new_work_dir(benchmark.sparkSession, "items"))
+    blocks = max(1, -(-(rows.agg(F.sum("n")).first()[0] or 0) // block_words))
+    block = F.pmod(F.xxhash64("item", "words"), F.lit(blocks)).cast("int")
+    table = rows.select("item", "words", "whole", block.alias("block"))
+    folder = new_work_dir(benchmark.sparkSession, "blocks")
+    table.write.partitionBy("block").parquet(folder)
+    return benchmark.sparkSession.read.schema(table.schema).parquet(folder), blocks
+
+
+def shared_block(table: DataFrame, block: int) -> Broadcast:
+    """The parts of items in one block, for all tasks."""
+    rows = table.where(F.col("block") == block).select("item", "words", "whole").collect()
+    return table.sparkSession.sparkContext.broadcast([(r.item, bytes(r.words), r.whole) for r in rows])
+
+
+def automaton_in_task(shared: Broadcast, window: int) -> Callable[[], SuffixAutomaton]:
+    """A function that gives the automaton of a block; each task builds it once, when it first needs it."""
+    built: list[SuffixAutomaton] = []
+
+    def automaton() -> SuffixAutomaton:
+        if not built:
+            built.append(SuffixAutomaton([(item, words.split(), whole) for item, words, whole in sorted(shared.value)], window))
+        return built[0]
+
+    return automaton
 
 
 def benchmark_hits(
@@ -188,36 +208,48 @@ def benchmark_hits(
     words; items without words match nothing, and items without an id count as ''.
     Repeated rows come back repeated.
     """
-    return scan_blocks(docs, benchmark_blocks(benchmark, window, block_words), doc_id, text)
+    return scan_blocks(docs, *benchmark_blocks(benchmark, window, block_words), window, doc_id, text)
 
 
-def scan_blocks(docs: DataFrame, automata: list[SuffixAutomaton], doc_id: str, text: str) -> DataFrame:
-    """The hits of each document in all blocks of the benchmark; see ``benchmark_hits``."""
+def scan_blocks(docs: DataFrame, table: DataFrame, blocks: int, window: int, doc_id: str, text: str) -> DataFrame:
+    """The hits of each document in all blocks of the benchmark; see ``benchmark_hits``.
+
+    With several blocks, the hits in each are written to the shared folder before the next is sent.
+    """
     outputs = {"doc_id": type_of(docs, doc_id), "text_key": "string", "n_words": "bigint"}
     outputs |= {"starts": "array<bigint>", "ends": "array<bigint>", "items": "array<string>"}
 
-    def scan(automaton: SuffixAutomaton) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    def scan(shared: Broadcast) -> DataFrame:
+        automaton = automaton_in_task(shared, window)
 
         def find(batch: pa.RecordBatch) -> dict[str, object]:
             made: dict[str, object] = {k: [] for k in outputs} | {"doc_id": batch.column(0)}
             for value in utf8_values(batch, "text"):
                 words = plain_words(value)
-                ranges, items = shared.value.hits(words)
+                ranges, items = automaton().hits(words)
                 made["text_key"].append(None if value is None else hashlib.md5(value).hexdigest())
                 made["n_words"].append(len(words))
                 made["starts"].append([a for a, _ in ranges])
                 made["ends"].append([b for _, b in ranges])
-                made["items"].append(sorted(i or "" for i in items))
+                made["items"].append(sorted(items))
             return made
 
         return map_batches(docs, {"doc_id": doc_id, "text": text}, find, outputs)
 
-    return scan(automata[0]) if len(automata) == 1 else merge_blocks([scan(a) for a in automata])
+    if blocks == 1:
+        return scan(shared_block(table, 0))
+    folder = new_work_dir(docs.sparkSession, "hits")
+    for block in range(blocks):
+        shared = shared_block(table, block)
+        rows = scan(shared).withColumn("block", F.lit(block))
+        # The first block's rows stand for all documents, the others' only for those with hits.
+        rows.where((F.col("block") == 0) | (F.size("items") > 0)).write.mode("append").parquet(folder)
+        shared.destroy()
+    return merge_blocks(docs.sparkSession.read.schema(rows.schema).parquet(folder), outputs)
 
 
-def merge_blocks(scans: list[DataFrame]) -> DataFrame:
-    """One row per document row from its rows for each benchmark block."""
+def merge_blocks(rows: DataFrame, outputs: dict[str, str]) -> DataFrame:
+    """One row per document row from its rows for the benchmark's blocks."""
 
     def merge(batch: pa.RecordBatch) -> dict[str, object]:
         starts, ends, items = (batch.column(c).to_pylist() for c in ("starts", "ends", "items"))
@@ -227,10 +259,9 @@ def merge_blocks(scans: list[DataFrame]) -> DataFrame:
         return made | {"items": [sorted(set(i)) for i in items]}
 
     lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")]
-    rows = reduce(DataFrame.unionByName, scans).groupBy("doc_id", "text_key", "n_words")
-    each = rows.agg(F.count(F.lit(1)).alias("n"), *lists)
-    copies = F.explode(F.sequence(F.lit(1), (F.col("n") / len(scans)).cast("int")))
-    return map_batches(each.withColumn("copy", copies), {c: c for c in scans[0].columns}, merge, dict(scans[0].dtypes))
+    each = rows.groupBy("doc_id", "text_key", "n_words").agg(F.count_if(F.col("block") == 0).alias("n"), *lists)
+    copies = F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))
+    return map_batches(each.withColumn("copy", copies), {c: c for c in outputs}, merge, outputs)
 
 
 def without_words(text: str, ranges: Iterable[tuple[int, int]]) -> str:
@@ -260,19 +291,19 @@ def remove_benchmark_passages(
     passages are cut out and the rest stays, with all columns. n_chars, where there is
     one, follows the new text. Documents without a hit come back unchanged, null texts too.
     """
-    automata = benchmark_blocks(benchmark, window, block_words)
-    if len(automata) == 1:
-        shared = docs.sparkSession.sparkContext.broadcast(automata[0])
+    table, blocks = benchmark_blocks(benchmark, window, block_words)
+    if blocks == 1:
+        automaton = automaton_in_task(shared_block(table, 0), window)
 
         def found(batch: pa.RecordBatch) -> Iterator[tuple[int, list[tuple[int, int]]]]:
             for value in utf8_values(batch, text):
                 words = plain_words(value)
-                yield len(words), shared.value.hits(words)[0]
+                yield len(words), automaton().hits(words)[0]
 
         return cut_passages(docs, docs, found, text, most_coverage)
 
     # Too large a benchmark for one task: find the hits block by block, then bring them to their texts.
-    hits = scan_blocks(docs, automata, doc_id, text).where(F.size("items") > 0).distinct()
+    hits = scan_blocks(docs, table, blocks, window, doc_id, text).where(F.size("items") > 0).distinct()
     hits = hits.select([F.col(c).alias(f"hit_{c}") for c in ("doc_id", "text_key", "n_words", "starts", "ends")])
     same = docs[doc_id].eqNullSafe(hits.hit_doc_id) & (F.md5(docs[text]) == hits.hit_text_key)
 

@@ -7,7 +7,7 @@ import random
 import pytest
 from corpus import ODD_TEXTS, frame, words
 
-from ordersync.llm.decontamination import benchmark_hits, remove_benchmark_passages
+from ordersync.llm.decontamination import SuffixAutomaton, benchmark_hits, remove_benchmark_passages
 from ordersync.llm.words import plain_words
 
 
@@ -64,3 +64,15 @@ def test_empty_tables(spark):
     _, _, docs, benchmark = made(spark)
     assert benchmark_hits(docs.limit(0), benchmark).count() == 0
     assert benchmark_hits(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
+
+
+@pytest.mark.parametrize("block_words", [200_000, 4])
+def test_tasks_build_the_blocks_and_items_may_lack_an_id(spark, monkeypatch, block_words):
+    def refuse(*_):
+        raise AssertionError("built on the driver")
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", refuse)
+    benchmark = spark.createDataFrame([(None, "one two three"), ("b", "four five six"), ("c", "seven eight nine ten")], "item_id string, text string")
+    docs = frame(spark, ["so one two three, four five six", "so one two three, four five six", (1, "so one two three, four five six"), "none"])
+    rows = sorted((r.doc_id, r.starts, r.ends, r["items"]) for r in benchmark_hits(docs, benchmark, block_words=block_words).collect())
+    assert rows == [(1, [1], [7], ["", "b"])] * 2 + [(2, [1], [7], ["", "b"]), (4, [], [], [])]
