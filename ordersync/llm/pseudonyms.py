@@ -38,7 +38,7 @@ CANDIDATE = re.compile(
     )(?![\w-]|\.\d)""",
     re.VERBOSE,
 )
-MAY_HOLD = re.compile(r"@|\d[\d ().-]{5}")
+MAY_HOLD = re.compile(r"@|\d[\d ()./-]{5}")
 
 
 def permute(number: int, size: int, key: bytes, kind: str, undo: bool = False) -> int:
@@ -96,18 +96,28 @@ def card(text: str, key: bytes, undo: bool) -> str | None:
     return "".join(next(new) if c.isdigit() else c for c in text)
 
 
-def day(text: str, key: bytes, undo: bool, order: tuple[int, int, int], form: str) -> str | None:
+def day(text: str, key: bytes, undo: bool, order: tuple[int, int, int], form: str, first: int = 1) -> str | None:
+    """Dates from the day ``first`` of a month on become such dates again; others are left."""
     parts = [int(p) for p in re.split(r"\D", text)]
     try:
-        number = date(*(parts[i] for i in order)).toordinal() - FIRST_DAY
+        made = date(*(parts[i] for i in order))
     except ValueError:
         return None
-    if not 0 <= number <= LAST_DAY - FIRST_DAY:
+    if made.day < first or not FIRST_DAY <= made.toordinal() <= LAST_DAY:
         return None
-    made = date.fromordinal(FIRST_DAY + permute(number, LAST_DAY - FIRST_DAY + 1, key, "date", undo))
+    while True:
+        number = permute(made.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", undo)
+        made = date.fromordinal(FIRST_DAY + number)
+        if made.day >= first:
+            break
     return made.strftime(form.replace("/", text[2]) if form[2] == "/" else form)
 
 
+def day_or_month_first(text: str, key: bytes, undo: bool) -> str | None:
+    """Day first where that is a date, else month first; the latter keep a day over 12, so they are read the same way again."""
+    return day(text, key, undo, (2, 1, 0), "%d/%m/%Y") or day(text, key, undo, (2, 0, 1), "%m/%d/%Y", first=13)
+
+
 def address(text: str, key: bytes, undo: bool) -> str | None:
     try:
         return str(IPv4Address(permute(int(IPv4Address(text)), 2**32, key, "ip", undo)))
@@ -143,7 +153,7 @@ def replacers() -> dict[str, Callable[[str, bytes, bool], str | None]]:
     return {
         "email": mailbox,
         "iso_date": lambda t, k, u: day(t, k, u, (0, 1, 2), "%Y-%m-%d"),
-        "day_date": lambda t, k, u: day(t, k, u, (2, 1, 0), "%d/%m/%Y"),
+        "day_date": day_or_month_first,
         "ssn": social_security,
         "ip": address,
         "card": card,

@@ -85,3 +85,13 @@ def test_short_lines_repeat_too(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     rows = sorted((r.doc_id, r.start, r.end, r.first_doc_id, r.n_occurrences) for r in repeated_lines(spark, scratch).collect())
     assert rows == [(2, 0, 5, 1, 3), (3, 4, 8, 1, 3), (3, 9, 15, 1, 2)]
+
+
+def test_dates_with_slashes_in_either_order():
+    key = b"made up"
+    for k in range(1, 29):
+        for text in (f"born on {k:02}/12/1999 in town", f"born on 12/{k:02}/1999 in town", f"on 02.{k:02}.2004"):
+            new, kinds = pseudonymize(text, key)
+            assert kinds == ["day_date"] and new != text and pseudonymize(new, key, undo=True)[0] == text
+            assert pseudonymize(f"{text} a@b.example", key)[0].startswith(new)
+    assert pseudonymize("on 13/13/1999 or 02/30/1999", key) == ("on 13/13/1999 or 02/30/1999", [])
