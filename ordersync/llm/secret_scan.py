@@ -1,6 +1,7 @@
 """Find secrets such as keys, tokens and passwords, and tell them from strings that only look alike.
 
-Every long string with a digit in it is a candidate. A random forest judges it by its length, its
+Every long string with a digit in it is a candidate, and so is whatever is assigned to a word such as
+password, however short or plain. A random forest judges it by its length, its
 changes between kinds of characters, how much of it dictionary words cover, whether it is part of a path, and
 the words around it. It is trained on labelled findings; where a team has none of its own,
 ``labelled_by_format`` takes those findings of the corpus whose format decides.
@@ -26,6 +27,12 @@ AROUND = 40
 #: Words that stand near secrets, and near identifiers that are none.
 SECRET_WORDS = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|bearer|authorization)"
 PLAIN_WORDS = r"(?i)(?:commit|sha-?\d+|md5|checksum|digest|hash|uuid|guid|revision|order|invoice|phone|tel|isbn|version)"
+#: An assignment to a secret word, and one with its value: quoted, or up to a space, quote or closing punctuation.
+ASSIGNS = SECRET_WORDS + r"(?:[_-]?key)?[\"']?\s*[=:]{1,3}+>?+"
+LEAD = ASSIGNS + r"(?:\s*(?=[\"'])|[ \t]*)(?:(?:bearer|basic)[ \t]+)?[\"']?"
+ASSIGNED = LEAD + r"""(?:(?<=")[^"\n]+(?:(?<=\\)"[^"\n]*){0,50}(?=")|(?<=')[^'\n]+(?:(?<=\\)'[^'\n]*){0,50}(?=')|[^\s"']*[^\s"'.,;)\]}>])"""
+#: Values that hardly occur by chance: six characters or more, not just a word.
+DISTINCTIVE = r"^(?=.*(?:[^A-Za-z\s]|[a-z][A-Z])).{6,}$"
 #: Parts of placeholders, names and paths.
 DICTIONARY = (
     *("admin", "api", "build", "cache", "change", "client", "config", "data", "default", "demo", "dummy", "example"),
@@ -56,8 +63,17 @@ CONTEXT_FEATURES = {
 
 
 def candidates_in(text: Column) -> Column:
-    """The distinct candidates of a text; null without a digit in it."""
-    return F.when(text.rlike("[0-9]"), F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))))
+    """The distinct candidates of a text: each value, and the assignment that leads to it if only that makes it one."""
+
+    def assigned(match: Column) -> Column:
+        lead = F.regexp_extract(match, f"^{LEAD}", 0)
+        return F.struct(lead.alias("lead"), F.substring(match, F.length(lead) + 1, F.length(match)).alias("value"))
+
+    long = F.when(text.rlike("[0-9]"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    long = F.transform(long, lambda v: F.struct(F.lit("").alias("lead"), v.alias("value")))
+    others = F.transform(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(0)), assigned)
+    others = F.filter(others, lambda c: (c["value"] != "") & ~c["value"].rlike(f"^{CANDIDATE}$"))
+    return F.array_distinct(F.concat(long, others))
 
 
 def secret_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,8 +84,9 @@ def secret_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """
     whole = F.col("text")
 
-    def place(value: Column) -> Column:
-        at = F.position(value, whole)
+    def place(candidate: Column) -> Column:
+        lead, value = candidate["lead"], candidate["value"]
+        at = F.position(F.concat(lead, value), whole) + F.length(lead)
         first = F.greatest(at - AROUND, F.lit(1))
         return F.struct(
             value.alias("value"),
@@ -85,12 +102,21 @@ def secret_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     return found.withColumns(own | near)
 
 
+def label_by_format() -> Column:
+    """1.0 for candidates that format or assignment shows to be secrets, 0.0 for others, null if neither decides.
+
+    Plain words, names and numbers are secrets if a secret word has them in quotes; without quotes they are undecided.
+    """
+    value, before = F.col("value"), F.col("before")
+    given = before.rlike(ASSIGNS + r"\s*(?:(?:bearer|basic)\s+)?[\"']?$")
+    plain = value.rlike(PLAIN_FORMAT)
+    sure = before.rlike("[\"']$") | ~(plain | value.rlike("^[A-Za-z]+$"))
+    return F.when(value.rlike(ISSUED_KEY) | (given & sure), 1.0).when(plain & ~given, 0.0)
+
+
 def labelled_by_format(candidates: DataFrame) -> DataFrame:
     """The candidates whose format or assignment decides, with label 1.0 for secrets and 0.0 for others."""
-    value, before = F.col("value"), F.col("before")
-    given = before.rlike(SECRET_WORDS + r"[\"']?\s*[=:]\s*[\"']?$") & ~value.rlike(PLAIN_FORMAT)
-    label = F.when(value.rlike(ISSUED_KEY) | given, 1.0).when(value.rlike(PLAIN_FORMAT), 0.0)
-    return candidates.withColumn("label", label).where("label is not null")
+    return candidates.withColumn("label", label_by_format()).where("label is not null")
 
 
 def train_secret_forest(labelled: DataFrame, *, sample_per_label: int = 10_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
@@ -116,8 +142,7 @@ def judge_candidates(candidates: DataFrame, forest: PipelineModel | None, *, low
     if forest:
         judged = forest.transform(candidates).withColumn("probability", vector_to_array("chances")[1])
     else:
-        value = F.col("value")
-        judged = candidates.withColumn("probability", F.when(value.rlike(ISSUED_KEY), 1.0).when(value.rlike(PLAIN_FORMAT), 0.0).otherwise(0.5))
+        judged = candidates.withColumn("probability", F.coalesce(label_by_format(), F.lit(0.5)))
     return judged.select("doc_id", "start", "value", "probability", (F.col("probability") >= lowest).alias("secret"))
 
 
@@ -137,13 +162,22 @@ def without_secrets(docs: DataFrame, *, mask: str = "[secret]", doc_id: str = "d
     """``docs`` with every secret in their texts replaced by ``mask``; n_chars, where there is one, follows.
 
     Documents without a candidate pass straight through; only the others are joined with their secrets.
-    Rows without an id are matched with each other.
+    Rows without an id are matched with each other. Short or plain values, which can occur by chance, are
+    masked only where they are assigned.
     """
     found = find_secrets(docs, doc_id=doc_id, text=text).where("secret")
-    secrets = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("value"), asc=False).alias("found_values"))
+    secrets = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False).alias("found_values"))
     suspect = F.coalesce(F.size(candidates_in(F.col(f"`{text}`"))) > 0, F.lit(False))
     rows = docs.where(suspect).join(secrets.withColumnRenamed("doc_id", "found_id"), docs[doc_id].eqNullSafe(F.col("found_id")), "left")
-    masked = F.aggregate("found_values", F.col(f"`{text}`"), lambda t, v: F.replace(t, v, F.lit(mask)))
+
+    def masked_in(whole: Column, found_value: Column) -> Column:
+        value = found_value["value"]
+        literal = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        place = F.concat(F.lit(f"({LEAD})"), literal, F.lit("(?![A-Za-z0-9])"))
+        new = "$1" + mask.replace("\\", r"\\").replace("$", r"\$")
+        return F.when(value.rlike(DISTINCTIVE), F.replace(whole, value, F.lit(mask))).otherwise(F.regexp_replace(whole, place, F.lit(new)))
+
+    masked = F.aggregate("found_values", F.col(f"`{text}`"), masked_in)
     changed = rows.withColumn(text, F.coalesce(masked, F.col(f"`{text}`")))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))

@@ -95,3 +95,18 @@ def test_dates_with_slashes_in_either_order():
             assert kinds == ["day_date"] and new != text and pseudonymize(new, key, undo=True)[0] == text
             assert pseudonymize(f"{text} a@b.example", key)[0].startswith(new)
     assert pseudonymize("on 13/13/1999 or 02/30/1999", key) == ("on 13/13/1999 or 02/30/1999", [])
+
+
+@pytest.mark.parametrize("others", [0, 60])
+def test_whatever_is_assigned_to_a_secret_word_is_judged(spark, others):
+    # All credentials here are made up.
+    rng = random.Random(7)
+    values = ["hunter2", "Tr0ub4dor&3", "abcDEFghiJKLmnopQRSTuvwx", "two words", "cat"]
+    texts = ['a cat: password = "hunter2", hunter2', "password: Tr0ub4dor&3.", 'token = "abcDEFghiJKLmnopQRSTuvwx"', "{'api_key': 'two words'}", 'a cat, pwd="cat"']
+    more = [f'token = "{rng.randrange(16**31, 16**32):x}"' for _ in range(others)] + [f"order {rng.randrange(10**15, 10**16)} sent" for _ in range(others)]
+    docs = frame(spark, [*texts, *more])
+    found = {r.doc_id: (r.value, r.start, r.secret) for r in find_secrets(docs).collect()}
+    assert [found[k + 1] for k in range(5)] == [(v, t.index(v, 5), True) for v, t in zip(values, texts, strict=True)]
+    masked = {r.doc_id: r.text for r in without_secrets(docs).collect()}
+    expected = ['a cat: password = "[secret]", [secret]', "password: [secret].", 'token = "[secret]"', "{'api_key': '[secret]'}", 'a cat, pwd="[secret]"']
+    assert [masked[k + 1] for k in range(5)] == expected
