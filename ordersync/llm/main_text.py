@@ -50,14 +50,19 @@ OTHER_NAMES = re.compile(
 )
 
 
+#: What a layout has or lacks says nothing of the container's own text.
+LAYOUT_NAMES = re.compile(r"(?<![a-z0-9])(?:no|has|with)[_-][\w-]+", re.IGNORECASE)
+
+
 @dataclass(slots=True)
 class Element:
-    """An open element: whether it lies in an article or in something else than main text."""
+    """An open element: whether it lies in an article or in something else than main text, by element or by name."""
 
     tag: str
     path: str
     article: bool = False
     other: bool = False
+    named: bool = False
 
 
 @dataclass(slots=True)
@@ -84,7 +89,7 @@ def read_page(page: str) -> tuple[Counter, list[Piece]]:
         text = " ".join("".join(parts).split())
         if text:
             top = stack[-1]
-            pieces.append(Piece(text, top.path, top.article, top.other, linked))
+            pieces.append(Piece(text, top.path, top.article, top.other or top.named, linked))
         parts.clear()
         linked = 0
 
@@ -112,16 +117,21 @@ def read_page(page: str) -> tuple[Counter, list[Piece]]:
                 if found["end"] or not ({"table", "ul", "ol", "dl", "article", "div"} & set(open_tags[depth:])):
                     del stack[depth:]
         if not found["end"]:
-            if tag in ARTICLE and stack[-1].other:  # no article stands in a menu: the menu was never closed
-                start = next(i for i, e in enumerate(stack) if e.other)
+            if tag in ARTICLE and (stack[-1].other or stack[-1].named):  # no article stands in a menu: the menu was never closed
+                start = next(i for i, e in enumerate(stack) if e.other or e.named)
                 if stack[start].tag in UNCLOSED:
                     del stack[start:]
             above = stack[-1]
             names = " ".join(n.strip("\"'") for n in NAMED.findall(found["attributes"]))
             path = above.path if tag in CLOSES_ITSELF else f"{above.path}/{tag}.{names}" if names else f"{above.path}/{tag}"
             other = tag in OTHER_ELEMENTS or (tag == "header" and not above.article)
-            other = above.other or other or (tag not in ("html", "body", *ARTICLE) and bool(OTHER_NAMES.search(names)))
-            stack.append(Element(tag, path, above.article or tag in ARTICLE, other))
+            named = above.named or (tag not in ("html", "body", *ARTICLE) and bool(OTHER_NAMES.search(LAYOUT_NAMES.sub(" ", names))))
+            article = above.article or tag in ARTICLE
+            if named and tag in ARTICLE and not above.article:
+                # A name alone excludes no article. But comments and teasers can be articles too, so
+                # unlike a main element, these count as plain text beside an article elsewhere.
+                named, article = False, tag == "main"
+            stack.append(Element(tag, path, article, above.other or other, named))
             if path != above.path:
                 paths[path] += 1
     add(page[at:])

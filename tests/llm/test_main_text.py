@@ -27,6 +27,14 @@ def test_what_all_pages_of_a_host_share_is_template(spark):
     assert texts(spark, rows) == [f"Story {n} of many " + ("Seen twice" if n < 2 else f"Only {n}") for n in range(12)]
 
 
+def test_names_of_containers_exclude_no_article(spark):
+    page = "<body><nav>Menu</nav><div class='{}'><div class=sidebar>Links</div><{}><p>Story</p><div class=comments>Nice</div></{}></div></body>"
+    cases = [("content no-sidebar", "article"), ("page has-left-sidebar", "div"), ("search-page", "article"), ("share", "main"), ("sidebar", "div")]
+    teasers = "<body><article>Story</article><div class=comments><article>Nice</article></div></body>"
+    rows = [(None, page.format(name, tag, tag)) for name, tag in cases] + [(None, teasers)]
+    assert texts(spark, rows) == ["Story"] * 4 + ["", "Story"]
+
+
 def test_no_pages(spark):
     frame = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert extract_main_text(frame).count() == 0
