@@ -106,3 +106,9 @@ def without_repeated_units(docs: DataFrame, *, separator: str = "\n", fewest_wor
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line with a word in it that repeats an earlier one, over all documents."""
     return repeated_units(spark.read.parquet(f"{tables}/documents.parquet"), fewest_words=1)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with each line only where it comes first, and the places of what is left in the original text."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return without_repeated_units(docs, fewest_words=1)

@@ -9,7 +9,7 @@ from corpus import ODD_TEXTS, frame
 
 from ordersync.llm.license_scan import parse_expression, scan_licenses
 from ordersync.llm.pseudonyms import luhn_digit, permute, pseudonymize, pseudonymize_documents
-from ordersync.llm.repeated_units import repeated_lines, repeated_units, without_repeated_units
+from ordersync.llm.repeated_units import documents_without_repeated_lines, repeated_lines, repeated_units, without_repeated_units
 from ordersync.llm.secret_scan import find_secrets, without_secrets
 
 
@@ -110,3 +110,9 @@ def test_whatever_is_assigned_to_a_secret_word_is_judged(spark, others):
     masked = {r.doc_id: r.text for r in without_secrets(docs).collect()}
     expected = ['a cat: password = "[secret]", [secret]', "password: [secret].", 'token = "[secret]"', "{'api_key': '[secret]'}", 'a cat, pwd="[secret]"']
     assert [masked[k + 1] for k in range(5)] == expected
+
+
+def test_documents_lose_repeated_lines_of_any_length(spark, scratch):
+    frame(spark, ["Menu\n\nfirst", "menu\nsecond", None]).write.parquet(f"{scratch}/documents.parquet")
+    rows = sorted((r.doc_id, r.text, [tuple(s) for s in r.kept_spans]) for r in documents_without_repeated_lines(spark, scratch).collect())
+    assert rows[:2] == [(1, "Menu\n\nfirst", [(0, 4), (5, 5), (6, 11)]), (2, "second", [(5, 11)])] and rows[2][1] is None
