@@ -52,10 +52,18 @@ def payload_problem(text: Column | str) -> Column:
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(F.trim(text, F.lit(" \t\r\n")) == F.lit(""), F.lit("empty"))
-        .when(parse_json_object(text).isNull(), F.lit("invalid"))
+        .when(parse_json_object(text).isNull() & ~_is_object_with_repeated_keys(text), F.lit("invalid"))
     )
 
 
+def _is_object_with_repeated_keys(text: Column) -> Column:
+    """True for text that is valid JSON although ``parse_json_object`` refuses it for a repeated key."""
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
+    parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    complete = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == F.lit(_END_MARKER))
+    return F.coalesce(complete & text.rlike(_JSON_SPACE_THEN_BRACE), F.lit(False))
+
+
 def json_text(doc: Column, path: str) -> Column:
     """Text of the value at ``path`` of a parsed document (see the module rules)."""
     return F.try_variant_get(doc, path, "string")

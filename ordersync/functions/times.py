@@ -123,7 +123,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     between = _col(end) - _col(start)
     days, clock = F.extract(F.lit("DAY"), between), F.extract(F.lit("SECOND"), between)
     hours, minutes = F.extract(F.lit("HOUR"), between), F.extract(F.lit("MINUTE"), between)
-    whole = ((days * 24 + hours) * 60 + minutes).cast("bigint") * F.lit(60_000_000)
+    whole = ((days.cast("bigint") * 24 + hours) * 60 + minutes).cast("bigint") * F.lit(60_000_000)
     return whole + (clock * 1_000_000).cast("bigint")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersync.functions import payloads
+
 QUANTILE_ACCURACY = 10_000
 """``percentile_approx`` accuracy: the rank error is at most n / accuracy."""
 
@@ -115,3 +117,24 @@ def grocery_cancellations_by_store(cancelled: DataFrame) -> DataFrame:
     return cancelled.groupBy("dt", "store_id").agg(
         F.count(F.lit(1)).alias("cancelled_orders"), F.sum("gmv").alias("lost_gmv")
     )
+
+
+def grocery_product_sales(latest: DataFrame, created_col: str = "created_at", payload_col: str = "metadata") -> DataFrame:
+    """Orders, items and value per (dt, product), from the items billed directly in each order.
+
+    A product is an item's own name as it is written, NULL where it has none. An item's value
+    includes the bills nested in it; a price or quantity that is no number zeroes that item alone.
+    An order counts for a product once, at its first such item, so no distinct count is needed.
+    """
+    items = F.try_variant_get(payloads.parse_json_object(payload_col), "$.bill.billedItems", "array<variant>")
+    orders = latest.select(F.to_date(created_col).alias("dt"), items.alias("items"))
+    name = lambda item: payloads.json_text(item, "$.name")
+    label = lambda product: F.coalesce(F.concat(F.lit("="), product), F.lit(""))
+    names = F.transform("items", lambda item: label(name(item)))
+    sold = orders.select("dt", names.alias("names"), F.posexplode("items").alias("at", "item"))
+    sold = sold.withColumn("product", name(F.col("item")))
+    first = F.array_position("names", label(F.col("product"))) == F.col("at") + 1
+    value = payloads.order_total(F.col("item"), F.to_json("item"), start_path="$")
+    return sold.groupBy("dt", "product").agg(
+        F.count_if(first).alias("orders"), F.count(F.lit(1)).alias("items"), F.sum(value).alias("value")
+    )

@@ -17,14 +17,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersync.functions.times import as_utc, window_bounds
-from ordersync.operators.merge import horizon_cutoff
-from ordersync.operators.rows import lookback_window_filter, time_window_filter
+from ordersync.functions.times import as_utc, ntz_literal, utc_date_from_local, window_bounds
+from ordersync.operators.compare import row_surplus
+from ordersync.operators.merge import horizon_cutoff, in_horizon, inserted_as, keys_present
+from ordersync.operators.rows import latest_per_key, lookback_window_filter, time_window_filter
 from ordersync.plans.presets import FOOD, SyncPreset, preset_for_table
 from ordersync.sinks.partitioned_table import (
     UpsertResult,
     create_partitioned_table,
     read_partitioned_table,
+    replace_table_rows,
     upsert_into_table,
 )
 from ordersync.workspace import materialize, new_work_dir
@@ -75,6 +77,75 @@ def sync_batch(
     )
 
 
+def high_water_sync(
+    spark: SparkSession, source: DataFrame, target_path: str, preset: SyncPreset, as_of: datetime | str, **kwargs
+) -> UpsertResult:
+    """Upsert every source version written since the newest one in the target.
+
+    Unlike a creation-time window this reads late updates and whatever skipped runs left out.
+    The bound is the target's greatest version time; a target without one takes the whole
+    source. Any target row may match, so no order is inserted beside itself, and
+    none is replaced by an older version, since nothing older than the bound is read.
+    """
+    newest = F.col(preset.updated_col)
+    mark = read_partitioned_table(spark, target_path).agg(F.max(newest)).first()[0]
+    _, end = window_bounds(as_of, 0, preset.zone)
+    written = source.where(newest < ntz_literal(end))
+    if mark is not None:
+        written = written.where(newest >= ntz_literal(mark))
+    return sync_batch(spark, written, target_path, preset, as_of, horizon_days=None, **kwargs)
+
+
+def repair_target(spark: SparkSession, target_path: str, preset: SyncPreset) -> UpsertResult:
+    """Leave one row per order in the target, the newest version, and put every row in its right date partition.
+
+    Among rows of the same version the last written one stays. Rows without a key can't be
+    told apart and all stay. A second repair changes nothing.
+    """
+    table = read_partitioned_table(spark, target_path)
+    order = ["processing_time", *[c for c in table.columns if c not in (*preset.key, preset.updated_col, "processing_time")]]
+    known = keys_present(preset.key)
+    kept = latest_per_key(table.where(known), preset.key, preset.updated_col, order).unionByName(table.where(~known))
+    dated = kept.withColumn(preset.date_col, utc_date_from_local(preset.created_col, preset.zone))
+    return replace_table_rows(spark, target_path, dated, new_work_dir(spark, f"{preset.name}-repair"), preset.date_col)
+
+
+def replay_differences(
+    spark: SparkSession,
+    source: DataFrame,
+    target_path: str,
+    preset: SyncPreset,
+    as_of: datetime | str,
+    minutes: int,
+    horizon_days: int = DEFAULT_HORIZON_DAYS,
+) -> tuple[DataFrame, DataFrame]:
+    """Sync the target twice with the same run time and compare what each run left.
+
+    Returns the counts per date (backfill_rows, replay_rows, inserted_again, differing) and the table
+    of differing rows. The replay is expected to insert source rows again whose order has no
+    target row inside the horizon; every other difference counts as ``differing``.
+    """
+    work = new_work_dir(spark, f"{preset.name}-replay-check")
+    run_sync(spark, source, target_path, preset, as_of, minutes, horizon_days=horizon_days)
+    first = materialize(read_partitioned_table(spark, target_path), f"{work}/first")
+    run_sync(spark, source, target_path, preset, as_of, minutes, horizon_days=horizon_days)
+    second = read_partitioned_table(spark, target_path)
+
+    live = first.where(in_horizon(preset.date_col, horizon_cutoff(as_of, horizon_days))).select(*preset.key).distinct()
+    synced = preset.prepare(window_rows(source, preset, as_of, minutes), as_of)
+    again = materialize(inserted_as(second, synced.join(live, list(preset.key), "left_anti")), f"{work}/inserted-again")
+    differing = materialize(row_surplus(second, first.unionByName(again)), f"{work}/differing")
+
+    names = ("backfill_rows", "replay_rows", "inserted_again", "differing")
+    amounts = (F.lit(1), F.lit(1), F.lit(1), F.abs("surplus"))
+    counted = [
+        table.select(preset.date_col, *[(amount if n == name else F.lit(0)).cast("bigint").alias(n) for n in names])
+        for table, name, amount in zip((first, second, again, differing), names, amounts)
+    ]
+    counts = reduce(DataFrame.unionByName, counted).groupBy(preset.date_col).agg(*[F.sum(n).alias(n) for n in names])
+    return counts, differing
+
+
 def window_rows(source: DataFrame, preset: SyncPreset, as_of: datetime | str, minutes: int) -> DataFrame:
     """The source rows a run at ``as_of`` reads: created in the ``minutes`` before it."""
     return lookback_window_filter(source, preset.created_col, as_of, preset.zone, minutes)
@@ -208,7 +279,7 @@ def full_rebuild(
     spark: SparkSession, source: DataFrame, target_path: str, preset: SyncPreset, as_of: datetime | str
 ) -> DataFrame:
     """Write a new table from the whole source: one enriched latest row per key, partitioned by date."""
-    create_partitioned_table(preset.prepare(source, as_of), target_path, preset.date_col, cluster_by=preset.key)
+    create_partitioned_table(preset.prepare(source, as_of), target_path, preset.date_col)
     return read_partitioned_table(spark, target_path)
 
 

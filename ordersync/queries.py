@@ -16,6 +16,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersync.operators import audits, history, reports, schedule
 from ordersync.operators.merge import horizon_cutoff, merge_change_counts, merge_change_feed
@@ -219,6 +220,11 @@ def grocery_cancellations_by_store(spark: SparkSession, base_dir: str) -> DataFr
     return reports.grocery_cancellations_by_store(GROCERY.derived(cancelled))
 
 
+def grocery_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily orders, items and value per grocery product, from the current state of every order."""
+    return reports.grocery_product_sales(grocery_latest_versions(spark, base_dir))
+
+
 def food_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every food order with its validity period, written as a table."""
     bills = presets.food_payload_fields(_food(spark, base_dir), FOOD.payload_col)
@@ -403,6 +409,32 @@ def food_sync_without_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
     return _synced(spark, base_dir, FOOD, BACKFILL_MINUTES, "no-horizon", horizon_days=None)
 
 
+def food_high_water_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every food version written since the newest one in the target, upserted into a copy of the target."""
+    path = _seeded_target(spark, base_dir, FOOD, "high-water")
+    sync.high_water_sync(spark, _food(spark, base_dir), path, FOOD, STANDARD_AS_OF)
+    return read_partitioned_table(spark, path)
+
+
+def food_target_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A copy of the food target repaired in place: one row per order, each in its right date partition."""
+    path = _seeded_target(spark, base_dir, FOOD, "repair")
+    sync.repair_target(spark, path, FOOD)
+    return read_partitioned_table(spark, path)
+
+
+def sync_idempotence_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed and date, what a second run of the week-long backfill changed."""
+    checks = []
+    for preset in (FOOD, GROCERY):
+        path = _seeded_target(spark, base_dir, preset, "idempotence")
+        counts, _ = sync.replay_differences(
+            spark, _source(spark, base_dir, preset), path, preset, STANDARD_AS_OF, BACKFILL_MINUTES, HORIZON_DAYS
+        )
+        checks.append(counts.select(F.lit(preset.name).alias("pipeline"), "*"))
+    return checks[0].unionByName(checks[1])
+
+
 def _backfill_feed(spark: SparkSession, base_dir: str, preset: SyncPreset) -> tuple[DataFrame, DataFrame]:
     target = read_table(spark, base_dir, preset.target_table)
     window = sync.window_rows(_source(spark, base_dir, preset), preset, STANDARD_AS_OF, BACKFILL_MINUTES)

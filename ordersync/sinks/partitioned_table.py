@@ -61,20 +61,18 @@ def read_table_schema(spark: SparkSession, path: str) -> StructType | None:
     return None if row is None else StructType.fromJson(json.loads(row[0]))
 
 
-def create_partitioned_table(
-    df: DataFrame, path: str, date_col: str = "dt", cluster_by: Sequence[str] = ()
-) -> None:
-    """Write ``df`` as a new table partitioned by ``date_col``; fails if ``path`` exists.
+def _gathered_by_date(df: DataFrame, date_col: str) -> DataFrame:
+    """``df`` dealt so that each date is written in few, well-filled files.
 
-    With ``cluster_by`` the rows are first range-partitioned on
-    ``(date_col, *cluster_by)``: each task then holds a contiguous slice of one
-    or two dates and writes few, well-filled files, and a date with many rows
-    is still spread over several tasks.  Without it every task writes a file
-    into every date it holds.
+    Adaptive execution splits dates with many rows over several tasks. Unlike a
+    range partitioning this doesn't compute the rows twice to sample them.
     """
-    if cluster_by:
-        df = df.repartitionByRange(F.col(date_col), *[F.col(c) for c in cluster_by])
-    df.write.mode("errorifexists").partitionBy(date_col).parquet(path)
+    return df.hint("rebalance", F.col(date_col))
+
+
+def create_partitioned_table(df: DataFrame, path: str, date_col: str = "dt") -> None:
+    """Write ``df`` as a new table partitioned by ``date_col``; fails if ``path`` exists."""
+    _gathered_by_date(df, date_col).write.mode("errorifexists").partitionBy(date_col).parquet(path)
     write_table_schema(df.sparkSession, path, df.schema)
 
 
@@ -191,20 +189,59 @@ def upsert_into_table(
     touched = [r[0] for r in source.select(date_col).union(replaced_from).distinct().collect()]
 
     staging = f"{work_dir.rstrip('/')}/staged-{uuid.uuid4().hex}"
-    merged.where(_partition_filter(date_col, touched)).write.partitionBy(date_col).parquet(staging)
+    changed = merged.where(_partition_filter(date_col, touched))
+    _gathered_by_date(changed, date_col).write.partitionBy(date_col).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
     written = _partition_values(staged.inputFiles(), date_col)
 
     if stored is None or stored.fieldNames() != merged.columns:
         write_table_schema(spark, path, merged.schema)
-    if written:
+    emptied = [d for d in touched if d not in written]
+    _swap_partitions(staged if written else None, spark, path, merged.schema, date_col, emptied)
+    return UpsertResult(tuple(sorted(written, key=str)), tuple(emptied), source_rows)
+
+
+def _swap_partitions(
+    staged: DataFrame | None, spark: SparkSession, path: str, schema: StructType, date_col: str,
+    emptied: Sequence[date | None],
+) -> None:
+    """Put staged partitions in place of those of the same dates, and clear the ``emptied`` ones."""
+    if staged is not None:
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(date_col)
             .parquet(path)
         )
-    emptied = [d for d in touched if d not in written]
     if emptied:
-        _clear_partitions(spark, path, merged.schema, date_col, emptied)
-    return UpsertResult(tuple(sorted(written, key=str)), tuple(emptied), source_rows)
+        _clear_partitions(spark, path, schema, date_col, emptied)
+
+
+def replace_table_rows(spark: SparkSession, path: str, rows: DataFrame, work_dir: str, date_col: str = "dt") -> UpsertResult:
+    """Make ``rows`` the whole content of the table at ``path``, in place.
+
+    ``rows`` has the table's columns and may read the table itself. It is staged first, and only
+    partitions whose rows differ from the staged ones are written; those that end up without rows
+    are cleared. Replacing a table by its own content writes nothing.
+    """
+    current = read_partitioned_table(spark, path)
+    staging = f"{work_dir.rstrip('/')}/staged-{uuid.uuid4().hex}"
+    _gathered_by_date(rows.select(*current.columns), date_col).write.partitionBy(date_col).parquet(staging)
+    staged = spark.read.schema(current.schema).parquet(staging).select(*current.columns)
+
+    # Sums of row hashes tell apart partitions with different rows, in one short row per date.
+    def contents(table: DataFrame, name: str) -> DataFrame:
+        columns = [F.col(f"`{c}`") for c in table.columns]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+        return table.groupBy(F.col(date_col).alias("date")).agg(F.struct(F.count("*").alias("rows"), *sums).alias(name))
+
+    old, new = contents(current, "old"), contents(staged, "new").withColumnRenamed("date", "new_date")
+    both = old.join(new, F.col("date").eqNullSafe(F.col("new_date")), "full")
+    changed = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.when(F.col("new").isNull(), F.col("date")).otherwise(F.col("new_date")), F.col("new").isNotNull(), F.col("new.rows")
+    ).collect()  # a row per date
+    written = [r[0] for r in changed if r[1]]
+    emptied = [r[0] for r in changed if not r[1]]
+    fresh = staged.where(_partition_filter(date_col, written)) if written else None
+    _swap_partitions(fresh, spark, path, current.schema, date_col, emptied)
+    return UpsertResult(tuple(sorted(written, key=str)), tuple(emptied), sum(r[2] for r in changed if r[1]))

@@ -456,6 +456,55 @@ SELECT pipeline, date_trunc('day', u)::TIMESTAMP + INTERVAL 1 DAY AS as_of, 1440
 FROM m GROUP BY 1, 2 HAVING count(*) FILTER (WHERE missed) > 0"""
 
 
+FOOD_HIGH_WATER_SYNC = _food_sync(
+    "updated_on >= COALESCE((SELECT max(updated_on) FROM food_sync_target), TIMESTAMP '0001-01-01') "
+    "AND updated_on < TIMESTAMP '2025-03-22 17:30:00'", cutoff=None,
+)
+
+_REPAIR_TIES = ", ".join(
+    f"{c.strip()} DESC NULLS LAST" for c in _FOOD_TARGET_COLUMNS.split(",")
+    if c.strip() not in ("id", "updated_on", "processing_time")
+)
+FOOD_TARGET_REPAIR = f"""SELECT * REPLACE (CAST(created_on - {_LOCAL_SHIFT} AS DATE) AS dt) FROM food_sync_target
+QUALIFY id IS NULL OR row_number() OVER (
+  PARTITION BY id ORDER BY updated_on DESC NULLS LAST, processing_time DESC NULLS LAST, {_REPAIR_TIES}) = 1"""
+
+
+def _idempotence(pipeline: str, source: str, first: str, second: str, columns: str, missing: str) -> str:
+    """Rows per date of both runs' tables, the rows inserted again and the surplus of differing ones."""
+    return f"""(WITH s AS ({source}), t1 AS ({first}), t2 AS ({second}),
+again AS (SELECT {columns} FROM (SELECT *{missing} FROM s)
+  WHERE id IS NULL OR id NOT IN (SELECT id FROM t1 WHERE dt >= {_CUTOFF} AND id IS NOT NULL)),
+tagged AS (SELECT {columns}, 1 AS b, 0 AS r, 0 AS i FROM t1 UNION ALL SELECT {columns}, 0, 1, 0 FROM t2
+  UNION ALL SELECT {columns}, 0, 0, 1 FROM again),
+per_row AS (SELECT {columns}, sum(b) AS b, sum(r) AS r, sum(i) AS i FROM tagged GROUP BY {columns})
+SELECT '{pipeline}' AS pipeline, dt, sum(b) AS backfill_rows, sum(r) AS replay_rows, sum(i) AS inserted_again,
+  sum(abs(r - b - i)) AS differing FROM per_row GROUP BY dt)"""
+
+
+SYNC_IDEMPOTENCE_CHECK = (
+    _idempotence(
+        "food", _food_current(f"(SELECT * FROM food_orders WHERE {_FOOD_WINDOW_WEEK})"), FOOD_ORDER_BACKFILL,
+        FOOD_ORDER_SYNC_REPLAY, _FOOD_TARGET_COLUMNS + ", tip_amount", ", NULL AS legacy_zone",
+    )
+    + " UNION ALL "
+    + _idempotence(
+        "grocery", _grocery_current(f"(SELECT * FROM grocery_orders WHERE {_GROCERY_WINDOW_WEEK})"),
+        GROCERY_ORDER_BACKFILL, GROCERY_ORDER_SYNC_REPLAY, _GROCERY_TARGET_COLUMNS + ", payment_mode", "",
+    )
+)
+
+_ITEM_ALONE = "json_object('bill', json_object('billedItems', json_array(item)))"
+GROCERY_PRODUCT_SALES = f"""WITH items AS (
+  SELECT id, dt, item, {_ITEM_ALONE} AS alone FROM (
+    SELECT id, CAST(created_at AS DATE) AS dt, unnest(CAST(json_extract(metadata, '$.bill.billedItems') AS JSON[])) AS item
+    FROM ({GROCERY_LATEST_VERSIONS})
+    WHERE {_valid('metadata')} AND json_type(metadata, '$.bill.billedItems') = 'ARRAY'))
+SELECT dt, json_extract_string(item, '$.name') AS product, count(DISTINCT COALESCE(id, -1)) AS orders, count(*) AS items,
+  sum(value) AS value
+FROM (SELECT *, {_gmv('alone')} AS value FROM items) GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {

@@ -10,7 +10,7 @@ from support import data_dir, duckdb_rows, row_set_difference
 
 SQL = reference_sql()
 SLOW = {"food_order_sync_replay", "grocery_order_sync_replay", "food_stream_current_state",
-        "grocery_stream_current_state"}
+        "grocery_stream_current_state", "sync_idempotence_check"}
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])

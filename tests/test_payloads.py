@@ -56,7 +56,7 @@ def test_order_total_of_unusable_payload_is_zero(spark, text):
         ('{"a": 1}]', "invalid"),
         ("[1, 2]", "invalid"),
         ('"text"', "invalid"),
-        ('{"a":1,"a":2}', "invalid"),
+        ('{"a":1,"a":2}', None),
         ('{"a": null, "b": "Śrīvale"}', None),
         ('  {"a": {"b": [1, 2]}}  ', None),
     ],
@@ -103,3 +103,10 @@ def test_bill_summary_counts_bad_bills(spark):
     doc = payloads.parse_json_object("m")
     row = df.select(payloads.bill_summary(doc, payloads.container_count("m")).alias("s")).first().s
     assert (row.bad_bills, row.good_total) == (2, 12.0)
+
+
+def test_repeated_key_is_not_quarantined(spark):
+    texts = ['{"a": 1, "a": 2}', "{'a': 1}", '{"a": 1, "a": 2} x', '{"a": 1, "a": ', '["a"]']
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in frame.select(payloads.payload_problem("t")).collect()]
+    assert got == [None, "invalid", "invalid", "invalid", "invalid"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +111,12 @@ def test_epochs_lags_and_hours_ignore_the_session_time_zone(spark):
     assert found[0] == found[1]
     assert [r[0] for r in found[0]] == [1741487400000, -1000, 1751328000000]
     assert found[0][0][1:] == (95_400_000_000, "2025-03-09 02:00:00")
+
+
+@pytest.mark.parametrize("year", [1, 9999])
+def test_epochs_of_the_first_and_last_year(spark, year):
+    at = datetime(year, 6, 1, 12)
+    expected = (at - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    frame = spark.range(1).select(F.lit(f"{year:04d}-06-01 12:00:00").cast("timestamp_ntz").alias("t"))
+    row = frame.select(times.wall_clock_epoch_ms("t"), times.shifted_epoch_ms("t", "Asia/Kolkata")).first()
+    assert row[0] == expected and abs(row[1] - expected - 19_800_000) <= 1_480_000  # local mean time before 1906
