@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -28,15 +29,18 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 
 ID_BYTES = 4
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+FAR_CHARACTERS = re.compile("[^\\x00-\u024f]")
+"""Beyond Latin, Python's Unicode tables and those of a tokenizer file may be of different versions."""
 
 
 class WordEncoder:
     """Token ids of white-space separated words as little-endian 32-bit integers, cached by word.
 
     A new word is normalised and split as the tokenizer file says, and the file's model
-    turns each part into ids; parts are cached too, as words share them. The few words
-    whose result depends on more than that go through the whole tokenizer.
+    turns each part into ids; parts are cached too, as words share them. Words beyond Latin and the few
+    whose result depends on more than that go through the whole tokenizer. When the cache is full it becomes the older one, and
+    words that are met again move on to the new one, so frequent words are never forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -45,6 +49,7 @@ class WordEncoder:
         self.parts = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
@@ -54,15 +59,17 @@ class WordEncoder:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+                self.known, self.older = {}, self.known
+            if len(self.known_parts) > CACHED_WORDS:
                 self.known_parts.clear()
             for word in words:
                 if word not in self.known:
-                    self.known[word] = self.encode_word(word.decode("utf-8", "replace"))
+                    ids = self.older.get(word)
+                    self.known[word] = self.encode_word(word.decode("utf-8", "replace")) if ids is None else ids
             return b"".join(map(self.known.__getitem__, words))
 
     def encode_word(self, word: str) -> bytes:
-        if "<|" in word or "\u03a3" in word:  # special tokens; a capital sigma, whose lower case depends on its place
+        if "<|" in word or FAR_CHARACTERS.search(word):  # special tokens, other scripts
             return id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         ids = []
         for part in self.parts.findall(unicodedata.normalize("NFC", word).lower()):

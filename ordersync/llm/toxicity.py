@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 from ordersync.llm.words import plain_words
+from ordersync.workspace import materialize, new_work_dir
 
 #: Words for groups of people that can stand for each other in a sentence; each list ends with a neutral word.
 IDENTITY_TERMS = (
@@ -104,7 +105,7 @@ def train_toxicity(
         for value in utf8_values(batch, "text"):
             words = {w.decode("utf-8", "replace").lower() for w in plain_words(value)}
             terms = words & exchange.keys()
-            made["features"].append(text_features(words).tobytes())
+            made["features"].append(text_features(words).view(np.int64))
             other = [words - terms | {exchange[t][k] for t in terms} for k in (0, 1)] if terms else []
             made["swapped"].append([text_features(w).tobytes() for w in other])
         return made | {"swapped": pa.array(made["swapped"], pa.list_(pa.binary()))}
@@ -112,49 +113,77 @@ def train_toxicity(
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
     order = F.xxhash64("text")
     picked = [rows.where((F.col("label") == k) & F.col("text").isNotNull()).orderBy(order).limit(sample_per_label) for k in (0, 1)]
-    outputs = {"label": "int", "features": "binary", "swapped": "array<binary>"}
+    outputs = {"label": "int", "features": "array<bigint>", "swapped": "array<binary>"}
     made = map_batches(picked[0].unionByName(picked[1]), {"label": "label", "text": "text"}, featurize, outputs)
-    return fit(made.toArrow(), swap_penalty, sparsity)
+    made = materialize(made, new_work_dir(labelled.sparkSession, "toxicity-sample"))
+    names = telling_features(made)
+    return fit(known_features(made, names).toArrow(), names, swap_penalty, sparsity)
 
 
-def fit(sample: pa.Table, swap_penalty: float, sparsity: float, fewest_texts: int = 3, steps: int = 400) -> ToxicityModel:
+def telling_features(sample: DataFrame, fewest_texts: int = 3) -> np.ndarray:
+    """The features of at least ``fewest_texts`` toxic texts that are over twice as common there as in clean ones.
+
+    Weights are never negative, so a feature as common in clean texts could only get weight 0.
+    """
+    texts = dict(sample.groupBy("label").count().collect())
+    if len(texts) < 2:
+        return np.zeros(0, np.uint64)
+    toxic, clean = (F.count_if(F.col("label") == k) for k in (1, 0))
+    counts = sample.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(toxic.alias("toxic"), clean.alias("clean"))
+    telling = counts.where((F.col("toxic") >= fewest_texts) & (F.col("toxic") / texts[1] > 2 * F.col("clean") / texts[0]))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
+
+
+def known_features(sample: DataFrame, names: np.ndarray) -> DataFrame:
+    """Each text's label, the places of its features in ``names``, and those that each swap removes and adds, as 32-bit integers."""
+    shared = sample.sparkSession.sparkContext.broadcast(names)
+
+    def places(features: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.isin(shared.value, features, assume_unique=True)).astype(np.int32)
+
+    def choose(batch: pa.RecordBatch) -> dict[str, object]:
+        made: dict[str, object] = {"label": batch.column(0), "features": [], "gone": [], "come": []}
+        for features, swapped in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+            text = places(features.values.to_numpy().view(np.uint64))
+            others = [places(np.frombuffer(o, np.uint64)) for o in swapped]
+            made["features"].append(text.tobytes())
+            made["gone"].append([np.setdiff1d(text, o, assume_unique=True).tobytes() for o in others])
+            made["come"].append([np.setdiff1d(o, text, assume_unique=True).tobytes() for o in others])
+        return made | {k: pa.array(made[k], pa.list_(pa.binary())) for k in ("gone", "come")}
+
+    outputs = {"label": "int", "features": "binary", "gone": "array<binary>", "come": "array<binary>"}
+    return map_batches(sample, {c: c for c in ("label", "features", "swapped")}, choose, outputs)
+
+
+def fit(sample: pa.Table, names: np.ndarray, swap_penalty: float, sparsity: float, steps: int = 400) -> ToxicityModel:
     """Logistic regression with non-negative sparse weights and the swap penalty, by accelerated proximal gradient."""
     target = sample["label"].to_numpy().astype(float)
     if not 0 < target.sum() < len(target):
         share = target.mean() if len(target) else 0.0
         return ToxicityModel({}, 30.0 if share else -30.0)
-    texts = [np.frombuffer(f, np.uint64) for f in sample["features"].to_pylist()]
-    # A feature as common in clean texts as in toxic ones could only get weight 0. Finding the others
-    # one label at a time halves what the driver holds at once.
-    clean, in_clean = np.unique(np.concatenate([t for t, k in zip(texts, target, strict=True) if not k]), return_counts=True)
-    names, in_toxic = np.unique(np.concatenate([t for t, k in zip(texts, target, strict=True) if k]), return_counts=True)
-    names, in_toxic = names[in_toxic >= fewest_texts], in_toxic[in_toxic >= fewest_texts]
-    at = np.minimum(np.searchsorted(clean, names), max(0, len(clean) - 1))
-    also = np.where(clean[at] == names, in_clean[at], 0) if len(clean) else np.zeros(len(names))
-    names = names[in_toxic / target.sum() > 2 * also / (1 - target).sum()]
-    del clean, in_clean
-
-    def matrix(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Row and column of each known feature."""
-        known = [np.flatnonzero(np.isin(names, s, assume_unique=True)) for s in sets]
-        return np.repeat(np.arange(len(sets)), [len(k) for k in known]), np.concatenate([np.zeros(0, int), *known])
 
+    def matrix(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of each feature."""
+        known = [np.frombuffer(s, np.int32) for s in sets]
+        return np.repeat(np.arange(len(sets)), [len(k) for k in known]), np.concatenate([np.zeros(0, np.int32), *known])
+
+    texts = sample["features"].to_pylist()
     row, column = matrix(texts)
-    pairs = [(t, np.frombuffer(o, np.uint64)) for t, s in zip(texts, sample["swapped"].to_pylist(), strict=True) for o in s]
-    gone, come = (matrix([np.setdiff1d(p[k], p[1 - k], assume_unique=True) for p in pairs]) for k in (0, 1))
+    gone, come = (matrix([s for sets in sample[k].to_pylist() for s in sets]) for k in ("gone", "come"))
+    pairs = sum(map(len, sample["gone"].to_pylist()))
 
     def change(weights: np.ndarray) -> np.ndarray:
         """By how much each swap moves the score's logit."""
-        return sum(s * np.bincount(r, weights[c], len(pairs)) for s, (r, c) in ((1, gone), (-1, come)))
+        return sum(s * np.bincount(r, weights[c], pairs) for s, (r, c) in ((1, gone), (-1, come)))
 
     # Each label counts for half. Step sizes by feature: the curvature is at most a quarter of each
     # text's share times its number of features, plus that of the swaps.
     balance = np.where(target == 1, 0.5 / target.sum(), 0.5 / (1 - target).sum())
     sizes = np.bincount(row, minlength=len(texts)) + 1
     curvature = 0.25 * np.bincount(column, (balance * sizes)[row], len(names)) + 1e-9
-    swap_sizes = sum(np.bincount(r, minlength=len(pairs)) for r, _ in (gone, come))
+    swap_sizes = sum(np.bincount(r, minlength=pairs) for r, _ in (gone, come))
     for r, c in (gone, come):
-        curvature += 2 * swap_penalty / max(1, len(pairs)) * np.bincount(c, swap_sizes[r], len(names))
+        curvature += 2 * swap_penalty / max(1, pairs) * np.bincount(c, swap_sizes[r], len(names))
     weights = ahead = np.zeros(len(names))
     intercept = intercept_ahead = 0.0
     momentum = 1.0
@@ -162,7 +191,7 @@ def fit(sample: pa.Table, swap_penalty: float, sparsity: float, fewest_texts: in
         logit = np.clip(intercept_ahead + np.bincount(row, ahead[column], len(texts)), -30, 30)
         error = balance * (1 / (1 + np.exp(-logit)) - target)
         slope = np.bincount(column, error[row], len(names)) + sparsity
-        moved = change(ahead) * 2 * swap_penalty / max(1, len(pairs))
+        moved = change(ahead) * 2 * swap_penalty / max(1, pairs)
         for s, (r, c) in ((1, gone), (-1, come)):
             slope += s * np.bincount(c, moved[r], len(names))
         new = np.maximum(0, ahead - slope / curvature)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import unicodedata
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import numpy as np
 from corpus import ODD_TEXTS, frame, words
 from tokenizers import Tokenizer
 
-from ordersync.llm.best_fit_packing import pack_best_fit, tokenized_pieces
+from ordersync.llm.best_fit_packing import WordEncoder, id_bytes, pack_best_fit, tokenized_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -48,3 +49,12 @@ def test_few_open_sequences_still_place_everything(spark):
 
 def test_no_documents(spark):
     assert pack_best_fit(tokenized_pieces(frame(spark, []), FILE)).count() == 0
+
+
+def test_ids_of_all_characters():
+    characters = [c for c in map(chr, range(0x21, 0x30000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co", "Zs", "Zl", "Zp")]
+    texts = ["".join(f"a{c}B " for c in characters[k : k + 500]) for k in range(0, len(characters), 500)]
+    tokenizer = Tokenizer.from_file(FILE)
+    encoder = WordEncoder(FILE)
+    for text in texts:
+        assert encoder.encode(text.encode()) == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)

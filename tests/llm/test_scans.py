@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 
 import pytest
-from corpus import ODD_TEXTS, frame
+from corpus import ODD_TEXTS, frame, words
+from pyspark.sql import functions as F
 
 from ordersync.llm.license_scan import parse_expression, scan_licenses
 from ordersync.llm.pseudonyms import luhn_digit, permute, pseudonymize, pseudonymize_documents
-from ordersync.llm.repeated_units import documents_without_repeated_lines, repeated_lines, repeated_units, without_repeated_units
+from ordersync.llm.repeated_units import documents_without_repeated_lines, repeated_lines, repeated_passages, repeated_units, without_repeated_units
 from ordersync.llm.secret_scan import find_secrets, without_secrets
 
 
@@ -116,3 +119,41 @@ def test_documents_lose_repeated_lines_of_any_length(spark, scratch):
     frame(spark, ["Menu\n\nfirst", "menu\nsecond", None]).write.parquet(f"{scratch}/documents.parquet")
     rows = sorted((r.doc_id, r.text, [tuple(s) for s in r.kept_spans]) for r in documents_without_repeated_lines(spark, scratch).collect())
     assert rows[:2] == [(1, "Menu\n\nfirst", [(0, 4), (5, 5), (6, 11)]), (2, "second", [(5, 11)])] and rows[2][1] is None
+
+
+def test_documents_without_ids_keep_what_is_their_own(spark):
+    docs = frame(spark, [(None, "shared line\nunique one"), (None, "unique two\nshared line"), (None, "unique one more\nshared line")])
+    texts = {r.text for r in without_repeated_units(docs.withColumn("cut_starts", F.lit(1)), fewest_words=1).collect()}
+    assert all(any(own in t for t in texts) for own in ("unique one", "unique two", "unique one more"))
+    assert sum("shared line" in t for t in texts) == 1
+
+
+def test_repeated_passages_match_a_plain_search(spark):
+    rng = random.Random(11)
+    shared = [[" ".join(words(rng, 9)) for _ in range(5)] for _ in range(4)]
+    texts = []
+    for k in range(60):
+        own = [" ".join(words(rng, rng.randrange(3, 20))) for _ in range(6)] + ["Menu", "of"]
+        at = rng.randrange(len(own))
+        texts.append(". ".join(own[:at] + (shared[k % 4] if k % 3 == 0 else []) + own[at:]) + ".\n\n")
+    texts += [*ODD_TEXTS[:5], (7, texts[6])]
+    docs = frame(spark, texts)
+    rows = docs.collect()
+    units = [[(m.start(), m.end(), m[0].lower().split()) for m in re.finditer(r"[^\n.!?]+", r.text or "") if m[0].split()] for r in rows]
+    places = defaultdict(set)
+    for r, parts in zip(rows, units):
+        for start, _, unit in parts:
+            places[" ".join(unit)].add((r.doc_id, r.text, start))
+    expected = set()
+    for r, parts in zip(rows, units):
+        run = []
+        for start, end, unit in [*parts, (0, 0, [])]:
+            if unit and len(places[" ".join(unit)]) > 1:
+                run.append((start, end, len(unit)))
+                continue
+            if sum(n for *_, n in run) >= 30:
+                expected.add((r.doc_id, run[0][0], run[-1][1], sum(n for *_, n in run)))
+            run = []
+    got = repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start, r.end, r.n_words) for r in got} == expected and len(got) == len(expected) >= 20
+    assert sum(r.kept for r in got) >= 1
