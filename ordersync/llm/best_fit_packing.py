@@ -15,9 +15,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -29,11 +30,26 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ordersync.llm.batches import map_batches, type_of, utf8_values
 
 ID_BYTES = 4
-CACHED_WORDS = 100_000
+CACHED_WORDS = 400_000
 FAR_CHARACTERS = re.compile("[^\\x00-\u024f]")
 """Beyond Latin, Python's Unicode tables and those of a tokenizer file may be of different versions."""
 
 
+class KnownWords(dict):
+    """Words and their ids. A word that is missing is taken from ``older`` words, or else encoded, and then known."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[bytes, bytes]):
+        super().__init__()
+        self.encode, self.older = encode, older
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word.decode("utf-8", "replace"))
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of white-space separated words as little-endian 32-bit integers, cached by word.
 
@@ -48,33 +64,26 @@ class WordEncoder:
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self.parts = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.known = KnownWords(self.encode_word, {})
         self.known_parts: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text, end to end."""
-        words = text.split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > CACHED_WORDS:
-                self.known, self.older = {}, self.known
-            if len(self.known_parts) > CACHED_WORDS:
-                self.known_parts.clear()
-            for word in words:
-                if word not in self.known:
-                    ids = self.older.get(word)
-                    self.known[word] = self.encode_word(word.decode("utf-8", "replace")) if ids is None else ids
-            return b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            self.known = KnownWords(self.encode_word, self.known)
+            self.known.older.older = {}
+            self.known_parts = {}
+        return b"".join(map(self.known.__getitem__, text.split()))
 
     def encode_word(self, word: str) -> bytes:
         if "<|" in word or FAR_CHARACTERS.search(word):  # special tokens, other scripts
             return id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         ids = []
-        for part in self.parts.findall(unicodedata.normalize("NFC", word).lower()):
+        plain = word.isascii()
+        for part in self.parts.findall(word.lower() if plain else unicodedata.normalize("NFC", word).lower()):
             if part not in self.known_parts:
-                (spelled, _), = self.byte_level.pre_tokenize_str(part)
+                # Printable ASCII characters stand for their own bytes; control characters don't.
+                spelled = part if plain and part.isprintable() else self.byte_level.pre_tokenize_str(part)[0][0]
                 self.known_parts[part] = id_bytes([t.id for t in self.tokenizer.model.tokenize(spelled)])
             ids.append(self.known_parts[part])
         return b"".join(ids)
@@ -82,7 +91,7 @@ class WordEncoder:
 
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 ENCODERS: dict[str, WordEncoder] = {}
