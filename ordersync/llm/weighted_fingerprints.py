@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersync.workspace import materialize, new_work_dir
+
 SAMPLES = 32
 DIGITS = 4
 """Hexadecimal digits that a fingerprint keeps of each sample."""
@@ -67,20 +69,43 @@ def draw(term: Column, log_weight: Column, sample: int) -> Column:
     return F.shiftleft(((log_time + 100) * (1 << 25)).cast("bigint"), 31).bitwiseOR(bits(F.xxhash64(first, t), 0, 31))
 
 
+def common_draws(rows: DataFrame, *, text: str = "text", samples: int = SAMPLES, most: int = 50_000) -> DataFrame:
+    """The draws of the ``most`` frequent words and weights of a corpus, which make up most of any of its texts.
+
+    Given to ``text_fingerprints`` they spare it that work; the fingerprints stay the same. At 8 bytes a sample
+    the table has a bounded size (13 MB) whatever the corpus.
+    """
+    terms = rows.select(F.explode(term_weights(F.col(f"`{text}`"))).alias("t")).select("t.term", "t.weight")
+    common = terms.groupBy("term", "weight").count().orderBy(F.desc("count"), "term", "weight").limit(most)
+    drawn = F.array(*[draw(F.col("term"), F.log("weight"), i) for i in range(samples)])
+    return materialize(common.select("term", "weight", drawn.alias("known")), new_work_dir(rows.sparkSession, "draws"))
+
+
 def text_fingerprints(
-    rows: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",), samples: int = SAMPLES
+    rows: DataFrame,
+    *,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    samples: int = SAMPLES,
+    common: DataFrame | None = None,
 ) -> DataFrame:
     """The ``fingerprint`` of every text, beside the columns ``keep``: hexadecimal, four digits for each sample.
 
     Rows that agree in those columns and in their text give one row. Equal texts have equal fingerprints, as have
     texts with the same words in any order. A null, empty or blank text has an empty fingerprint.
     Texts of any length are read whole. Other columns, whatever their names, are not read.
+    ``common`` may pass the table of ``common_draws`` with the same number of samples.
     """
     kept = [F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(keep)]
     whole = F.xxhash64(F.col(f"`{text}`")).alias("same_text")
     terms = rows.select(*kept, whole, F.explode_outer(term_weights(F.col(f"`{text}`"))).alias("t"))
-    weighted = terms.select("*", F.col("t.term").alias("term"), F.log("t.weight").alias("log_weight"))
-    drawn = [F.min(draw(F.col("term"), F.col("log_weight"), i)).alias(f"draw_{i}") for i in range(samples)]
+    weighted = terms.select("*", F.col("t.term").alias("term"), F.col("t.weight").alias("weight")).drop("t")
+    weighted = weighted.withColumn("log_weight", F.log("weight"))
+    draws = [draw(F.col("term"), F.col("log_weight"), i) for i in range(samples)]
+    if common is not None:
+        weighted = weighted.join(F.broadcast(common), ["term", "weight"], "left")
+        draws = [F.coalesce(F.get("known", F.lit(i)), d) for i, d in enumerate(draws)]
+    drawn = [F.min(d).alias(f"draw_{i}") for i, d in enumerate(draws)]
     grouped = weighted.groupBy(*[f"kept_{i}" for i in range(len(keep))], "same_text").agg(*drawn)
     low = F.lit((1 << 4 * DIGITS) - 1).cast("bigint")
     written = F.transform(

@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from corpus import ODD_TEXTS, edited, frame, words
-from ordersync.llm.weighted_fingerprints import DIGITS, likeness, term_weights, text_fingerprints
+from ordersync.llm.weighted_fingerprints import DIGITS, common_draws, likeness, term_weights, text_fingerprints
 
 
 def similarity(one: list[str], other: list[str]) -> float:
@@ -49,3 +49,11 @@ def test_odd_texts(spark):
 def test_likeness_of_empty_fingerprints(spark):
     row = spark.range(1).select(likeness(F.lit(""), F.lit("")), likeness(F.lit(""), F.lit("00ff"))).first()
     assert tuple(row) == (1.0, 0.0)
+
+
+def test_known_draws_change_nothing(spark):
+    rng = random.Random(6)
+    texts = frame(spark, [" ".join(words(rng, 80, 30)) for _ in range(30)] + ODD_TEXTS)
+    plain = text_fingerprints(texts, samples=8).collect()
+    common = common_draws(texts, samples=8, most=40)
+    assert common.count() == 40 and sorted(text_fingerprints(texts, samples=8, common=common).collect()) == sorted(plain)
