@@ -31,8 +31,8 @@ from ordersync.llm.batches import map_batches, type_of, utf8_values
 
 ID_BYTES = 4
 CACHED_WORDS = 400_000
-FAR_CHARACTERS = re.compile("[^\\x00-\u024f]")
-"""Beyond Latin, Python's Unicode tables and those of a tokenizer file may be of different versions."""
+FAR_CHARACTERS = re.compile(r"[^\t-\r\x20-\u024f]")
+"""Control characters and those beyond Latin, where Python and a tokenizer file may disagree."""
 
 
 class KnownWords(dict):

@@ -52,7 +52,7 @@ def test_no_documents(spark):
 
 
 def test_ids_of_all_characters():
-    characters = [c for c in map(chr, range(0x21, 0x30000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co", "Zs", "Zl", "Zp")]
+    characters = [c for c in map(chr, range(1, 0x30000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co", "Zs", "Zl", "Zp")]
     texts = ["".join(f"a{c}B " for c in characters[k : k + 500]) for k in range(0, len(characters), 500)]
     tokenizer = Tokenizer.from_file(FILE)
     encoder = WordEncoder(FILE)
