@@ -179,9 +179,14 @@ def host_templates(pages: DataFrame, *, share: float, fewest_pages: int) -> Data
 
 
 def slot_text(page: str | None, template: set[int]) -> str:
-    """The main text among what the template leaves of a page."""
+    """The main text among what the template leaves of a page.
+
+    Text in an article is the page's own, however many pages share it. So is all text of a page
+    that the template would leave empty, as where a host's pages are copies of one.
+    """
     _, pieces = read_page(page or "")
-    left = [p for p in pieces if not p.other and not (template and token(f"{p.path} {p.text}") in template)]
+    own = [p for p in pieces if not p.other]
+    left = [p for p in own if p.article or not (template and token(f"{p.path} {p.text}") in template)] or own
     if any(p.article for p in left):
         left = [p for p in left if p.article]
     else:  # without an article element, containers that mostly hold links are menus

@@ -27,6 +27,16 @@ def test_what_all_pages_of_a_host_share_is_template(spark):
     assert texts(spark, rows) == [f"Story {n} of many " + ("Seen twice" if n < 2 else f"Only {n}") for n in range(12)]
 
 
+def test_copies_and_shared_paragraphs_stay_whole(spark):
+    article = "<body><div id=top>Site</div><article><p>Shared start</p><p>Story {}</p></article></body>"
+    plain = "<body><div><p>One text</p><p>on every page</p></div></body>"
+    for n in (9, 10):
+        rows = [(f"http://d.example/{k}", article.format(1)) for k in range(n)]
+        rows += [(f"http://e.example/{k}", article.format(k)) for k in range(n)] + [(f"http://f.example/{k}", plain) for k in range(n)]
+        expected = ["Shared start Story 1"] * n + [f"Shared start Story {k}" for k in range(n)] + ["One text on every page"] * n
+        assert texts(spark, rows) == expected
+
+
 def test_names_of_containers_exclude_no_article(spark):
     page = "<body><nav>Menu</nav><div class='{}'><div class=sidebar>Links</div><{}><p>Story</p><div class=comments>Nice</div></{}></div></body>"
     cases = [("content no-sidebar", "article"), ("page has-left-sidebar", "div"), ("search-page", "article"), ("share", "main"), ("sidebar", "div")]
