@@ -122,6 +122,7 @@ def merge_upsert(
     evolve_schema: bool = True,
     broadcast_source: bool = False,
     null_keys_match: bool = False,
+    deleted: DataFrame | None = None,
 ) -> DataFrame:
     """The target after upserting ``source`` (see the module docstring).
 
@@ -132,6 +133,8 @@ def merge_upsert(
     NULL keys match nothing, so such source rows are always inserted. With
     ``null_keys_match`` they match each other like any other key.
 
+    ``deleted`` holds the keys, none of them in ``source``, whose matchable target rows go.
+
     ``broadcast_source`` picks the plan for a source known to be small: the
     matchable target is streamed against the broadcast source and is never
     shuffled.  Otherwise both sides are hash-partitioned on the key; the joins
@@ -174,7 +177,11 @@ def merge_upsert(
     def maybe_broadcast(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if broadcast_source else df
 
-    updated_or_kept = project(t_live.join(maybe_broadcast(s_renamed), on, "left"))
+    kept = t_live
+    if deleted is not None:
+        gone = deleted.select([F.col(k).alias(_S + k) for k in keys])
+        kept = t_live.join(maybe_broadcast(gone), on, "left_anti")
+    updated_or_kept = project(kept.join(maybe_broadcast(s_renamed), on, "left"))
     matched_keys = (
         t_live.select(*keys)
         .join(maybe_broadcast(s_renamed.select([_S + k for k in keys])), on, "left_semi")

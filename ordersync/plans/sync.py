@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersync.functions.times import as_utc, ntz_literal, utc_date_from_local, window_bounds
@@ -51,6 +51,7 @@ def sync_batch(
     evolve_schema: bool = True,
     work_dir: str | None = None,
     broadcast_max_rows: int = 200_000,
+    deleted_when: Column | None = None,
 ) -> UpsertResult:
     """Upsert one batch of source rows into the target table at ``target_path``.
 
@@ -59,10 +60,17 @@ def sync_batch(
     merged in place.  Fails with ``TargetMissingError`` when the target does
     not exist, before any work is done.  Batches of at most
     ``broadcast_max_rows`` rows are broadcast to the merge.
+
+    An order whose latest version meets ``deleted_when`` is removed from the
+    matchable part of the target instead of being upserted.
     """
     target = read_partitioned_table(spark, target_path)
     work = work_dir or new_work_dir(spark, f"{preset.name}-sync")
     source = materialize(preset.prepare(batch, as_of), f"{work}/source")
+    deleted = None
+    if deleted_when is not None:
+        gone = F.coalesce(deleted_when, F.lit(False))
+        source, deleted = source.where(~gone), source.where(gone).select(*preset.key)
     return upsert_into_table(
         spark,
         source,
@@ -74,6 +82,7 @@ def sync_batch(
         evolve_schema=evolve_schema,
         target=target,
         broadcast_max_rows=broadcast_max_rows,
+        deleted=deleted,
     )
 
 

@@ -18,12 +18,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersync.operators import audits, history, reports, schedule
+from ordersync.functions.times import ntz_literal, utc_to_local, wall_clock
+from ordersync.operators import audits, baskets, customers, forecast, history, reports, schedule
 from ordersync.operators.merge import horizon_cutoff, merge_change_counts, merge_change_feed
 from ordersync.operators.rows import dedup_by_key, lookback_window_filter
 from ordersync.plans import presets, sync
+from ordersync.plans.all_orders import all_orders
 from ordersync.plans.presets import FOOD, GROCERY, SyncPreset
-from ordersync.sinks.partitioned_table import read_partitioned_table
+from ordersync.sinks.partitioned_table import create_partitioned_table, read_partitioned_table
 from ordersync.sources.tables import ParquetWindowReader, read_table
 from ordersync.streaming import current_state, hourly_counts, stream_sync
 from ordersync.workspace import materialize, new_work_dir
@@ -35,6 +37,9 @@ BACKFILL_MINUTES = 10_080
 HORIZON_DAYS = 3
 CATCHUP_FIRST = datetime(2025, 3, 21, 13, 0, 0)
 CATCHUP_LAST = STANDARD_AS_OF
+FORECAST_FIRST = datetime(2025, 3, 23, 0, 0, 0)
+"""First hour of the demand forecast, on the local clock."""
+FORECAST_LAST = datetime(2025, 3, 28, 23, 0, 0)
 
 
 def _food(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,6 +50,11 @@ def _grocery(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, GROCERY.source_table)
 
 
+def _grocery_with_cancellations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All grocery versions: the order system writes cancelled ones to a table of their own."""
+    return _grocery(spark, base_dir).unionByName(read_table(spark, base_dir, "grocery_cancellations"))
+
+
 def _source(spark: SparkSession, base_dir: str, preset: SyncPreset) -> DataFrame:
     return read_table(spark, base_dir, preset.source_table)
 
@@ -215,8 +225,7 @@ def grocery_order_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def grocery_cancellations_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily grocery orders whose latest version, over orders and cancellations, is a cancellation, per store."""
-    versions = _grocery(spark, base_dir).unionByName(read_table(spark, base_dir, "grocery_cancellations"))
-    cancelled = GROCERY.latest(versions).where("order_status = 'CANCELLED'")
+    cancelled = GROCERY.latest(_grocery_with_cancellations(spark, base_dir)).where("order_status = 'CANCELLED'")
     return reports.grocery_cancellations_by_store(GROCERY.derived(cancelled))
 
 
@@ -225,6 +234,37 @@ def grocery_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.grocery_product_sales(grocery_latest_versions(spark, base_dir))
 
 
+def grocery_products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of grocery products that share an order, with how much more often than chance they do."""
+    return baskets.bought_together(baskets.basket_products(grocery_latest_versions(spark, base_dir)))
+
+
+def customer_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week of first order, the customers who order again in each later week, over both feeds."""
+    food = _food(spark, base_dir).select("customer_id", F.to_date("created_on").alias("day"))
+    local = F.to_date(utc_to_local("created_at", FOOD.zone))
+    return customers.weekly_retention(
+        food.unionByName(_grocery_with_cancellations(spark, base_dir).select("customer_id", local.alias("day")))
+    )
+
+
+def food_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected food orders per city and hour for the six days after the standard run time, beside the actual ones."""
+    now = wall_clock(STANDARD_AS_OF, FOOD.zone)
+    # Cities are read before the latest versions are chosen, so payloads aren't shuffled.
+    versions = presets.food_payload_fields(_food(spark, base_dir)).select("id", "created_on", "updated_on", "city")
+    known = FOOD.latest(versions.where((F.col("created_on") < ntz_literal(now)) & (F.col("updated_on") < ntz_literal(now))))
+    expected = forecast.hourly_demand_forecast(known, now, FORECAST_FIRST, FORECAST_LAST)
+    return forecast.beside_actual(expected, FOOD.latest(versions))
+
+
+def all_orders_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A new table of all food and grocery orders with shared columns, partitioned by UTC date."""
+    path = new_work_dir(spark, "all-orders")
+    create_partitioned_table(all_orders(_food(spark, base_dir), _grocery_with_cancellations(spark, base_dir)), path)
+    return read_partitioned_table(spark, path)
+
+
 def food_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of every food order with its validity period, written as a table."""
     bills = presets.food_payload_fields(_food(spark, base_dir), FOOD.payload_col)
@@ -394,6 +434,16 @@ def grocery_order_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return _synced(spark, base_dir, GROCERY, BACKFILL_MINUTES, "backfill")
 
 
+def grocery_sync_with_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The week-long grocery backfill that also removes cancelled orders from the target."""
+    path = _seeded_target(spark, base_dir, GROCERY, "with-deletes")
+    sync.run_sync(
+        spark, _grocery_with_cancellations(spark, base_dir), path, GROCERY, STANDARD_AS_OF, BACKFILL_MINUTES,
+        horizon_days=HORIZON_DAYS, deleted_when=F.col("order_status") == "CANCELLED",
+    )
+    return read_partitioned_table(spark, path)
+
+
 def food_order_sync_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """The food backfill run twice with the same run time, the second on the first's output."""
     return _synced(spark, base_dir, FOOD, BACKFILL_MINUTES, "replay", runs=2)

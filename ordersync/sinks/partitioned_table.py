@@ -155,6 +155,7 @@ def upsert_into_table(
     broadcast_max_rows: int = 200_000,
     target: DataFrame | None = None,
     null_keys_match: bool = False,
+    deleted: DataFrame | None = None,
 ) -> UpsertResult:
     """Upsert ``source`` into the table at ``path`` in place (see ``merge_upsert``).
 
@@ -163,23 +164,26 @@ def upsert_into_table(
     target is never shuffled; larger ones use shuffled joins.
     ``work_dir`` must be a fresh folder on storage every executor can reach.
     ``target`` may pass the table as already opened with ``read_partitioned_table``.
+    ``deleted``, read several times too, holds the keys whose matchable rows are removed.
     """
     stored = read_table_schema(spark, path)
     if target is None:
         target = read_partitioned_table(spark, path)
     keys = tuple(keys)
     source_rows = source.count()
-    if source_rows == 0:
+    joined_rows = source_rows + (0 if deleted is None else deleted.count())
+    if joined_rows == 0:
         return UpsertResult((), (), 0)
 
-    broadcast_source = source_rows <= broadcast_max_rows
+    broadcast_source = joined_rows <= broadcast_max_rows
     merged = merge_upsert(
         target, source, keys, date_col=date_col, cutoff=cutoff, evolve_schema=evolve_schema,
-        broadcast_source=broadcast_source, null_keys_match=null_keys_match,
+        broadcast_source=broadcast_source, null_keys_match=null_keys_match, deleted=deleted,
     )
 
-    # Partitions that change: where source rows land and where replaced rows lived.
-    src_keys = source.select([F.col(k).alias(f"__source_{k}") for k in keys])
+    # Partitions that change: where source rows land and where replaced and deleted rows lived.
+    changed_keys = source.select(*keys) if deleted is None else source.select(*keys).union(deleted.select(*keys))
+    src_keys = changed_keys.select([F.col(k).alias(f"__source_{k}") for k in keys])
     can_match = F.lit(True) if null_keys_match else keys_present(keys)
     replaced_from = (
         target.where(in_horizon(date_col, cutoff) & can_match)

@@ -505,6 +505,46 @@ SELECT dt, json_extract_string(item, '$.name') AS product, count(DISTINCT COALES
 FROM (SELECT *, {_gmv('alone')} AS value FROM items) GROUP BY 1, 2"""
 
 
+_GROCERY_VERSIONS = "(SELECT * FROM grocery_orders UNION ALL BY NAME SELECT * FROM grocery_cancellations)"
+
+
+def _grocery_sync_with_deletes() -> str:
+    """The grocery backfill over orders and cancellations, with cancelled orders removed from the target first."""
+    source = _grocery_current(f"(SELECT * FROM {_GROCERY_VERSIONS} WHERE {_GROCERY_WINDOW_WEEK})")
+    cancelled = f"SELECT id FROM ({source}) WHERE order_status = 'CANCELLED' AND id IS NOT NULL"
+    kept = f"(SELECT * FROM grocery_sync_target WHERE dt IS NULL OR dt < {_CUTOFF} OR id IS NULL OR id NOT IN ({cancelled}))"
+    upserts = f"SELECT * FROM ({source}) WHERE order_status IS DISTINCT FROM 'CANCELLED'"
+    return _merge(upserts, kept, _GROCERY_TARGET_COLUMNS, [], ["payment_mode"], _CUTOFF)
+
+
+GROCERY_SYNC_WITH_DELETES = _grocery_sync_with_deletes()
+
+_FOOD_BILLS = f"(SELECT id, created_on, updated_on, customer_id, order_status, gmv_total FROM ({_food_enriched('food_orders')}))"
+ALL_ORDERS_TABLE = f"""SELECT 'food' AS vertical, id, customer_id, order_status, created_on - {_LOCAL_SHIFT} AS created_utc,
+  updated_on - {_LOCAL_SHIFT} AS updated_utc, CAST(created_on - {_LOCAL_SHIFT} AS DATE) AS dt, CAST(gmv_total AS DOUBLE) AS order_value
+FROM ({_latest(_FOOD_BILLS, "updated_on", "created_on, customer_id, order_status, gmv_total")})
+UNION ALL
+SELECT 'grocery', id, customer_id, order_status, created_at, updated_at, dt, gmv FROM ({_grocery_current(_GROCERY_VERSIONS)})"""
+
+CUSTOMER_WEEKLY_RETENTION = f"""WITH days AS (
+  SELECT customer_id, date_trunc('week', created_on)::DATE AS week FROM food_orders WHERE created_on IS NOT NULL
+  UNION SELECT customer_id, date_trunc('week', created_at + {_LOCAL_SHIFT})::DATE FROM {_GROCERY_VERSIONS} WHERE created_at IS NOT NULL),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY customer_id) AS cohort_week FROM days),
+sizes AS (SELECT cohort_week, count(DISTINCT customer_id) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS customers, cohort_size, count(*) / cohort_size AS retention
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size"""
+
+GROCERY_PRODUCTS_BOUGHT_TOGETHER = f"""WITH items AS (
+  SELECT COALESCE(id, -1) AS o, unnest(CAST(json_extract(metadata, '$.bill.billedItems') AS JSON[])) AS item
+  FROM ({GROCERY_LATEST_VERSIONS}) WHERE {_valid('metadata')} AND json_type(metadata, '$.bill.billedItems') = 'ARRAY'),
+p AS (SELECT DISTINCT o, json_extract_string(item, '$.name') AS product FROM items WHERE json_extract_string(item, '$.name') IS NOT NULL),
+k AS (SELECT product, count(*) AS n FROM p GROUP BY 1),
+pairs AS (SELECT a.product AS a, b.product AS b, count(*) AS n FROM p a JOIN p b ON a.o = b.o AND a.product < b.product GROUP BY 1, 2)
+SELECT a AS product_a, b AS product_b, pairs.n AS orders, ka.n AS orders_a, kb.n AS orders_b,
+  CAST(pairs.n AS DOUBLE) * (SELECT count(DISTINCT o) FROM p) / (CAST(ka.n AS DOUBLE) * kb.n) AS lift
+FROM pairs JOIN k ka ON ka.product = a JOIN k kb ON kb.product = b"""
+
+
 def reference_sql() -> dict[str, str]:
     """``{job name: DuckDB SQL}`` for every job whose result plain SQL states."""
     return {

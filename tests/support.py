@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 
-TABLES = ("food_orders", "grocery_orders", "food_sync_target", "grocery_sync_target", "sync_runs")
+TABLES = ("food_orders", "grocery_orders", "food_sync_target", "grocery_sync_target", "grocery_cancellations", "sync_runs")
 
 
 def data_dir(scale: str) -> str:
