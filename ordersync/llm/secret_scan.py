@@ -3,7 +3,7 @@
 Every long string with a digit in it is a candidate, and so is whatever is assigned to a word such as
 password, however short or plain. A random forest judges it by its length, its
 changes between kinds of characters, how much of it dictionary words cover, whether it is part of a path, and
-the words around it. It is trained on labelled findings; where a team has none of its own,
+the words around and in it. It is trained on findings that people have labelled; where a team has none,
 ``labelled_by_format`` takes those findings of the corpus whose format decides.
 
 All work on texts is done by built-in expressions.
@@ -11,18 +11,23 @@ All work on texts is done by built-in expressions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersync.llm.finding_labels import reviewed_finding_labels
 from ordersync.workspace import materialize, new_work_dir
 
 #: Strings of 12 characters or more, at least one a digit, that don't continue on the left.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+={0,2}"
-AROUND = 40
+AROUND = 60
+#: The neighbouring words that the forest sees: so many before and after a value.
+WORDS_BEFORE, WORDS_AFTER = 5, 3
+VOCABULARY = 500
 
 #: Words that stand near secrets, and near identifiers that are none.
 SECRET_WORDS = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|bearer|authorization)"
@@ -97,9 +102,35 @@ def secret_candidates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
 
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     found = rows.select("doc_id", F.explode(F.transform(candidates_in(whole), place)).alias("found")).select("doc_id", "found.*")
-    own = {n: f(F.col("value")).cast("double") for n, f in FEATURES.items()}
-    near = {n: f(F.col("before"), F.col("after")).cast("double") for n, f in CONTEXT_FEATURES.items()}
-    return found.withColumns(own | near)
+    return with_features(found)
+
+
+def words_near(value: Column, before: Column, after: Column) -> Column:
+    """The words before, in and after a value, lower-cased and marked by their place; names are split into words."""
+    words = lambda text, place: F.transform(
+        F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}"), F.lit(0)), lambda w: F.concat(F.lit(place), w)
+    )
+    last = F.reverse(F.slice(F.reverse(words(before, "<")), 1, WORDS_BEFORE))
+    # The empty word is always there, so no vocabulary is empty.
+    return F.concat(F.array(F.lit("")), last, words(value, "="), F.slice(words(after, ">"), 1, WORDS_AFTER))
+
+
+def with_features(findings: DataFrame) -> DataFrame:
+    """Findings (value, before, after) with what the forest judges them by."""
+    value, before, after = F.col("value"), F.col("before"), F.col("after")
+    own = {n: f(value).cast("double") for n, f in FEATURES.items()}
+    near = {n: f(before, after).cast("double") for n, f in CONTEXT_FEATURES.items()}
+    return findings.withColumns(own | near | {"words": words_near(value, before, after)})
+
+
+def labelled_by_people(labels: DataFrame) -> DataFrame:
+    """Reviewed findings (text_before, value, text_after, is_secret) as labelled candidates; those without a value are left out."""
+    before, after = F.coalesce("text_before", F.lit("")), F.coalesce("text_after", F.lit(""))
+    findings = labels.where("value <> '' AND is_secret IS NOT NULL").select(
+        "value", F.right(before, F.lit(AROUND)).alias("before"), F.left(after, F.lit(AROUND)).alias("after"),
+        F.col("is_secret").cast("double").alias("label"),
+    )
+    return with_features(findings)
 
 
 def label_by_format() -> Column:
@@ -119,19 +150,21 @@ def labelled_by_format(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", label_by_format()).where("label is not null")
 
 
-def train_secret_forest(labelled: DataFrame, *, sample_per_label: int = 10_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
+def train_secret_forest(labelled: DataFrame, *, sample_per_label: int = 10_000, trees: int = 40, depth: int = 12) -> PipelineModel | None:
     """A random forest over candidates with a label (1.0 or 0.0); None unless both labels occur.
 
     It is fitted to at most ``sample_per_label`` candidates of each label, chosen by a hash.
     """
     names = [*FEATURES, *CONTEXT_FEATURES]
-    rows = labelled.select("value", "label", *names)
+    rows = labelled.select("value", "label", "words", *names)
     parts = [rows.where(F.col("label") == k).orderBy(F.xxhash64("value"), *names).limit(sample_per_label) for k in (0.0, 1.0)]
     sample = materialize(parts[0].unionByName(parts[1]), new_work_dir(labelled.sparkSession, "findings"))
     if sample.select("label").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, probabilityCol="chances")
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(sample)
+    words = CountVectorizer(inputCol="words", outputCol="known_words", vocabSize=VOCABULARY, minDF=5, binary=True)
+    features = VectorAssembler(inputCols=[*names, "known_words"], outputCol="features")
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.2", seed=7, probabilityCol="chances")
+    return Pipeline(stages=[words, features, forest]).fit(sample)
 
 
 def judge_candidates(candidates: DataFrame, forest: PipelineModel | None, *, lowest: float = 0.5) -> DataFrame:
@@ -158,14 +191,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, *, doc_id:
     return judge_candidates(candidates, forest)
 
 
-def without_secrets(docs: DataFrame, *, mask: str = "[secret]", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_secrets(docs: DataFrame, labelled: DataFrame | None = None, *, mask: str = "[secret]", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with every secret in their texts replaced by ``mask``; n_chars, where there is one, follows.
 
     Documents without a candidate pass straight through; only the others are joined with their secrets.
     Rows without an id are matched with each other. Short or plain values, which can occur by chance, are
     masked only where they are assigned.
     """
-    found = find_secrets(docs, doc_id=doc_id, text=text).where("secret")
+    found = find_secrets(docs, labelled, doc_id=doc_id, text=text).where("secret")
     secrets = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.length("value"), "value")), asc=False).alias("found_values"))
     suspect = F.coalesce(F.size(candidates_in(F.col(f"`{text}`"))) > 0, F.lit(False))
     rows = docs.where(suspect).join(secrets.withColumnRenamed("doc_id", "found_id"), docs[doc_id].eqNullSafe(F.col("found_id")), "left")
@@ -184,7 +217,17 @@ def without_secrets(docs: DataFrame, *, mask: str = "[secret]", doc_id: str = "d
     return docs.where(~suspect).unionByName(changed.select(docs.columns))
 
 
+def reviewed_findings(spark: SparkSession, tables: str) -> DataFrame | None:
+    """The labelled findings of a folder of tables, or None where nobody has reviewed any."""
+    try:
+        return labelled_by_people(reviewed_finding_labels(spark, tables))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Every string of all documents that looks like a secret, with the SHA-256 of it in place of the value."""
-    found = find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))
+    found = find_secrets(spark.read.parquet(f"{tables}/documents.parquet"), reviewed_findings(spark, tables))
     return found.withColumn("value", F.sha2("value", 256)).withColumnRenamed("value", "value_sha256")
