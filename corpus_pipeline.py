@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersync.llm.best_fit_packing import pack_best_fit, tokenized_pieces
 from ordersync.llm.decontamination import remove_benchmark_passages
 from ordersync.llm.near_duplicates import first_of_each_group
-from ordersync.llm.secret_scan import without_secrets
+from ordersync.llm.secret_scan import reviewed_findings, without_secrets
 from ordersync.llm.toxicity import model_of_labels, without_toxic
 from ordersync.workspace import materialize, new_work_dir
 
@@ -35,8 +35,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents with keys, tokens and passwords masked."""
-    return without_secrets(docs)
+    """The documents with keys, tokens and passwords masked, as the reviews of earlier findings tell them apart."""
+    return without_secrets(docs, reviewed_findings(spark, tables))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
