@@ -297,8 +297,9 @@ def horizon_duplicate_forecast(
 ) -> DataFrame:
     """Keys a backfill would insert beside existing rows, because all their target rows lie outside the horizon."""
     live = in_horizon(date_col, cutoff)
+    ids = window_rows.where(F.col(key).isNotNull()).select(key).distinct()
     per_key = (
-        target.where(F.col(key).isNotNull())
+        target.join(ids, key, "left_semi")
         .groupBy(key)
         .agg(
             F.count_if(live).alias("__live"),
@@ -306,10 +307,8 @@ def horizon_duplicate_forecast(
             F.min(F.col(date_col)).alias("oldest_dt"),
         )
         .where(F.col("__live") == 0)
-        .drop("__live")
     )
-    ids = window_rows.where(F.col(key).isNotNull()).select(key).distinct()
-    return per_key.join(ids, key, "left_semi").select(F.col(key).alias("id"), "old_rows", "oldest_dt")
+    return per_key.select(F.col(key).alias("id"), "old_rows", "oldest_dt")
 
 
 def quarantine_to_table(source: DataFrame, payload_col: str, work_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -224,13 +224,14 @@ def merge_change_feed(
     ``replaced_rows``, the source version as ``version_col`` and
     ``previous_<version_col>``, the greatest version among the replaced rows.
 
-    The target is reduced to one row per key before the join, so the join
-    is one-to-one whatever the duplicates in the target.
+    The target is reduced to the source's keys and then to one row per key before
+    the join, so the join is one-to-one whatever the duplicates in the target.
     """
     keys = tuple(keys)
     live = in_horizon(date_col, cutoff)
     per_key = (
         target.where(keys_present(keys))
+        .join(source.select(*keys), list(keys), "left_semi")
         .groupBy(*keys)
         .agg(
             F.count_if(live).alias("__live_rows"),

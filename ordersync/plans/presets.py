@@ -90,11 +90,11 @@ def food_payload_fields(df: DataFrame, json_col: str = "order_details") -> DataF
         df.withColumn(doc_col, payloads.parse_json_object(json_col))
         .withColumns(
             {
-                "area": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["area"]),
-                "city": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["city"]),
+                "area": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["area"], json_col),
+                "city": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["city"], json_col),
                 "gmv_total": payloads.json_float(doc, FOOD_BILL_PATH),
-                "canceled_reason": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["canceled_reason"]),
-                "order_type": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["order_type"]),
+                "canceled_reason": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["canceled_reason"], json_col),
+                "order_type": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["order_type"], json_col),
             }
         )
         .drop(doc_col)
@@ -142,7 +142,7 @@ def grocery_payload_fields(
     """
     doc_col = "__grocery_doc"
     doc = F.col(doc_col)
-    fields = {name: payloads.json_text(doc, path) for name, path in GROCERY_PAYLOAD_PATHS.items()}
+    fields = {name: payloads.json_text_as_written(doc, path, json_col) for name, path in GROCERY_PAYLOAD_PATHS.items()}
     out = df.withColumn(doc_col, payloads.parse_json_object(json_col))
     cols = {
         "dp_order_type": fields["dp_order_type"],

@@ -488,8 +488,9 @@ def sync_idempotence_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def _backfill_feed(spark: SparkSession, base_dir: str, preset: SyncPreset) -> tuple[DataFrame, DataFrame]:
     target = read_table(spark, base_dir, preset.target_table)
     window = sync.window_rows(_source(spark, base_dir, preset), preset, STANDARD_AS_OF, BACKFILL_MINUTES)
+    versions = preset.latest(window.select(*preset.key, preset.updated_col))
     feed = merge_change_feed(
-        target, preset.latest(window), preset.key, version_col=preset.updated_col,
+        target, versions, preset.key, version_col=preset.updated_col,
         date_col=preset.date_col, cutoff=horizon_cutoff(STANDARD_AS_OF, HORIZON_DAYS),
     )
     return target, feed

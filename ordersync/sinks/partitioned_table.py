@@ -113,7 +113,8 @@ def _partition_values(files: Sequence[str], date_col: str) -> set[date | None]:
     return values
 
 
-def _partition_filter(date_col: str, dates: Sequence[date | None]) -> F.Column:
+def partition_filter(date_col: str, dates: Sequence[date | None]) -> F.Column:
+    """True for rows of the given date partitions; None stands for rows without a date."""
     values = [d for d in dates if d is not None]
     cond = F.col(date_col).isin(values) if values else F.lit(False)
     if any(d is None for d in dates):
@@ -163,7 +164,8 @@ def upsert_into_table(
     at most ``broadcast_max_rows`` rows are broadcast to the joins, so the
     target is never shuffled; larger ones use shuffled joins.
     ``work_dir`` must be a fresh folder on storage every executor can reach.
-    ``target`` may pass the table as already opened with ``read_partitioned_table``.
+    ``target`` may pass the table as already opened with ``read_partitioned_table``, reduced to
+    whole date partitions if no other can hold source dates or matching rows.
     ``deleted``, read several times too, holds the keys whose matchable rows are removed.
     """
     stored = read_table_schema(spark, path)
@@ -193,7 +195,7 @@ def upsert_into_table(
     touched = [r[0] for r in source.select(date_col).union(replaced_from).distinct().collect()]
 
     staging = f"{work_dir.rstrip('/')}/staged-{uuid.uuid4().hex}"
-    changed = merged.where(_partition_filter(date_col, touched))
+    changed = merged.where(partition_filter(date_col, touched))
     _gathered_by_date(changed, date_col).write.partitionBy(date_col).parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
     written = _partition_values(staged.inputFiles(), date_col)
@@ -246,6 +248,6 @@ def replace_table_rows(spark: SparkSession, path: str, rows: DataFrame, work_dir
     ).collect()  # a row per date
     written = [r[0] for r in changed if r[1]]
     emptied = [r[0] for r in changed if not r[1]]
-    fresh = staged.where(_partition_filter(date_col, written)) if written else None
+    fresh = staged.where(partition_filter(date_col, written)) if written else None
     _swap_partitions(fresh, spark, path, current.schema, date_col, emptied)
     return UpsertResult(tuple(sorted(written, key=str)), tuple(emptied), sum(r[2] for r in changed if r[1]))

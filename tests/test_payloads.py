@@ -110,3 +110,14 @@ def test_repeated_key_is_not_quarantined(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in frame.select(payloads.payload_problem("t")).collect()]
     assert got == [None, "invalid", "invalid", "invalid", "invalid"]
+
+
+@pytest.mark.parametrize("number", ["7", "7.0", "1e3", "1.50", "-0.5", "2E+2", "12345678901234567890.10", "0"])
+def test_numbers_keep_their_spelling(spark, number):
+    other = f'"x": {{"orderType": 3.25, "cityId": 3.25}}'
+    food = spark.createDataFrame([(f'{{{other}, "orderType": {number}, "cityDetails": {{"name": "{number}"}}}}',)], "order_details string")
+    got = food_payload_fields(food).first()
+    assert (got.order_type, got.city) == (number, number)
+    grocery = spark.createDataFrame([(f'{{{other}, "type": "7", "storeId" : {number}, "storeInfo": {{"cityId":{number}}}}}',)], "metadata string")
+    got = grocery_payload_fields(grocery).first()
+    assert (got.store_id, got.city, got.dp_order_type) == (number, number, "7")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,3 +136,20 @@ def test_null_ids_keep_one_row_over_batches_and_replays(spark, scratch, preset):
         current_state.upsert_current_state(batch, n, table, work, preset, STANDARD_AS_OF)
     got = read_partitioned_table(spark, table)
     assert row_set_difference(got.collect(), preset.prepare(src, STANDARD_AS_OF).select(*got.columns).collect()) == []
+
+
+def test_partitions_without_changed_orders_are_not_read(spark, scratch):
+    schema = "id bigint, created_on timestamp_ntz, updated_on timestamp_ntz, order_details string"
+    row = lambda i, day, hour: (i, datetime(2025, 3, day, 12), datetime(2025, 3, day, hour), None)
+    table = f"{scratch}/state"
+    current_state.upsert_current_state(spark.createDataFrame([row(1, 1, 13), row(2, 2, 13), row(3, 3, 13)], schema), 0, table, f"{scratch}/work", FOOD, STANDARD_AS_OF)
+    unread = f"{table}/dt=2025-03-03"
+    for name in os.listdir(unread):
+        if name.endswith(".parquet"):  # corrupted for the test, so that reading it fails
+            with open(f"{unread}/{name}", "wb") as f:
+                f.write(b"not a table")
+    # Order 1 moves to another date: its old partition is searched because the state remembers it.
+    moved = spark.createDataFrame([row(1, 2, 15)], schema).withColumn(current_state.DATES, F.expr("array(date'2025-03-01', date'2025-03-02')"))
+    current_state.upsert_current_state(moved, 1, table, f"{scratch}/work", FOOD, STANDARD_AS_OF)
+    left = read_partitioned_table(spark, table).where("dt < date'2025-03-03'").collect()
+    assert sorted((r.id, r.dt.day) for r in left) == [(1, 2), (2, 2)]
