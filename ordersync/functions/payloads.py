@@ -8,7 +8,7 @@ Extraction rules shared by all fields:
 
 * paths are case-sensitive (``CityDetails`` is not ``cityDetails``);
 * strings come back exactly as written, nested objects and arrays as JSON text, and
-  numbers as JSON text (in the payload's own spelling from ``json_text_as_written``);
+  numbers as JSON text (in the payload's own spelling from ``number_as_written``);
 * NULL, empty, truncated or otherwise invalid text, a document whose top level
   is not an object, a missing path and JSON ``null`` all give NULL.
 """
@@ -69,20 +69,20 @@ def json_text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
-def json_text_as_written(doc: Column, path: str, text: Column | str) -> Column:
-    """``json_text`` with numbers spelled as the payload ``text`` spells them, such as ``7.0``, ``1e3`` or ``1.50``.
+def number_as_written(value: Column, doc: Column, path: str, text: Column | str) -> Column:
+    """A column of ``json_text`` with numbers spelled as the payload ``text`` spells them, such as ``7.0``, ``1e3`` or ``1.50``.
 
     A parsed number has lost its spelling. It is looked up in the text, among the numbers of
     members with the path's last name, as the one of equal value; whole numbers without a
     fraction or exponent need no search.
     """
-    value = json_text(doc, path)
     kind = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
     respelled = (kind == "DOUBLE") | (kind == "FLOAT") | kind.startswith("DECIMAL")
     name = path.rsplit(".", 1)[1]
     numbers = F.regexp_extract_all(_col(text), F.lit(rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'), F.lit(1))
     spelled = F.get(F.filter(numbers, lambda n: n.cast("double") == value.cast("double")), F.lit(0))
-    return F.when(value.rlike("^-?[0-9]") & respelled, F.coalesce(spelled, value)).otherwise(value)
+    # Digits and signs sort before the colon, so most strings are passed on after one comparison.
+    return F.when((value < ":") & respelled, F.coalesce(spelled, value)).otherwise(value)
 
 
 def json_float(doc: Column, path: str) -> Column:

@@ -90,13 +90,14 @@ def food_payload_fields(df: DataFrame, json_col: str = "order_details") -> DataF
         df.withColumn(doc_col, payloads.parse_json_object(json_col))
         .withColumns(
             {
-                "area": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["area"], json_col),
-                "city": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["city"], json_col),
+                "area": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["area"]),
+                "city": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["city"]),
                 "gmv_total": payloads.json_float(doc, FOOD_BILL_PATH),
-                "canceled_reason": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["canceled_reason"], json_col),
-                "order_type": payloads.json_text_as_written(doc, FOOD_PAYLOAD_PATHS["order_type"], json_col),
+                "canceled_reason": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["canceled_reason"]),
+                "order_type": payloads.json_text(doc, FOOD_PAYLOAD_PATHS["order_type"]),
             }
         )
+        .withColumns({n: payloads.number_as_written(F.col(n), doc, path, json_col) for n, path in FOOD_PAYLOAD_PATHS.items()})
         .drop(doc_col)
     )
 
@@ -142,7 +143,7 @@ def grocery_payload_fields(
     """
     doc_col = "__grocery_doc"
     doc = F.col(doc_col)
-    fields = {name: payloads.json_text_as_written(doc, path, json_col) for name, path in GROCERY_PAYLOAD_PATHS.items()}
+    fields = {name: payloads.json_text(doc, path) for name, path in GROCERY_PAYLOAD_PATHS.items()}
     out = df.withColumn(doc_col, payloads.parse_json_object(json_col))
     cols = {
         "dp_order_type": fields["dp_order_type"],
@@ -158,7 +159,8 @@ def grocery_payload_fields(
         cols["billed_items"] = payloads.json_subtree(doc, GROCERY_ITEMS_PATH)
     if with_slot_and_gmv:
         cols["gmv"] = payloads.order_total(doc, json_col)
-    return out.withColumns(cols).drop(doc_col)
+    written = {n: payloads.number_as_written(F.col(n), doc, path, json_col) for n, path in GROCERY_PAYLOAD_PATHS.items()}
+    return out.withColumns(cols).withColumns(written).drop(doc_col)
 
 
 def _derive_grocery(df: DataFrame, preset: SyncPreset) -> DataFrame:
