@@ -45,7 +45,7 @@ def hourly_counts(partials: DataFrame) -> DataFrame:
 
 
 def run_hourly_counts(
-    spark: SparkSession, base_dir: str, preset: SyncPreset, max_files_per_trigger: int = 1
+    spark: SparkSession, base_dir: str, preset: SyncPreset, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Count every file of the preset's source present now; return the hourly counts."""
     work = new_work_dir(spark, f"{preset.name}-hourly-counts")
