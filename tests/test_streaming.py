@@ -155,12 +155,13 @@ def test_partitions_without_changed_orders_are_not_read(spark, scratch):
     assert sorted((r.id, r.dt.day) for r in left) == [(1, 2), (2, 2)]
 
 
-def test_many_files_take_few_batches(spark, scratch):
-    src = spark.read.parquet(os.path.join(data_dir(SCALE), "food_orders.parquet"))
-    src.repartition(11).write.parquet(f"{scratch}/food_orders.parquet")
-    stream = current_state.read_table_stream(spark, scratch, "food_orders", src.schema)
-    current_state.start_current_state(spark, stream, FOOD, f"{scratch}/state", f"{scratch}/ckpt", STANDARD_AS_OF).awaitTermination()
+@pytest.mark.parametrize("preset", [FOOD, GROCERY])
+def test_many_files_take_few_batches(spark, scratch, preset):
+    src = spark.read.parquet(os.path.join(data_dir(SCALE), f"{preset.source_table}.parquet"))
+    src.repartition(11).write.parquet(f"{scratch}/{preset.source_table}.parquet")
+    stream = current_state.read_table_stream(spark, scratch, preset.source_table, src.schema)
+    current_state.start_current_state(spark, stream, preset, f"{scratch}/state", f"{scratch}/ckpt", STANDARD_AS_OF).awaitTermination()
     batches = [f for f in os.listdir(f"{scratch}/ckpt/commits") if f.isdigit()]
     assert 1 < len(batches) <= current_state.RUN_BATCHES
     got = read_partitioned_table(spark, f"{scratch}/state")
-    assert row_set_difference(got.collect(), FOOD.prepare(src, STANDARD_AS_OF).select(*got.columns).collect()) == []
+    assert row_set_difference(got.collect(), preset.prepare(src, STANDARD_AS_OF).select(*got.columns).collect()) == []
