@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ordersync import queries
 
 from ordersync.plans.presets import FOOD, GROCERY
-from ordersync.sinks.partitioned_table import read_partitioned_table
-from ordersync.streaming import current_state, hourly_counts
+from ordersync.sinks.partitioned_table import create_partitioned_table, read_partitioned_table
+from ordersync.streaming import current_state, hourly_counts, stream_sync
 from ordersync.queries import STANDARD_AS_OF
 from support import data_dir, row_set_difference
 
@@ -165,3 +165,15 @@ def test_many_files_take_few_batches(spark, scratch, preset):
     assert 1 < len(batches) <= current_state.RUN_BATCHES
     got = read_partitioned_table(spark, f"{scratch}/state")
     assert row_set_difference(got.collect(), preset.prepare(src, STANDARD_AS_OF).select(*got.columns).collect()) == []
+
+
+@pytest.mark.parametrize("preset", [FOOD])
+def test_stream_sync_takes_many_files_in_few_batches(spark, scratch, preset, monkeypatch):
+    src, target = (spark.read.parquet(os.path.join(data_dir(SCALE), f"{t}.parquet")) for t in (preset.source_table, preset.target_table))
+    src.repartition(11).write.parquet(f"{scratch}/{preset.source_table}.parquet")
+    create_partitioned_table(target, f"{scratch}/target")
+    rows, step = [], stream_sync.sync_micro_batch
+    monkeypatch.setattr(stream_sync, "sync_micro_batch", lambda batch, *rest: (rows.append(batch.count()), step(batch, *rest)))
+    got = stream_sync.run_stream_sync(spark, scratch, preset, f"{scratch}/target", STANDARD_AS_OF)
+    assert 1 < len(rows) <= current_state.RUN_BATCHES and sum(rows) == src.count()
+    assert src.select("id").distinct().join(got, "id", "left_anti").where("id IS NOT NULL").count() == 0
