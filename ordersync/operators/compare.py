@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersync.workspace import materialize, new_work_dir
+
+FEW_ROWS = 200_000
+"""So many differing rows are looked up in both tables without shuffling these."""
+
 
 def row_surplus(one: DataFrame, other: DataFrame) -> DataFrame:
     """The rows that one table holds more often than the other, each once, with ``surplus``.
@@ -19,4 +24,9 @@ def row_surplus(one: DataFrame, other: DataFrame) -> DataFrame:
     rows = rows.select("*", *hashes)
     keys = ["__row_a", "__row_b"]
     differing = rows.groupBy(*keys).agg(F.sum("__sign").alias("surplus")).where("surplus != 0")
-    return rows.dropDuplicates(keys).join(differing, keys).drop(*keys, "__sign")
+    differing = materialize(differing, new_work_dir(one.sparkSession, "differing-rows"))
+    if differing.count() <= FEW_ROWS:
+        found = rows.join(F.broadcast(differing), keys).dropDuplicates(keys)
+    else:
+        found = rows.dropDuplicates(keys).join(differing, keys)
+    return found.drop(*keys, "__sign")

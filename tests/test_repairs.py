@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordersync import queries
+from ordersync.operators import compare
 from ordersync.operators.compare import row_surplus
 from ordersync.operators.reports import grocery_product_sales
 from ordersync.plans import sync
-from ordersync.plans.presets import FOOD
+from ordersync.plans.presets import FOOD, SyncPreset
 from ordersync.sinks.partitioned_table import create_partitioned_table, read_partitioned_table, replace_table_rows
 from support import data_dir
 
@@ -50,7 +52,9 @@ def test_high_water_sync_reads_late_versions_and_never_goes_back(spark, scratch)
     assert late.count() > 0
 
 
-def test_row_surplus_counts_repeats_and_nulls(spark):
+@pytest.mark.parametrize("few", [compare.FEW_ROWS, 0])
+def test_row_surplus_counts_repeats_and_nulls(spark, monkeypatch, few):
+    monkeypatch.setattr(compare, "FEW_ROWS", few)
     schema = "a int, b string"
     one = spark.createDataFrame([(1, "x"), (1, "x"), (None, None), (2, None)], schema)
     other = spark.createDataFrame([(1, "x"), (None, None), (2, "y"), (2, "y")], schema)
@@ -77,3 +81,12 @@ def test_few_files_per_date(spark, scratch):
     per_date = [len([f for f in os.listdir(f"{scratch}/table/{d}") if f.endswith(".parquet")])
                 for d in os.listdir(f"{scratch}/table") if d.startswith("dt=")]
     assert len(per_date) == 20 and max(per_date) == 1
+
+
+def test_replay_check_prepares_rows_once_per_run(spark, scratch, monkeypatch):
+    runs, prepare = [], SyncPreset.prepare
+    monkeypatch.setattr(SyncPreset, "prepare", lambda *args: (runs.append(1), prepare(*args))[1])
+    orders, target = (spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet") for t in ("food_orders", "food_sync_target"))
+    create_partitioned_table(target, f"{scratch}/target")
+    counts, _ = sync.replay_differences(spark, orders, f"{scratch}/target", FOOD, queries.STANDARD_AS_OF, queries.BACKFILL_MINUTES)
+    assert len(runs) == 2 and counts.agg(F.sum("differing")).first()[0] == 0
