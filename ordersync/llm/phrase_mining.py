@@ -46,11 +46,12 @@ class Words:
     def __init__(self, texts: Sequence[bytes], seeds: np.ndarray, bits: int = 64):
         digests = [b"".join(map(xxhash.xxh3_128_digest, phrase_tokens(t))) for t in texts]
         hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-        text = np.repeat(np.arange(len(texts)), [len(d) // 16 for d in digests])
+        text = np.repeat(np.arange(len(texts), dtype="<i4"), [len(d) // 16 for d in digests])
+        del digests
         ends = hashes[:, 0] == END_HASH[0]
         self.at = np.flatnonzero(~ends)
         self.text = text[self.at]
-        self.piece = (np.cumsum(ends) + text)[self.at]
+        self.piece = (np.cumsum(ends, dtype="<i4") + text)[self.at]
         self.seeds, self.bits = seeds, np.uint64(2**bits - 1)
         size = len(self.at)
         self.sums, self.shifts = [], []
@@ -86,6 +87,13 @@ def counted(prints: np.ndarray, proofs: np.ndarray, n: np.ndarray, pointers: np.
     ]
 
 
+def count_rows(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of ``counted`` in batches."""
+    rows = pa.RecordBatch.from_arrays(counted(*columns), names=["print", "proof", "n", "pointer"])
+    for first in range(0, rows.num_rows, 200_000):
+        yield rows.slice(first, 200_000)
+
+
 def gram_counts(
     docs: DataFrame, sizes: Sequence[int], pairs: object = None, bits: int = 64, words_at_once: int = 3_000_000
 ) -> DataFrame:
@@ -100,7 +108,6 @@ def gram_counts(
         at = np.array(pointers, "<i4")
         if not len(words.at):
             return
-        made = []
         known = None
         if pairs is not None:
             starts, prints, _ = words.grams(2)
@@ -109,18 +116,15 @@ def gram_counts(
         for size in sizes:
             if size == 0:
                 n = np.bincount(words.text, minlength=len(texts)).astype("<i8")
-                made.append((words.seeds, np.zeros(len(texts), "<i4"), n, at))
+                yield from count_rows(words.seeds, np.zeros(len(texts), "<i4"), n, at)
                 continue
             starts, prints, proofs = words.grams(size)
             if known is not None:
                 may = np.logical_and.reduce([known[starts + k] for k in range(size - 1)])
                 starts, prints, proofs = starts[may], prints[may], proofs[may]
             proofs = (proofs >> np.uint64(32)).astype("<u4").view("<i4")
-            made.append((prints, proofs, np.ones(len(starts), "<i8"), at[words.text[starts]]))
-        columns = counted(*map(np.concatenate, zip(*made)))
-        rows = pa.RecordBatch.from_arrays(columns, names=["print", "proof", "n", "pointer"])
-        for first in range(0, rows.num_rows, 200_000):
-            yield rows.slice(first, 200_000)
+            if len(starts):  # one size at a time, which bounds the memory
+                yield from count_rows(prints, proofs, np.ones(len(starts), "<i8"), at[words.text[starts]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, langs, pointers, size = [], [], [], 0
