@@ -42,6 +42,8 @@ IDENTITY_TERMS = (
 )
 PREFIXES = (4, 5, 6)
 CACHED_WORDS = 200_000
+ROWS_AT_ONCE = 500
+"""Rows of which whole copies are held while texts are filtered."""
 
 
 def word_features(word: str) -> list[int]:
@@ -240,8 +242,10 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
 
     def keep(batches):
         for batch in batches:
-            scores = [shared.value.score(t) for t in batch.column(at).cast(pa.binary()).to_pylist()]
-            yield batch.filter(pa.array([s < highest for s in scores], pa.bool_()))
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(first, ROWS_AT_ONCE)
+                scores = [shared.value.score(t) for t in rows.column(at).cast(pa.binary()).to_pylist()]
+                yield rows.filter(pa.array([s < highest for s in scores], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
