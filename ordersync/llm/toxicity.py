@@ -11,6 +11,7 @@ The model is fitted on a bounded sample of labelled texts; scoring reads every t
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,7 +44,7 @@ IDENTITY_TERMS = (
 PREFIXES = (4, 5, 6)
 CACHED_WORDS = 200_000
 ROWS_AT_ONCE = 500
-"""Rows of which whole copies are held while texts are filtered."""
+"""Rows of which whole copies are held while texts are filtered, and whose features a task holds in training."""
 
 
 def word_features(word: str) -> list[int]:
@@ -116,7 +117,9 @@ def train_toxicity(
     order = F.xxhash64("text")
     picked = [rows.where((F.col("label") == k) & F.col("text").isNotNull()).orderBy(order).limit(sample_per_label) for k in (0, 1)]
     outputs = {"label": "int", "features": "array<bigint>", "swapped": "array<binary>"}
-    made = map_batches(picked[0].unionByName(picked[1]), {"label": "label", "text": "text"}, featurize, outputs)
+    # A text's features take far more memory than the text: dealt out, no task holds those of many texts at once.
+    dealt = picked[0].unionByName(picked[1]).repartition(math.ceil(2 * sample_per_label / ROWS_AT_ONCE))
+    made = map_batches(dealt, {"label": "label", "text": "text"}, featurize, outputs)
     made = materialize(made, new_work_dir(labelled.sparkSession, "toxicity-sample"))
     names = telling_features(made)
     return fit(known_features(made, names).toArrow(), names, swap_penalty, sparsity)

@@ -6,6 +6,7 @@ import random
 
 from corpus import frame, words
 
+from ordersync.llm import toxicity
 from ordersync.llm.toxicity import score_toxicity, train_toxicity, without_toxic
 
 INSULTS = ["grumblefink", "snotwaddle", "murkbrain"]  # made up
@@ -46,3 +47,11 @@ def test_odd_rows_and_missing_labels(spark):
     assert kept.columns == docs.columns and kept.count() == 4
     nothing = train_toxicity(labelled(spark, 1).limit(0))
     assert [r.score < 0.5 for r in score_toxicity(docs, nothing).collect()] == [True] * 5
+
+
+def test_training_deals_the_sample_to_many_tasks(spark, monkeypatch):
+    rows, write = [], toxicity.materialize
+    monkeypatch.setattr(toxicity, "ROWS_AT_ONCE", 50)
+    monkeypatch.setattr(toxicity, "materialize", lambda made, path: (rows.extend(made.rdd.glom().map(len).collect()), write(made, path))[1])
+    train_toxicity(labelled(spark, 1), sample_per_label=200)
+    assert sum(rows) == 400 and max(rows) <= 2 * toxicity.ROWS_AT_ONCE
